@@ -8,14 +8,32 @@ from __future__ import annotations
 
 import sys
 
-from basalt.plans import retail
+from basalt.plans import retail, corpus, baskets, readings, calls, food
 from basalt.sources.files import write_csv, write_records
 
-# name -> (job, sink); sink is "csv" (header, one file), "csv_parts" or "records"
+# name -> (job, sink); sink is "csv" (header, one file), "csv_parts", "records" or "parquet"
 JOBS = {
     "trailing_category_revenue": (retail.trailing_category_revenue, "csv"),
     "weekly_sku_quantity": (retail.weekly_sku_quantity, "csv"),
     "sales_report_validation": (retail.sales_report_validation, "parquet"),
+    "initial_letter_word_count": (corpus.initial_letter_word_count, "records"),
+    "basket_item_counts": (baskets.basket_item_counts, "records"),
+    "basket_cost": (baskets.basket_cost, "records"),
+    "shared_basket_items": (baskets.shared_basket_items, "records"),
+    "distinct_basket_items": (baskets.distinct_basket_items, "records"),
+    "pair_support_counts": (baskets.pair_support_counts, "csv"),
+    "apriori_frequent_itemsets": (baskets.apriori_frequent_itemsets, "parquet"),
+    "group_mean_upper_median": (readings.group_mean_upper_median, "records"),
+    "kmeans_1d_step": (readings.kmeans_1d_step, "parquet"),
+    "kmeans_1d_until_stable": (readings.kmeans_1d_until_stable, "csv"),
+    "points_by_distance": (readings.points_by_distance, "parquet"),
+    "dense_value_histogram": (readings.dense_value_histogram, "records"),
+    "long_calls_by_caller": (calls.long_calls_by_caller, "records"),
+    "tagged_records_split": (food.tagged_records_split, "records"),
+    "food_inner_join": (food.food_inner_join, "records"),
+    "food_left_join": (food.food_left_join, "records"),
+    "food_right_join": (food.food_right_join, "records"),
+    "food_full_join": (food.food_full_join, "records"),
 }
 
 
