@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from basalt.plans import retail, corpus, baskets, readings, calls, food
+from basalt.plans import retail, corpus, baskets, readings, calls, food, trips
 from basalt.sources.files import write_csv, write_records
 
 # name -> (job, sink); sink is "csv" (header, one file), "csv_parts", "records" or "parquet"
@@ -34,6 +34,24 @@ JOBS = {
     "food_left_join": (food.food_left_join, "records"),
     "food_right_join": (food.food_right_join, "records"),
     "food_full_join": (food.food_full_join, "records"),
+    "trip_profile": (trips.trip_profile, "csv"),
+    "trip_column_report": (trips.trip_column_report, "csv"),
+    "trip_duration_log_histogram": (trips.trip_duration_log_histogram, "csv"),
+    "longest_trips_top5": (trips.longest_trips_top5, "csv"),
+    "fastest_trips_top5": (trips.fastest_trips_top5, "csv"),
+    "trip_row_sample": (trips.trip_row_sample, "csv_parts"),
+    "trip_holdout_split": (trips.trip_holdout_split, "csv_parts"),
+    "flag_frequency_index": (trips.flag_frequency_index, "csv"),
+    "trip_categorical_features": (trips.trip_categorical_features, "csv"),
+    "trip_duration_consistency": (trips.trip_duration_consistency, "csv_parts"),
+    "trip_feature_dedup": (trips.trip_feature_dedup, "parquet"),
+    "trip_calendar_features": (trips.trip_calendar_features, "parquet"),
+    "trip_distance_speed": (trips.trip_distance_speed, "parquet"),
+    "suspect_trip_flags": (trips.suspect_trip_flags, "parquet"),
+    "trip_iqr_filter": (trips.trip_iqr_filter, "csv_parts"),
+    "trip_mad_filter": (trips.trip_mad_filter, "csv_parts"),
+    "trip_log_mad_filter": (trips.trip_log_mad_filter, "csv_parts"),
+    "trip_log_mad_filter_approx": (trips.trip_log_mad_filter_approx, "csv_parts"),
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import glob
 import math
 import os
@@ -18,31 +20,47 @@ def duck(root: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+def _plain(v):
+    """Spark rows, structs and dicts as nested tuples; aware datetimes as naive UTC."""
     if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
+        return tuple(_plain(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def _rounded(v, digits):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, digits)
+    if isinstance(v, tuple):
+        return tuple(_rounded(x, digits) for x in v)
     return v
 
 
-def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+def _sort_key(row, digits):
+    return tuple((x is None, repr(_rounded(x, digits))) for x in row)
 
 
-def normalise(rows, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, decimal.Decimal) or isinstance(b, decimal.Decimal):
+        return a is not None and b is not None and decimal.Decimal(a) == decimal.Decimal(b)
+    return a == b
 
 
-def assert_same(spark_df, root, sql, digits=6):
-    got = normalise([tuple(r) for r in spark_df.collect()], digits)
-    want = normalise(duck(root, sql), digits)
+def assert_same(spark_df, root, sql, digits=4, rel=1e-9):
+    """Same multiset of rows; doubles equal within a relative ``rel``."""
+    got = sorted((_plain(tuple(r)) for r in spark_df.collect()), key=lambda r: _sort_key(r, digits))
+    want = sorted((_plain(tuple(r)) for r in duck(root, sql)), key=lambda r: _sort_key(r, digits))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w, rel), f"{g} != {w}"
