@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from basalt.plans import retail, corpus, baskets, readings, calls, food, trips
+from basalt.plans import retail, corpus, baskets, readings, calls, food, trips, shapes
 from basalt.sources.files import write_csv, write_records
 
 # name -> (job, sink); sink is "csv" (header, one file), "csv_parts", "records" or "parquet"
@@ -52,6 +52,13 @@ JOBS = {
     "trip_mad_filter": (trips.trip_mad_filter, "csv_parts"),
     "trip_log_mad_filter": (trips.trip_log_mad_filter, "csv_parts"),
     "trip_log_mad_filter_approx": (trips.trip_log_mad_filter_approx, "csv_parts"),
+    "trips_touching_zones": (trips.trips_touching_zones, "csv_parts"),
+    "shape_overlap_pairs": (shapes.shape_overlap_pairs, "csv"),
+    "shape_vertex_order": (shapes.shape_vertex_order, "parquet"),
+    "non_rectangular_shapes": (shapes.non_rectangular_shapes, "csv"),
+    "shape_bounding_boxes": (shapes.shape_bounding_boxes, "parquet"),
+    "box_overlap_pairs": (shapes.box_overlap_pairs, "csv"),
+    "box_polygon_overlap_diff": (shapes.box_polygon_overlap_diff, "csv"),
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basalt.operators import outliers as O
 from basalt.operators import trips as T
+from basalt.operators.zones import trips_touching
 from basalt.sources.tables import load
 
 SAMPLE_FRACTION = 0.01
@@ -124,6 +125,11 @@ def trip_mad_filter(spark: SparkSession, root: str) -> DataFrame:
     return O.filter_mad(m, ["trip_duration", "distance_m"], 3.0).select("id")
 
 
+def trips_touching_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Trips whose pickup or drop-off lies strictly inside any zone."""
+    return trips_touching(_trips(spark, root), load(spark, root, "zones"))
+
+
 def log_mad_clean(trips: DataFrame, exact: bool = True):
     """Trips kept by the two-stage log-MAD fence, and the fence bounds."""
     m = T.add_trip_metrics(trips)
@@ -261,3 +267,31 @@ m2 AS (SELECT median(z) AS med FROM s2),
 a2 AS (SELECT median(abs(z - med)) AS mad FROM s2, m2)
 SELECT id FROM s2, m2, a2 WHERE abs(z - med) <= 3 * mad
 """
+
+# Brute force over every (point, part) pair with an even-odd ray count.
+TRIPS_TOUCHING_ZONES_SQL = """
+WITH pts AS (
+  SELECT id, 'pickup' AS kind, pickup_longitude AS x, pickup_latitude AS y FROM taxi_trips
+  UNION ALL
+  SELECT id, 'dropoff', dropoff_longitude, dropoff_latitude FROM taxi_trips
+  WHERE dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL
+), edges AS (
+  SELECT zone_id, part_no, r AS ring_no, rings[r + 1][i][1] AS x1, rings[r + 1][i][2] AS y1,
+         rings[r + 1][i + 1][1] AS x2, rings[r + 1][i + 1][2] AS y2
+  FROM zones, range(0, len(rings)) t(r), range(1, len(rings[r + 1])) u(i)
+), hits AS (
+  SELECT p.id, p.kind, e.zone_id, e.part_no, e.ring_no,
+         sum(CASE WHEN (e.y1 > p.y) <> (e.y2 > p.y)
+                   AND p.x < (e.x2 - e.x1) * (p.y - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END) AS crossings,
+         bool_or((e.x2 - e.x1) * (p.y - e.y1) = (e.y2 - e.y1) * (p.x - e.x1)
+                 AND p.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                 AND p.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge
+  FROM pts p, edges e GROUP BY ALL
+), parts AS (
+  SELECT id, kind, zone_id, part_no FROM hits GROUP BY ALL
+  HAVING bool_and(NOT on_edge)
+     AND max(CASE WHEN ring_no = 0 THEN crossings % 2 END) = 1
+     AND coalesce(max(CASE WHEN ring_no > 0 AND crossings % 2 = 1 THEN 1 END), 0) = 0
+)
+SELECT DISTINCT id FROM parts
+"""
