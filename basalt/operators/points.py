@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basalt.session import materialize
+
 
 def round_half_up_mean(total: str, n: str) -> Column:
     """``total / n`` (bigint columns) rounded half away from zero to two places, as decimal(18,2).
@@ -61,7 +63,7 @@ def kmeans_until_stable(points: DataFrame, value: str, centres: list[float],
     result is the last step's aggregation: ``centre`` (final value),
     ``points`` (members in that step) and ``steps``.
     """
-    xs = points.select(F.col(value).cast("double").alias("x")).persist()
+    xs = materialize(points.select(F.col(value).cast("double").alias("x")))
     try:
         current = sorted(float(c) for c in centres)
         steps = 0

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from basalt.plans import retail, corpus, baskets, readings, calls, food, trips, shapes
+from basalt.plans import retail, corpus, baskets, readings, calls, food, trips, shapes, cards
 from basalt.sources.files import write_csv, write_records
 
 # name -> (job, sink); sink is "csv" (header, one file), "csv_parts", "records" or "parquet"
@@ -59,6 +59,13 @@ JOBS = {
     "shape_bounding_boxes": (shapes.shape_bounding_boxes, "parquet"),
     "box_overlap_pairs": (shapes.box_overlap_pairs, "csv"),
     "box_polygon_overlap_diff": (shapes.box_polygon_overlap_diff, "csv"),
+    "card_txn_clean": (cards.card_txn_clean, "parquet"),
+    "card_missing_counts": (cards.card_missing_counts, "csv"),
+    "card_feature_moments": (cards.card_feature_moments, "csv"),
+    "card_feature_standardize": (cards.card_feature_standardize, "parquet"),
+    "fraud_minibatch_logistic": (cards.fraud_minibatch_logistic, "csv_parts"),
+    "fraud_lbfgs_sgd_search": (cards.fraud_lbfgs_sgd_search, "csv"),
+    "fraud_scaled_logistic": (cards.fraud_scaled_logistic, "csv_parts"),
 }
 
 

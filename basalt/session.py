@@ -93,3 +93,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["build_session", "checkpoint_root", "work_folder", "local_path", "path_exists"]
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint, then cache it.
+
+    Iterative jobs run one small job per step; planning each step against a
+    long lineage costs more than the step itself.  The checkpoint lives in the
+    shared checkpoint folder (so a lost executor does not lose it) and the
+    cache keeps steps off the disk.  Call ``unpersist()`` when done.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True).persist()
+
+
+class adaptive_off:
+    """Context manager: disable adaptive query execution for a loop of tiny jobs.
+
+    Re-planning after every stage pays off for large shuffles but adds a fixed
+    cost to each of the hundreds of one-aggregation jobs an iterative fit runs.
+    The previous setting is restored on exit.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+
+    def __enter__(self):
+        self.old = self.spark.conf.get("spark.sql.adaptive.enabled", "true")
+        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.adaptive.enabled", self.old)
+        return False
