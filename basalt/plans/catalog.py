@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from basalt.plans import retail, corpus, baskets, readings, calls, food, trips, shapes, cards
+from basalt.plans import retail, corpus, baskets, readings, calls, food, trips, shapes, cards, trip_models
 from basalt.sources.files import write_csv, write_records
 
 # name -> (job, sink); sink is "csv" (header, one file), "csv_parts", "records" or "parquet"
@@ -66,6 +66,11 @@ JOBS = {
     "fraud_minibatch_logistic": (cards.fraud_minibatch_logistic, "csv_parts"),
     "fraud_lbfgs_sgd_search": (cards.fraud_lbfgs_sgd_search, "csv"),
     "fraud_scaled_logistic": (cards.fraud_scaled_logistic, "csv_parts"),
+    "trip_best_split": (trip_models.trip_best_split, "csv"),
+    "trip_rank_tree_model": (trip_models.trip_rank_tree_model, "csv"),
+    "trip_tree_log_mad": (trip_models.trip_tree_log_mad, "csv_parts"),
+    "trip_tree_indexed_features": (trip_models.trip_tree_indexed_features, "csv_parts"),
+    "trip_tree_cross_validation": (trip_models.trip_tree_cross_validation, "csv"),
 }
 
 
