@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from basalt.plans import retail, corpus, baskets, readings, calls, food, trips, shapes, cards, trip_models
+from basalt.plans import retail, corpus, baskets, readings, calls, food, trips, shapes, cards, trip_models, ticks, tick_streams
 from basalt.sources.files import write_csv, write_records
 
 # name -> (job, sink); sink is "csv" (header, one file), "csv_parts", "records" or "parquet"
@@ -71,6 +71,12 @@ JOBS = {
     "trip_tree_log_mad": (trip_models.trip_tree_log_mad, "csv_parts"),
     "trip_tree_indexed_features": (trip_models.trip_tree_indexed_features, "csv_parts"),
     "trip_tree_cross_validation": (trip_models.trip_tree_cross_validation, "csv"),
+    "tick_decode": (ticks.tick_decode, "parquet"),
+    "tick_time_alignment": (ticks.tick_time_alignment, "parquet"),
+    "tick_window_stats_batch": (ticks.tick_window_stats_batch, "parquet"),
+    "tick_window_stats_stream": (tick_streams.tick_window_stats_stream, "parquet"),
+    "tick_late_tick_audit": (tick_streams.tick_late_tick_audit, "csv"),
+    "tick_window_stats_flat_stream": (tick_streams.tick_window_stats_flat_stream, "parquet"),
 }
 
 
