@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +21,14 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_support: float) -> Dat
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be in (0, 1]")
-    model = FPGrowth(itemsCol="_items", minSupport=min_support, minConfidence=1.0).fit(
-        baskets.select(F.array_distinct(F.col(items)).alias("_items")))
+    data = baskets.select(F.array_distinct(F.col(items)).alias("_items"))
+    n = data.count()
+    if n == 0:
+        return data.sparkSession.createDataFrame([], "items array<string>, size int, support_count bigint")
+    # The exact count threshold, ceil(min_support * n) in decimal arithmetic; FP-growth
+    # takes a fraction, so pass one that lands on that count without rounding error.
+    needed = math.ceil(Decimal(str(min_support)) * n)
+    model = FPGrowth(itemsCol="_items", minSupport=(needed - 0.5) / n, minConfidence=1.0).fit(data)
     return (model.freqItemsets
             .select(F.sort_array("items").alias("items"), F.size("items").alias("size"),
                     F.col("freq").alias("support_count"))

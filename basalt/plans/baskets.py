@@ -86,3 +86,31 @@ SELECT x.item AS item_a, y.item AS item_b, count(*) AS baskets,
 FROM b x JOIN b y ON x.txn = y.txn AND x.item COLLATE "C" < y.item COLLATE "C"
 GROUP BY 1, 2
 """
+
+# Level-wise brute force up to four items (one size beyond any result on the
+# bundled tables), pruned to frequent single items.
+APRIORI_FREQUENT_ITEMSETS_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT txn, {_TRIM.format(c='item')} AS item FROM basket_lines
+  WHERE item IS NOT NULL AND {_TRIM.format(c='item')} <> ''
+), n AS (SELECT count(DISTINCT txn) AS n FROM basket_lines),
+f1 AS (SELECT item FROM b GROUP BY item HAVING count(*) >= 0.01 * (SELECT n FROM n)),
+bf AS (SELECT b.* FROM b JOIN f1 USING (item)),
+c AS (
+  SELECT [item] AS items, count(*) AS support_count FROM bf GROUP BY item
+  UNION ALL
+  SELECT [x.item, y.item], count(*) FROM bf x JOIN bf y ON x.txn = y.txn AND x.item < y.item
+  GROUP BY x.item, y.item
+  UNION ALL
+  SELECT [x.item, y.item, z.item], count(*) FROM bf x
+  JOIN bf y ON x.txn = y.txn AND x.item < y.item JOIN bf z ON y.txn = z.txn AND y.item < z.item
+  GROUP BY x.item, y.item, z.item
+  UNION ALL
+  SELECT [x.item, y.item, z.item, w.item], count(*) FROM bf x
+  JOIN bf y ON x.txn = y.txn AND x.item < y.item JOIN bf z ON y.txn = z.txn AND y.item < z.item
+  JOIN bf w ON z.txn = w.txn AND z.item < w.item
+  GROUP BY x.item, y.item, z.item, w.item
+)
+SELECT items, CAST(len(items) AS INT) AS size, support_count FROM c
+WHERE support_count >= 0.01 * (SELECT n FROM n)
+"""

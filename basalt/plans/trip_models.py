@@ -144,3 +144,38 @@ def trip_tree_cross_validation(spark: SparkSession, root: str) -> DataFrame:
             for i, (g, r) in enumerate(zip(CV_GRID, rmse))]
     return spark.createDataFrame(rows, "max_depth int, min_rows_per_node int, max_bins int, mean_rmse double, "
                                        "best boolean")
+
+
+# Brute force: every candidate of every feature scored with window sums.
+TRIP_BEST_SPLIT_SQL = """
+WITH t AS (
+  SELECT vendor_id::DOUBLE AS f0, passenger_count::DOUBLE AS f1, pickup_longitude AS f2, pickup_latitude AS f3,
+         dropoff_longitude AS f4, dropoff_latitude AS f5, hour(pickup_datetime)::DOUBLE AS f6,
+         (isodow(pickup_datetime) - 1)::DOUBLE AS f7, dayofyear(pickup_datetime)::DOUBLE AS f8,
+         trip_duration::DOUBLE AS y
+  FROM taxi_trips
+  WHERE vendor_id IS NOT NULL AND passenger_count IS NOT NULL AND pickup_longitude IS NOT NULL
+    AND pickup_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL
+    AND pickup_datetime IS NOT NULL AND trip_duration IS NOT NULL
+), tot AS (SELECT count(*) AS n, sum(y) AS ts, sum(y * y) AS tss, CAST(floor(sqrt(count(*))) AS BIGINT) AS q FROM t),
+long AS (
+  SELECT 0 AS f, f0 AS x, y FROM t UNION ALL SELECT 1, f1, y FROM t UNION ALL SELECT 2, f2, y FROM t
+  UNION ALL SELECT 3, f3, y FROM t UNION ALL SELECT 4, f4, y FROM t UNION ALL SELECT 5, f5, y FROM t
+  UNION ALL SELECT 6, f6, y FROM t UNION ALL SELECT 7, f7, y FROM t UNION ALL SELECT 8, f8, y FROM t
+), v AS (SELECT f, x, count(*) AS c, sum(y) AS s, sum(y * y) AS ss FROM long GROUP BY f, x),
+r AS (
+  SELECT f, x, row_number() OVER w - 1 AS rnk, count(*) OVER (PARTITION BY f) AS m,
+         sum(c) OVER w AS lc, sum(s) OVER w AS ls, sum(ss) OVER w AS lss
+  FROM v WINDOW w AS (PARTITION BY f ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), cand AS (
+  SELECT * FROM r, tot
+  WHERE n - lc > 0
+    AND (m <= q OR (m // (q + 1) > 0 AND rnk % (m // (q + 1)) = 0 AND rnk // (m // (q + 1)) BETWEEN 1 AND q))
+)
+SELECT ['vendor_id', 'passenger_count', 'pickup_longitude', 'pickup_latitude', 'dropoff_longitude',
+        'dropoff_latitude', 'pickup_hour', 'pickup_weekday', 'pickup_day_of_year'][f + 1] AS feature,
+       x AS threshold,
+       ((lss - ls * ls / lc) + ((tss - lss) - (ts - ls) * (ts - ls) / (n - lc))) / n AS score,
+       lc AS left_n, n - lc AS right_n
+FROM cand ORDER BY score, f, x LIMIT 1
+"""
