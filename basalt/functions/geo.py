@@ -18,4 +18,5 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * radius_km * 1000.0) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    capped = F.when(h > 1.0, F.lit(1.0)).otherwise(h)  # NULL stays NULL, unlike least()
+    return F.lit(2 * radius_km * 1000.0) * F.asin(F.sqrt(capped))

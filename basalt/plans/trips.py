@@ -148,11 +148,11 @@ def trip_log_mad_filter_approx(spark: SparkSession, root: str) -> DataFrame:
 
 _METRICS = """
 WITH m AS (
-  SELECT *, 2 * 6371000.0 * asin(sqrt(least(
-      pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2)
-      + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
-        * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2), 1.0))) AS distance_m
-  FROM taxi_trips
+  SELECT *, 2 * 6371000.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)) AS distance_m
+  FROM (SELECT *, pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2)
+                  + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+                    * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2) AS h
+        FROM taxi_trips)
 ), ms AS (
   SELECT *, CASE WHEN trip_duration <> 0 THEN distance_m / trip_duration * 3.6 END AS speed_kmh FROM m
 )
