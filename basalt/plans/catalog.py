@@ -16,6 +16,7 @@ JOBS = {
     "trailing_category_revenue": (retail.trailing_category_revenue, "csv"),
     "weekly_sku_quantity": (retail.weekly_sku_quantity, "csv"),
     "sales_report_validation": (retail.sales_report_validation, "parquet"),
+    "sales_report_quarantine": (retail.sales_report_quarantine, "parquet"),
     "initial_letter_word_count": (corpus.initial_letter_word_count, "records"),
     "basket_item_counts": (baskets.basket_item_counts, "records"),
     "basket_cost": (baskets.basket_cost, "records"),
@@ -71,9 +72,12 @@ JOBS = {
     "trip_tree_log_mad": (trip_models.trip_tree_log_mad, "csv_parts"),
     "trip_tree_indexed_features": (trip_models.trip_tree_indexed_features, "csv_parts"),
     "trip_tree_cross_validation": (trip_models.trip_tree_cross_validation, "csv"),
+    "trip_rank_tree_report": (trip_models.trip_rank_tree_report, "csv"),
+    "trip_tree_log_mad_report": (trip_models.trip_tree_log_mad_report, "csv"),
     "tick_decode": (ticks.tick_decode, "parquet"),
     "tick_time_alignment": (ticks.tick_time_alignment, "parquet"),
     "tick_window_stats_batch": (ticks.tick_window_stats_batch, "parquet"),
+    "tick_quarantine": (ticks.tick_quarantine, "parquet"),
     "tick_window_stats_stream": (tick_streams.tick_window_stats_stream, "parquet"),
     "tick_late_tick_audit": (tick_streams.tick_late_tick_audit, "csv"),
     "tick_window_stats_flat_stream": (tick_streams.tick_window_stats_flat_stream, "parquet"),
