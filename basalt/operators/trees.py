@@ -159,7 +159,7 @@ def describe_tree(model, features: list[str]) -> dict:
 
 
 def cross_validate(data: DataFrame, pipeline, tree, label: str, grid: list[dict], fold_col: str,
-                   folds: int = 3, parallelism: int = 4) -> list[float]:
+                   folds: int = 3, parallelism: int = 8) -> list[float]:
     """Mean RMSE of each grid point over ``folds`` key-assigned folds, in grid order."""
     from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.tuning import CrossValidator

@@ -67,7 +67,10 @@ def points_in_zones(points: DataFrame, zones: DataFrame, x: str = "x", y: str =
             .select("*", F.explode("gys").alias("gy")).drop("gys")
         pts = points.withColumn("gx", F.floor(F.col(x) / g)).withColumn("gy", F.floor(F.col(y) / g))
         cand = pts.join(pc, ["gx", "gy"]).filter(box).drop("gx", "gy")
-    return cand.filter(strictly_inside_part("rings", x, y)).drop("rings", "bx0", "bx1", "by0", "by1", "nv")
+    # CASE keeps the cheap box test first: the optimizer merges this predicate
+    # into the join condition and would otherwise run the ring walk on every pair.
+    inside = F.when(box, strictly_inside_part("rings", x, y)).otherwise(F.lit(False))
+    return cand.filter(inside).drop("rings", "bx0", "bx1", "by0", "by1", "nv")
 
 
 def trips_touching(trips: DataFrame, zones: DataFrame) -> DataFrame:

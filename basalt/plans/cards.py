@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +93,14 @@ def _search(spark, root):
     params = C.fit_moments(train, C.FEATURES)
     scaled = C.standardize(rows, params, use="samp", constant="zero").withColumnRenamed("class", "label").persist()
     tr = scaled.filter(F.col("split") == "train")
-    models = []
-    for it in SEARCH_ITERATIONS:
-        w, _ = L.fit_lbfgs(tr, C.FEATURES, "label", it, intercept=False, reg=0.0)
-        models.append(("lbfgs", it, None, w))
-    paths = L.fit_sgd_paths(tr, C.FEATURES, "label", SEARCH_STEPS, max(SEARCH_ITERATIONS), SEARCH_ITERATIONS,
-                            fraction=0.5, reg=0.01, seed=SEED)
+    # The fits are independent and each is a chain of small jobs, so they are
+    # submitted from separate driver threads and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(SEARCH_ITERATIONS) + 1) as pool:
+        lbfgs = [pool.submit(L.fit_lbfgs, tr, C.FEATURES, "label", it, False, 0.0) for it in SEARCH_ITERATIONS]
+        sgd = pool.submit(L.fit_sgd_paths, tr, C.FEATURES, "label", SEARCH_STEPS, max(SEARCH_ITERATIONS),
+                          SEARCH_ITERATIONS, 0.5, 0.01, 0.001, SEED)
+        models = [("lbfgs", it, None, f.result()[0]) for it, f in zip(SEARCH_ITERATIONS, lbfgs)]
+        paths = sgd.result()
     for it in SEARCH_ITERATIONS:
         for s in SEARCH_STEPS:
             models.append(("sgd", it, s, paths[(s, it)]))

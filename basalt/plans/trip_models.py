@@ -12,6 +12,7 @@ from basalt.operators.trees import (best_splits, cross_validate, describe_tree,
                                     tree_pipeline)
 from basalt.operators.zones import trips_touching
 from basalt.plans.trips import log_mad_clean
+from basalt.session import materialize
 from basalt.sources.tables import load
 
 SEED = 42
@@ -54,7 +55,8 @@ def rank_tree_training(spark: SparkSession, root: str):
     cols = [c for c in trips.columns if c != "id"]
     deduped = trips.groupBy(*cols).agg(F.min("id").alias("id"))
     touching = deduped.join(trips_touching(deduped, load(spark, root, "zones")), "id", "left_semi")
-    split = _split(_features(touching))
+    # Checkpointed once: the fences and every tree level read these rows again.
+    split = materialize(_split(_features(touching)))
     train = split.filter(F.col("split") == "train")
     fenced = O.filter_iqr(train.filter(F.col("distance_m").isNotNull() & F.col("speed_kmh").isNotNull()),
                           ["distance_m", "speed_kmh"], 1.5).filter(F.col("speed_kmh") > 0)
