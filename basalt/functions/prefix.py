@@ -32,7 +32,7 @@ def running_totals(df: DataFrame, keys: list[str], order: str, sums: list[str],
     local = ranged.select("*", F.row_number().over(w_local).alias("_rn"),
                           *[F.sum(c).over(w_local).alias(f"_lc_{c}") for c in sums])
     totals = ranged.groupBy("_pid", *keys).agg(F.count("*").alias("_tn"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
-    w_off = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    w_off = (Window.partitionBy(*keys) if keys else Window).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_tn").over(w_off), F.lit(0)).alias("_on"),
                             *[F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}") for c in sums])
     joined = local.join(offsets, ["_pid", *keys])

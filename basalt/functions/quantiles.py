@@ -7,7 +7,8 @@ column in one buffer on one task.  ``exact_quantiles`` instead:
    rank (one pass, bounded sketch per task),
 2. counts the rows below each bracket (one pass, a few counters),
 3. orders only the rows inside each bracket, grouped by distinct value,
-   to read off the exact order statistics.
+   to read off the exact order statistics (in one task when the bracket's
+   row count is under a checked bound, else with distributed running totals).
 
 Only scalars reach the driver.  If a bracket misses its target (possible when
 the data are tiny or heavily tied), the bracket is widened and retried; in the
@@ -22,19 +23,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basalt.functions.prefix import running_totals
+
 APPROX_ACCURACY = 10_000
+# Brackets up to this many rows are ordered inside one task.
+SINGLE_TASK_ROWS = 2_000_000
+
 
+def _order_stats(df: DataFrame, col: str, lo, hi, ranks: list[int], below: int,
+                 inside: int | None = None) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of ``col`` using the rows in ``[lo, hi]``.
 
-def _order_stats(df: DataFrame, col: str, lo, hi, ranks: list[int], below: int) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of ``col`` using the rows in ``[lo, hi]``."""
+    The bracket's distinct values are ordered in one task when the bracket
+    holds at most ``SINGLE_TASK_ROWS`` rows (a checked bound); larger brackets
+    are ranked with distributed running totals over range partitions.
+    """
     cond = F.col(col).isNotNull()
     if lo is not None:
         cond = cond & (F.col(col) >= F.lit(lo))
     if hi is not None:
         cond = cond & (F.col(col) <= F.lit(hi))
     counted = df.filter(cond).groupBy(F.col(col).alias("v")).agg(F.count("*").alias("c"))
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("end", F.sum("c").over(w) + F.lit(below)).withColumn("start", F.col("end") - F.col("c"))
+    if inside is not None and inside <= SINGLE_TASK_ROWS:
+        w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = counted.withColumn("end", F.sum("c").over(w) + F.lit(below))
+    else:
+        ranked = running_totals(counted, [], "v", ["c"]).withColumn("end", F.col("cum_c") + F.lit(below))
+    ranked = ranked.withColumn("start", F.col("end") - F.col("c"))
     hit = F.lit(False)
     for r in ranks:
         hit = hit | ((F.col("start") <= r) & (F.col("end") > r))
@@ -73,8 +88,18 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
             lo = approx.get(f_lo) if f_lo > 0 else None
             hi = approx.get(f_hi) if f_hi < 1 else None
             plan.append((c, p, n, lo, hi, ranks))
-    below_aggs = [F.count_if(F.col(c) < F.lit(lo)).alias(f"b{k}")
-                  for k, (c, p, n, lo, hi, ranks) in enumerate(plan) if lo is not None]
+    below_aggs = []
+    for k, (c, p, n, lo, hi, ranks) in enumerate(plan):
+        if not n:
+            continue
+        if lo is not None:
+            below_aggs.append(F.count_if(F.col(c) < F.lit(lo)).alias(f"b{k}"))
+        in_cond = F.col(c).isNotNull()
+        if lo is not None:
+            in_cond = in_cond & (F.col(c) >= F.lit(lo))
+        if hi is not None:
+            in_cond = in_cond & (F.col(c) <= F.lit(hi))
+        below_aggs.append(F.count_if(in_cond).alias(f"i{k}"))
     below_row = df.agg(*below_aggs).first() if below_aggs else None
     result = {}
     for k, (c, p, n, lo, hi, ranks) in enumerate(plan):
@@ -82,9 +107,9 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
             result[(c, p)] = None
             continue
         below = below_row[f"b{k}"] if lo is not None else 0
-        stats = _order_stats(df, c, lo, hi, ranks, below)
+        stats = _order_stats(df, c, lo, hi, ranks, below, below_row[f"i{k}"])
         if len(stats) < len(ranks):
-            stats = _order_stats(df, c, None, None, ranks, 0)
+            stats = _order_stats(df, c, None, None, ranks, 0, n)
         pos = (n - 1) * p
         r0, r1 = math.floor(pos), math.ceil(pos)
         v0, v1 = stats[r0], stats[r1]

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
+from basalt.functions.prefix import running_totals
 from basalt.session import materialize
 
 
@@ -23,14 +22,15 @@ def round_half_up_mean(total: str, n: str) -> Column:
 def upper_median(values: DataFrame, key: str, value: str) -> DataFrame:
     """Per group, the value at zero-based position ``floor(n / 2)`` of the ascending values.
 
-    Values are first counted per ``(group, value)``, so the ordered scan per
-    group runs over distinct values only, never over raw rows.
+    Values are first counted per ``(group, value)``; cumulative counts come
+    from range-partitioned running totals, so a group holding a third of the
+    rows is still ordered across many tasks.
     """
     counted = values.groupBy(key, value).agg(F.count("*").alias("c"))
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = (counted.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("n", F.sum("c").over(Window.partitionBy(key))))
-    return (ranked.filter((F.col("cum") > F.floor(F.col("n") / 2)) & (F.col("cum") - F.col("c") <= F.floor(F.col("n") / 2)))
+    sizes = counted.groupBy(key).agg(F.sum("c").alias("n"))
+    ranked = running_totals(counted, [key], value, ["c"]).join(sizes, key)
+    half = F.floor(F.col("n") / 2)
+    return (ranked.filter((F.col("cum_c") > half) & (F.col("cum_c") - F.col("c") <= half))
             .select(key, F.col(value).alias("upper_median")))
 
 

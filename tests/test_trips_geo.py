@@ -121,3 +121,14 @@ def test_points_in_zones_respect_holes_and_edges(spark):
     df = spark.createDataFrame(pts, "name string, x double, y double")
     got = {r.name for r in points_in_zones(df, zones).collect()}
     assert got == {"in", "tri", "part2"}
+
+
+def test_exact_quantiles_distributed_bracket_path(spark, monkeypatch):
+    import basalt.functions.quantiles as Q
+    monkeypatch.setattr(Q, "SINGLE_TASK_ROWS", 0)
+    random.seed(8)
+    vals = [float(random.randint(0, 50)) for _ in range(2000)] + [random.random() for _ in range(501)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
+    got = Q.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9])
+    for p in [0.1, 0.5, 0.9]:
+        assert math.isclose(got[("x", p)], float(np.quantile(vals, p)), rel_tol=1e-12)
