@@ -80,3 +80,27 @@ def validate_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def shipped_dash_dates(df: DataFrame, col: str) -> DataFrame:
     """Rows whose date is in the dash form, parsed with every year in 20yy."""
     return df.withColumn("_d", parse_dash_short_year(F.col(col), pivot=False)).filter(F.col("_d").isNotNull())
+
+
+def calendar_join(sales: DataFrame, date: str, every: int = 7, lookback: int = 7,
+                  anchor_weekday: str = "Mon") -> DataFrame:
+    """Pair each row with every report date ``r`` of a calendar for which ``r - lookback <= d < r``.
+
+    The calendar starts at the first ``anchor_weekday`` on or after the earliest
+    date (one scalar) and steps by ``every`` days up to the latest date plus
+    ``lookback``.  Instead of a range join against the calendar (a nested
+    loop), each row generates its own matching report dates with
+    ``sequence``, so the join is a per-row expansion.  Adds ``report_date``.
+    """
+    first = sales.agg(F.min(date)).first()[0]
+    if first is None:
+        return sales.withColumn("report_date", F.lit(None).cast("date"))
+    anchor = sales.sparkSession.range(1).select(
+        F.next_day(F.date_sub(F.lit(first), 1), anchor_weekday).alias("a")).first()[0]
+    a, d = F.lit(anchor), F.col(date)
+    # report dates r = a + k * every with d < r <= d + lookback
+    k_lo = F.floor(F.datediff(d, a) / F.lit(every)) + 1
+    k_hi = F.floor((F.datediff(d, a) + F.lit(lookback)) / F.lit(every))
+    ks = F.when(k_hi >= F.greatest(k_lo, F.lit(0)), F.sequence(F.greatest(k_lo, F.lit(0)), k_hi))
+    return (sales.withColumn("_k", F.explode(ks))
+            .withColumn("report_date", F.date_add(a, (F.col("_k") * every).cast("int"))).drop("_k"))

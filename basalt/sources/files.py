@@ -17,18 +17,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, sep: str, columns: list[tuple[str, T.DataType]],
-                 limit: int = -1, on_bad: str = "drop") -> DataFrame:
+                 limit: int = -1, on_bad: str = "drop", null_text: str | None = "null") -> DataFrame:
     """Split headerless lines on the regex ``sep`` into typed columns.
 
     A line with the wrong number of fields, or a field that does not cast, is
     bad; ``on_bad="drop"`` removes it, ``"keep"`` keeps it with a ``_bad`` flag
     and ``"fail"`` raises on the first one when the result is computed.
+    A field equal to ``null_text`` is NULL.
     """
     lines = spark.read.text(path)
     parts = F.split(F.col("value"), sep, limit)
     cols, ok = [], F.size(parts) == F.lit(len(columns))
     for i, (name, dtype) in enumerate(columns):
         raw = F.get(parts, i)
+        if null_text is not None:
+            raw = F.when(raw != F.lit(null_text), raw)
         if isinstance(dtype, T.StringType):
             val = raw
         else:
