@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from basalt.functions.dates import format_day_month_year, parse_report_date
 from basalt.operators.sales import (exclude_status, shipped_dash_dates, status_contains,
                                     trailing_revenue, validate_sales, weekly_quantity)
-from basalt.sources.tables import load
+from basalt.sources.files import read_csv
+from basalt.sources.tables import RETAIL_ORDERS, load
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The sales report exported as CSV (header line skipped), typed by the declared schema."""
+    return read_csv(spark, path, RETAIL_ORDERS)
 
 
 def trailing_category_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -16,7 +22,12 @@ def trailing_category_revenue(spark: SparkSession, root: str) -> DataFrame:
 
     Rows are sorted by date, then category, ready for a single-file CSV report.
     """
-    raw = load(spark, root, "retail_orders").select("order_date", "status", "category", "amount")
+    return trailing_revenue_report(load(spark, root, "retail_orders"))
+
+
+def trailing_revenue_report(report: DataFrame) -> DataFrame:
+    """The trailing-revenue report from raw report rows (Parquet or CSV)."""
+    raw = report.select("order_date", "status", "category", "amount")
     kept = (exclude_status(raw, "status")
             .withColumn("d", parse_report_date(F.col("order_date")))
             .filter(F.col("d").isNotNull() & F.col("amount").isNotNull()))

@@ -52,7 +52,8 @@ def read_records(spark: SparkSession, path: str, sep: str, columns: list[tuple[s
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header line; typed by ``schema`` or, when none is given, all strings."""
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -61,7 +62,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write with a header; ``single_file`` is for small, already-aggregated reports."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # Keep surrounding spaces: they are data (a status of " Cancelled" is not "Cancelled").
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def records_text(df: DataFrame, sep: str = "\t", null_text: str = "null") -> Column:

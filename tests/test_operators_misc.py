@@ -53,3 +53,13 @@ def test_text_and_record_round_trips(spark):
     csv = read_csv(spark, f"{base}/csv", df.schema)
     assert sorted(map(tuple, csv.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert os.path.isdir(base.replace("file:", "")) or base.startswith("hdfs")
+
+
+def test_trailing_revenue_from_csv_export_matches_parquet(spark, root):
+    from basalt.plans import retail
+    from basalt.sources.tables import load
+    base = work_folder(spark, "csv-report")
+    write_csv(load(spark, root, "retail_orders"), f"{base}/report", single_file=True)
+    from_csv = retail.trailing_revenue_report(retail.read_sales_csv(spark, f"{base}/report"))
+    from_parquet = retail.trailing_category_revenue(spark, root)
+    assert sorted(map(tuple, from_csv.collect()), key=str) == sorted(map(tuple, from_parquet.collect()), key=str)
