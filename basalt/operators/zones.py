@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Parts (with all their ring points) are broadcast only up to this many
-# vertices in total; larger region tables are joined through a grid instead.
+# The grid-exploded part table (with all ring points) is broadcast only up to
+# this many vertices in total; beyond it the join shuffles on the grid cell.
 BROADCAST_MAX_VERTICES = 200_000
-GRID_DEGREES = 0.05
 
 _CROSSINGS = ("aggregate(sequence(0, size({r}) - 2), 0, (acc, i) -> acc + "
               "IF(({r}[i][1] > {y}) != ({r}[i + 1][1] > {y}) AND "
@@ -48,29 +47,36 @@ def part_boxes(zones: DataFrame) -> DataFrame:
         F.aggregate("rings", F.lit(0), lambda acc, r: acc + F.size(r)).alias("nv"))
 
 
+def _cell_size(parts: DataFrame) -> float:
+    """Grid cell edge: the median part extent (one pass over the small part table)."""
+    ext = parts.select(F.greatest(F.col("bx1") - F.col("bx0"), F.col("by1") - F.col("by0")).alias("e"))
+    e = ext.agg(F.percentile_approx("e", 0.5, 1000)).first()[0]
+    return float(e) if e and e > 0 else 1.0
+
+
 def points_in_zones(points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Rows of ``points`` that fall strictly inside some zone part, with ``zone_id``.
 
-    The part table is broadcast when its total vertex count is under a checked
-    bound; otherwise points and parts meet on a grid of ``GRID_DEGREES`` cells.
+    Parts are copied to the grid cells their bounding box touches and points
+    meet them by an equi-join on the cell, so each point is tested only
+    against the parts near it.  The exploded part table is broadcast when its
+    total vertex count is under a checked bound, else both sides shuffle on
+    the cell.
     """
     parts = part_boxes(zones)
-    total_vertices = parts.agg(F.sum("nv")).first()[0] or 0
+    g = F.lit(_cell_size(parts))
+    cells = (parts.select("*", F.explode(F.sequence(F.floor(F.col("bx0") / g), F.floor(F.col("bx1") / g))).alias("gx"),
+                          F.sequence(F.floor(F.col("by0") / g), F.floor(F.col("by1") / g)).alias("gys"))
+             .select("*", F.explode("gys").alias("gy")).drop("gys"))
+    total_vertices = cells.agg(F.sum("nv")).first()[0] or 0
+    side = F.broadcast(cells) if total_vertices <= BROADCAST_MAX_VERTICES else cells
+    pts = points.withColumn("gx", F.floor(F.col(x) / g)).withColumn("gy", F.floor(F.col(y) / g))
     box = ((F.col(x) > F.col("bx0")) & (F.col(x) < F.col("bx1"))
            & (F.col(y) > F.col("by0")) & (F.col(y) < F.col("by1")))
-    if total_vertices <= BROADCAST_MAX_VERTICES:
-        cand = points.join(F.broadcast(parts), box)
-    else:
-        g = F.lit(GRID_DEGREES)
-        pc = parts.select("*", F.explode(F.sequence(F.floor(F.col("bx0") / g), F.floor(F.col("bx1") / g))).alias("gx"),
-                          F.sequence(F.floor(F.col("by0") / g), F.floor(F.col("by1") / g)).alias("gys")) \
-            .select("*", F.explode("gys").alias("gy")).drop("gys")
-        pts = points.withColumn("gx", F.floor(F.col(x) / g)).withColumn("gy", F.floor(F.col(y) / g))
-        cand = pts.join(pc, ["gx", "gy"]).filter(box).drop("gx", "gy")
-    # CASE keeps the cheap box test first: the optimizer merges this predicate
-    # into the join condition and would otherwise run the ring walk on every pair.
+    # CASE keeps the cheap box test first; the ring walk runs only for points inside the box.
     inside = F.when(box, strictly_inside_part("rings", x, y)).otherwise(F.lit(False))
-    return cand.filter(inside).drop("rings", "bx0", "bx1", "by0", "by1", "nv")
+    return (pts.join(side, ["gx", "gy"]).filter(inside)
+            .drop("gx", "gy", "rings", "bx0", "bx1", "by0", "by1", "nv"))
 
 
 def trips_touching(trips: DataFrame, zones: DataFrame) -> DataFrame:
