@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Cell size is this quantile of box extents, so most boxes touch at most four cells.
-GRID_EXTENT_QUANTILE = 0.95
+# The base grid cell is this quantile of box extents; larger boxes live on
+# coarser levels whose cells grow by GRID_FANOUT per level.
+GRID_EXTENT_QUANTILE = 0.5
+GRID_FANOUT = 4
 
 
 def complete_shapes(shapes: DataFrame, vertices: str = "vertices") -> DataFrame:
@@ -46,41 +48,59 @@ def bounding_boxes(shapes: DataFrame, key: str = "shape_id", vertices: str = "ve
 
 
 def _grid_cell(boxes: DataFrame) -> int:
-    """A grid cell edge near the typical box extent (one approximate-quantile pass)."""
+    """Base grid cell edge: the median box extent (one approximate-quantile pass)."""
     ext = boxes.select(F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")).alias("e"))
     q = ext.agg(F.percentile_approx("e", GRID_EXTENT_QUANTILE, 1000)).first()[0]
     return max(1, int(q or 1))
 
 
+def _cells(size: Column, lo_x, hi_x, lo_y, hi_y):
+    """Explode expressions for the grid cells of edge ``size`` that a box touches."""
+    return (F.sequence(F.floor(lo_x / size), F.floor(hi_x / size)),
+            F.sequence(F.floor(lo_y / size), F.floor(hi_y / size)))
+
+
 def box_overlap_candidates(boxes: DataFrame, key: str = "shape_id", carry: list[str] | None = None,
                            cell: int | None = None) -> DataFrame:
     """Pairs ``(a, b)`` with ``a.key < b.key`` whose boxes overlap strictly on both axes.
 
-    Each box is copied to every grid cell its extent touches and the copies
-    are joined on the cell.  A pair is kept only in the cell holding the
-    lower-left corner of the two boxes' intersection, so each pair appears
-    exactly once without a ``distinct``.  Columns: ``a_<key>``, ``b_<key>``
-    and ``a_``/``b_`` copies of ``carry``.
+    A multi-level grid keeps copies bounded: level ``L`` has cells of edge
+    ``cell * 4^L`` and a box lives ("home") on the first level whose cell is
+    at least its extent, touching at most four cells there.  It is also
+    copied ("probe") to every coarser level, at most four cells each.  A pair
+    meets on the home level of its coarser box, probe against home, in the
+    cell holding the lower-left corner of the two boxes' intersection, so it
+    is produced exactly once without a ``distinct`` or an all-pairs product.
+    Columns: ``a_<key>``, ``b_<key>`` and ``a_``/``b_`` copies of ``carry``.
     """
     carry = carry or []
     cell = cell or _grid_cell(boxes)
-    c = F.lit(cell)
-    cells = boxes.select(
-        key, "min_x", "min_y", "max_x", "max_y", *carry,
-        F.explode(F.sequence(F.floor(F.col("min_x") / c), F.floor(F.col("max_x") / c))).alias("gx"),
-        F.sequence(F.floor(F.col("min_y") / c), F.floor(F.col("max_y") / c)).alias("gys"),
-    ).select("*", F.explode("gys").alias("gy")).drop("gys")
+    ext = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")).cast("double")
+    level = F.when(ext <= cell, F.lit(0)).otherwise(
+        F.ceil(F.log(float(GRID_FANOUT), ext / F.lit(float(cell))))).cast("int")
+    leveled = boxes.withColumn("_level", level)
+    top = leveled.agg(F.max("_level")).first()[0] or 0
     cols = [key, "min_x", "min_y", "max_x", "max_y", *carry]
-    a = cells.select("gx", "gy", *[F.col(x).alias(f"a_{x}") for x in cols])
-    b = cells.select("gx", "gy", *[F.col(x).alias(f"b_{x}") for x in cols])
-    joined = a.join(b, ["gx", "gy"]).filter(
-        (F.col(f"a_{key}") < F.col(f"b_{key}"))
-        & (F.col("a_min_x") < F.col("b_max_x")) & (F.col("b_min_x") < F.col("a_max_x"))
-        & (F.col("a_min_y") < F.col("b_max_y")) & (F.col("b_min_y") < F.col("a_max_y")))
-    ix = F.greatest("a_min_x", "b_min_x")
-    iy = F.greatest("a_min_y", "b_min_y")
-    home = (F.floor(ix / c) == F.col("gx")) & (F.floor(iy / c) == F.col("gy"))
-    return joined.filter(home).drop("gx", "gy")
+    copies = leveled.select(*cols, "_level", F.explode(F.sequence(F.col("_level"), F.lit(top))).alias("L"))
+    size = F.lit(cell).cast("bigint") * F.pow(F.lit(GRID_FANOUT), F.col("L")).cast("bigint")
+    xs, ys = _cells(size, F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y"))
+    cells = (copies.withColumn("_size", size).select("*", F.explode(xs).alias("gx"), ys.alias("gys"))
+             .select("*", F.explode("gys").alias("gy")).drop("gys"))
+    probe = cells.select("L", "gx", "gy", "_size", F.col("_level").alias("p_level"),
+                         *[F.col(x).alias(f"p_{x}") for x in cols])
+    home = cells.filter(F.col("L") == F.col("_level")).select(
+        "L", "gx", "gy", *[F.col(x).alias(f"h_{x}") for x in cols])
+    joined = probe.join(home, ["L", "gx", "gy"]).filter(
+        ((F.col("p_level") < F.col("L")) | (F.col(f"p_{key}") < F.col(f"h_{key}")))
+        & (F.col("p_min_x") < F.col("h_max_x")) & (F.col("h_min_x") < F.col("p_max_x"))
+        & (F.col("p_min_y") < F.col("h_max_y")) & (F.col("h_min_y") < F.col("p_max_y")))
+    ix = F.greatest("p_min_x", "h_min_x")
+    iy = F.greatest("p_min_y", "h_min_y")
+    at_home = (F.floor(ix / F.col("_size")) == F.col("gx")) & (F.floor(iy / F.col("_size")) == F.col("gy"))
+    pairs = joined.filter(at_home)
+    p_first = F.col(f"p_{key}") < F.col(f"h_{key}")
+    return pairs.select(*[F.when(p_first, F.col(f"p_{x}")).otherwise(F.col(f"h_{x}")).alias(f"a_{x}") for x in cols],
+                        *[F.when(p_first, F.col(f"h_{x}")).otherwise(F.col(f"p_{x}")).alias(f"b_{x}") for x in cols])
 
 
 _AXES = ("transform(sequence(0, 3), i -> named_struct("

@@ -132,3 +132,23 @@ def test_exact_quantiles_distributed_bracket_path(spark, monkeypatch):
     got = Q.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9])
     for p in [0.1, 0.5, 0.9]:
         assert math.isclose(got[("x", p)], float(np.quantile(vals, p)), rel_tol=1e-12)
+
+
+def test_box_pairs_with_mixed_sizes_match_brute_force(spark):
+    random.seed(21)
+    boxes = []
+    for i in range(300):
+        x, y = random.randint(-1000, 1000), random.randint(-1000, 1000)
+        w = random.choice([1, 2, 3, 5, 40, 700, 3000])
+        h = random.choice([1, 2, 4, 60, 2500])
+        boxes.append((f"Shape_{i}", x, y, x + w, y + h))
+    boxes.append(("Shape_900", -5000, -5000, 5000, 5000))
+    boxes.append(("Shape_901", 0, 0, 0, 10))  # zero width: overlaps nothing
+    df = spark.createDataFrame(boxes, "shape_id string, min_x long, min_y long, max_x long, max_y long")
+    got = {(r.a_shape_id, r.b_shape_id) for r in S.box_overlap_candidates(df, cell=2).collect()}
+    want = set()
+    for a in boxes:
+        for b in boxes:
+            if a[0] < b[0] and a[1] < b[3] and b[1] < a[3] and a[2] < b[4] and b[2] < a[4]:
+                want.add((a[0], b[0]))
+    assert got == want
