@@ -11,6 +11,7 @@ particular partitioning.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,50 +90,62 @@ def fit_minibatch_gd(train: DataFrame, features: list[str], label: str, rate: fl
         data.unpersist()
 
 
+def prepare_training(train: DataFrame, features: list[str], label: str) -> DataFrame:
+    """The training columns plus a content-hash row key, checkpointed and cached for many passes."""
+    return materialize(with_row_key(train, features + [label]).select(*features, label, ROW_KEY))
+
+
+def fit_sgd(data: DataFrame, features: list[str], label: str, step: float, iterations: int,
+            snapshots: list[int], fraction: float = 0.5, reg: float = 0.01, tol: float = 0.001,
+            seed: int = 42) -> dict[int, list[float]]:
+    """Sampled gradient descent with L2 and a ``step / sqrt(t)`` rate, no intercept.
+
+    ``data`` comes from ``prepare_training``.  Each iteration samples about
+    ``fraction`` of the rows (hash of row key and iteration), averages the
+    logistic gradient over the sample and applies
+    ``w = w (1 - eta reg) - eta g``.  The path stops once
+    ``|w_t - w_t-1| < tol * max(|w_t|, 1)``; the weights after each iteration
+    count in ``snapshots`` are returned as ``{iterations: weights}``.
+    """
+    cut = f"pmod(xxhash64({{s}}L, {ROW_KEY}), {1 << 53}L) / {float(1 << 53)!r}D < {float(fraction)!r}D"
+    w = [0.0] * len(features)
+    out, active = {}, True
+    for t in range(1, iterations + 1):
+        if active:
+            picked = data.filter(cut.format(s=seed + t)).selectExpr(
+                f"{_error_sql(w, features, label)} AS _e", *features)
+            row = picked.agg(F.expr("count(1)").alias("m"),
+                             *[F.expr(f"sum(_e * {f})").alias(f"g{j}") for j, f in enumerate(features)]).first()
+            m = row["m"]
+            if m:
+                eta = step / math.sqrt(t)
+                g = [(row[f"g{j}"] or 0.0) / m for j in range(len(features))]
+                new = [wi * (1 - eta * reg) - eta * gi for wi, gi in zip(w, g)]
+                delta = _norm([a - b for a, b in zip(new, w)])
+                w = new
+                if t > 1 and delta < tol * max(_norm(new), 1.0):
+                    active = False
+        if t in snapshots:
+            out[t] = list(w)
+    return out
+
+
 def fit_sgd_paths(train: DataFrame, features: list[str], label: str, step_sizes: list[float],
                   iterations: int, snapshots: list[int], fraction: float = 0.5, reg: float = 0.01,
                   tol: float = 0.001, seed: int = 42) -> dict[tuple[float, int], list[float]]:
-    """Sampled gradient descent with L2 and a ``step / sqrt(t)`` rate, no intercept.
+    """``fit_sgd`` for several step sizes over one shared training frame.
 
-    Each iteration samples about ``fraction`` of the rows (hash of row key and
-    iteration), averages the logistic gradient over the sample and applies
-    ``w = w (1 - eta reg) - eta g``.  A path stops once
-    ``|w_t - w_t-1| < tol * max(|w_t|, 1)``.  All step sizes share one
-    aggregation per iteration, and the weights after each iteration count in
-    ``snapshots`` are returned as ``{(step, iterations): weights}``.
+    The paths are independent chains of small jobs, so they run from separate
+    driver threads; every path sees the same sample at the same iteration.
+    Returns ``{(step, iterations): weights}``.
     """
     spark = train.sparkSession
-    data = materialize(with_row_key(train, features + [label]).select(*features, label, ROW_KEY))
-    cut = f"pmod(xxhash64({{s}}L, {ROW_KEY}), {1 << 53}L) / {float(1 << 53)!r}D < {float(fraction)!r}D"
+    data = prepare_training(train, features, label)
     try:
-        w = {s: [0.0] * len(features) for s in step_sizes}
-        active = set(step_sizes)
-        out = {}
-        with adaptive_off(spark):
-            for t in range(1, iterations + 1):
-                if active:
-                    order = sorted(active)
-                    errs = [f"{_error_sql(w[s], features, label)} AS _e{i}" for i, s in enumerate(order)]
-                    picked = data.filter(cut.format(s=seed + t)).selectExpr(*errs, *features)
-                    aggs = [F.expr("count(1)").alias("m")]
-                    aggs += [F.expr(f"sum(_e{i} * {f})").alias(f"g{i}_{j}")
-                             for i in range(len(order)) for j, f in enumerate(features)]
-                    row = picked.agg(*aggs).first()
-                    m = row["m"]
-                    if m:
-                        eta_base = 1.0 / math.sqrt(t)
-                        for i, s in enumerate(order):
-                            eta = s * eta_base
-                            g = [(row[f"g{i}_{j}"] or 0.0) / m for j in range(len(features))]
-                            new = [wi * (1 - eta * reg) - eta * gi for wi, gi in zip(w[s], g)]
-                            delta = _norm([a - b for a, b in zip(new, w[s])])
-                            w[s] = new
-                            if t > 1 and delta < tol * max(_norm(new), 1.0):
-                                active.discard(s)
-                if t in snapshots:
-                    for s in step_sizes:
-                        out[(s, t)] = list(w[s])
-        return out
+        with adaptive_off(spark), ThreadPoolExecutor(max_workers=len(step_sizes)) as pool:
+            futures = {s: pool.submit(fit_sgd, data, features, label, s, iterations, snapshots, fraction, reg,
+                                      tol, seed) for s in step_sizes}
+            return {(s, it): wts for s, f in futures.items() for it, wts in f.result().items()}
     finally:
         data.unpersist()
 

@@ -140,7 +140,15 @@ def trip_tree_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     train, _ = indexed_training(spark, root)
     folds = train.withColumn("fold", F.pmod(F.xxhash64(F.lit(SEED), F.col("id")), F.lit(3)).cast("int"))
     pipe, tree = tree_pipeline(INDEXED_FEATURES, "trip_duration", index_flag="store_and_fwd_flag", max_categories=4)
-    rmse = cross_validate(folds, pipe, tree, "trip_duration", CV_GRID, "fold", folds=3)
+    # The indexing stages learn category lists, not labels: fit them once and
+    # cross-validate only the tree over the indexed, checkpointed features.
+    from pyspark.ml import Pipeline
+    prep = Pipeline(stages=pipe.getStages()[:-1]).fit(folds)
+    indexed = materialize(prep.transform(folds).select(tree.getFeaturesCol(), "trip_duration", "fold"))
+    try:
+        rmse = cross_validate(indexed, tree, tree, "trip_duration", CV_GRID, "fold", folds=3)
+    finally:
+        indexed.unpersist()
     best = min(range(len(rmse)), key=lambda i: (rmse[i], i))
     rows = [(g["maxDepth"], g["minInstancesPerNode"], g["maxBins"], r, i == best)
             for i, (g, r) in enumerate(zip(CV_GRID, rmse))]
