@@ -20,6 +20,7 @@ from basalt.operators.trips import key_uniform
 from basalt.session import adaptive_off, materialize
 
 ROW_KEY = "_row_key"
+BATCH_TABLE_ROWS_PER_PARTITION = 2_000_000
 
 
 def with_row_key(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -53,32 +54,73 @@ def _error_sql(weights: list[float], features: list[str], label: str) -> str:
     return f"1.0D / (1.0D + exp(-({_margin_sql(weights, features)}))) - {label}"
 
 
-def _slice_sql(seed: int, slices: int, slot: int) -> str:
-    return f"floor(pmod(xxhash64({int(seed)}L, {ROW_KEY}), {1 << 53}L) / {float(1 << 53)!r}D * {slices}) = {slot}"
+def _step_uniform(seed_plus_epoch: Column, key: Column) -> Column:
+    """The per-epoch uniform number of a row: hash of (seed + epoch, row key) in [0, 1)."""
+    return F.pmod(F.xxhash64(seed_plus_epoch.cast("bigint"), key), F.lit(1 << 53)) / float(1 << 53)
+
+
+def batch_table(train: DataFrame, features: list[str], label: str, steps: int, batch: int,
+                seed: int) -> DataFrame:
+    """Rows of every mini-batch of the first ``steps`` steps, tagged with their step ``_t``.
+
+    An epoch splits the ``n`` rows into ``ceil(n / batch)`` disjoint hash
+    slices (redrawn per epoch), and step ``t`` uses slice ``t mod slices`` of
+    epoch ``t div slices``.  One pass over the training rows emits each row
+    once per step that uses it, so the table holds about ``steps * batch``
+    rows however large ``n`` is, and the descent never rescans the full data.
+    The table is checkpointed sorted by step, so each step's scan skips the
+    other steps' cached batches.
+    """
+    n = train.count()
+    slices = max(1, math.ceil(n / batch))
+    epochs = math.ceil(steps / slices)
+    key = F.xxhash64(*[F.col(c) for c in features + [label]])
+    step_of = F.transform(F.sequence(F.lit(0), F.lit(epochs - 1)),
+                          lambda e: e * slices + F.floor(_step_uniform(F.lit(seed) + e, key) * slices).cast("int"))
+    tagged = train.select(*features, label, F.explode(F.filter(step_of, lambda t: t < steps)).alias("_t"))
+    # The table's size is bounded by steps * batch rows, so its partition count
+    # is sized from that bound (one task per step's scan at typical sizes).
+    parts = max(1, math.ceil(steps * batch / BATCH_TABLE_ROWS_PER_PARTITION))
+    return materialize(tagged.repartitionByRange(parts, "_t").sortWithinPartitions("_t"))
 
 
 def fit_minibatch_gd(train: DataFrame, features: list[str], label: str, rate: float = 0.001,
-                     steps: int = 200, batch: int = 2048, tol: float = 1e-6, seed: int = 42) -> tuple[list[float], int]:
+                     steps: int = 200, batch: int = 2048, tol: float = 1e-6, seed: int = 42,
+                     use_batch_table: bool | None = None) -> tuple[list[float], int]:
     """Mini-batch descent from zero: ``w -= rate / batch * sum((sigmoid(w.x) - y) x)``.
 
-    Each epoch splits the rows into ``ceil(n / batch)`` disjoint hash slices
-    of about ``batch`` rows, redrawn per epoch; the divisor is the nominal
-    batch size.  Stops after ``steps`` steps or when the weights move (L2) less
-    than ``tol``.  Returns the weights and the number of steps run.
+    Batches are hash slices of the training rows, about ``batch`` rows each
+    and disjoint within an epoch (redrawn per epoch); the divisor is the
+    nominal batch size.  When the training rows outnumber the ``steps *
+    batch`` rows the descent can touch, the batches are cut out once with
+    ``batch_table``; otherwise each step filters the cached training rows.
+    Both paths select the same rows.  Stops after ``steps`` steps or when the
+    weights move (L2) less than ``tol``.  Returns the weights and the number
+    of steps run.
     """
     spark = train.sparkSession
-    data = materialize(with_row_key(train, features + [label]).select(*features, label, ROW_KEY))
+    data = prepare_training(train, features, label)
+    n = data.count()
+    slices = max(1, math.ceil(n / batch))
+    if use_batch_table is None:
+        use_batch_table = n > steps * batch
+    if use_batch_table:
+        table = batch_table(data.drop(ROW_KEY), features, label, steps, batch, seed)
+        data.unpersist()
+        data = table
     try:
         with adaptive_off(spark):
-            n = data.count()
-            slices = max(1, math.ceil(n / batch))
             w = [0.0] * len(features)
             ran = 0
             for t in range(steps):
                 ran = t + 1
-                epoch, slot = divmod(t, slices)
-                err = data.filter(_slice_sql(seed + epoch, slices, slot)).selectExpr(
-                    f"{_error_sql(w, features, label)} AS _err", *features)
+                if use_batch_table:
+                    rows = data.filter(F.col("_t") == t)
+                else:
+                    epoch, slot = divmod(t, slices)
+                    u = _step_uniform(F.lit(seed + epoch), F.col(ROW_KEY))
+                    rows = data.filter(F.floor(u * slices) == slot)
+                err = rows.selectExpr(f"{_error_sql(w, features, label)} AS _err", *features)
                 g = err.agg(*[F.expr(f"sum(_err * {f})") for f in features]).first()
                 new = [wi - rate / batch * (gi or 0.0) for wi, gi in zip(w, g)]
                 moved = _norm([a - b for a, b in zip(new, w)])

@@ -87,3 +87,13 @@ def test_rank_tree_finds_planted_split(spark):
     assert len({r.p for r in preds}) <= 8
     mse = sum((r.p - r.y) ** 2 for r in preds) / len(preds)
     assert mse < 0.05 * np.var(ys)
+
+
+def test_minibatch_paths_select_the_same_batches(spark):
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(900, 2))
+    y = (X[:, 0] > 0.3).astype(float)
+    df = spark.createDataFrame([tuple(map(float, x)) + (float(t),) for x, t in zip(X, y)], "a double, b double, y double")
+    w1, _ = L.fit_minibatch_gd(df, ["a", "b"], "y", rate=0.5, steps=9, batch=200, tol=0.0, use_batch_table=False)
+    w2, _ = L.fit_minibatch_gd(df, ["a", "b"], "y", rate=0.5, steps=9, batch=200, tol=0.0, use_batch_table=True)
+    assert np.allclose(w1, w2, rtol=1e-12, atol=1e-15)
