@@ -98,3 +98,11 @@ def test_nested_stream_agrees_with_flat_state(spark, root):
     order = ["30s", "1m", "5m", "15m", "30m", "1h"]
     for k, ws in nested.items():
         assert ws == sorted(keys[k], key=order.index)
+
+
+def test_late_tick_audit_matches_the_lateness_model(spark, root):
+    rows = tick_streams.tick_late_tick_audit(spark, root).collect()
+    symbols = {r.symbol for r in rows}
+    assert len(rows) == 6 * len(symbols)
+    for r in rows:
+        assert r.dropped_ticks == r.ticks - r.streamed == r.expected_drops
