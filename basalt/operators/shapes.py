@@ -144,6 +144,28 @@ def polygon_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame
                     shape_number(F.col(f"b_{key}")).alias("shape_2")))
 
 
+def flagged_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
+    """Every strict box-overlap pair with a ``polygon`` flag for a true interior overlap.
+
+    Two convex shapes whose interiors share area have boxes that overlap
+    strictly, so the polygon pairs are a subset of the box pairs and one grid
+    join serves both.  Shapes with a missing or short vertex have a box but
+    no polygon, so their pairs are never flagged.
+    """
+    v = F.col("vertices")
+    xs, ys = F.transform(v, lambda p: p[0]), F.transform(v, lambda p: p[1])
+    complete = complete_shapes(shapes.filter(v.isNotNull())).select(key, F.lit(True).alias("_complete"))
+    boxes = (shapes.filter(v.isNotNull()).join(complete, key, "left")
+             .select(key, F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
+                     F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"),
+                     F.when(F.col("_complete"), clockwise(v)).alias("ordered")))
+    pairs = box_overlap_candidates(boxes, key, carry=["ordered"])
+    both = F.col("a_ordered").isNotNull() & F.col("b_ordered").isNotNull()
+    poly = F.when(both, convex_interiors_overlap("a_ordered", "b_ordered")).otherwise(F.lit(False))
+    return pairs.select(shape_number(F.col(f"a_{key}")).alias("shape_1"),
+                        shape_number(F.col(f"b_{key}")).alias("shape_2"), poly.alias("polygon"))
+
+
 def symmetric_difference(a: DataFrame, b: DataFrame, a_name: str, b_name: str) -> DataFrame:
     """Rows in exactly one of two tables (set semantics), labelled with the side they are on."""
     a_d, b_d = a.distinct(), b.distinct()

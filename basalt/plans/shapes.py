@@ -43,10 +43,14 @@ def box_overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def box_polygon_overlap_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs found by only one of the box test and the polygon test."""
-    shapes = _shapes(spark, root)
-    return S.symmetric_difference(S.box_overlap_pairs(shapes), S.polygon_overlap_pairs(shapes),
-                                  "box_only", "polygon_only")
+    """Pairs found by only one of the box test and the polygon test.
+
+    Polygon overlaps imply strict box overlaps, so every differing pair is a
+    box-only pair; both tests run over one flagged candidate join.
+    """
+    flagged = S.flagged_overlap_pairs(_shapes(spark, root))
+    box_only = flagged.filter(~F.col("polygon")).select("shape_1", "shape_2").distinct()
+    return box_only.withColumn("side", F.lit("box_only"))
 
 
 _BOXES = """

@@ -152,3 +152,14 @@ def test_box_pairs_with_mixed_sizes_match_brute_force(spark):
             if a[0] < b[0] and a[1] < b[3] and b[1] < a[3] and a[2] < b[4] and b[2] < a[4]:
                 want.add((a[0], b[0]))
     assert got == want
+
+
+def test_flagged_pairs_agree_with_separate_joins(spark, root):
+    from basalt.sources.tables import load
+    shapes = load(spark, root, "shapes")
+    flagged = S.flagged_overlap_pairs(shapes).collect()
+    boxes = {tuple(r) for r in S.box_overlap_pairs(shapes).collect()}
+    polys = {tuple(r) for r in S.polygon_overlap_pairs(shapes).collect()}
+    assert {(r.shape_1, r.shape_2) for r in flagged} == boxes
+    assert {(r.shape_1, r.shape_2) for r in flagged if r.polygon} == polys
+    assert polys <= boxes
