@@ -16,7 +16,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basalt.operators.trips import key_uniform
 from basalt.session import adaptive_off, materialize
 
 ROW_KEY = "_row_key"

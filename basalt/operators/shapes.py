@@ -164,10 +164,3 @@ def flagged_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame
     poly = F.when(both, convex_interiors_overlap("a_ordered", "b_ordered")).otherwise(F.lit(False))
     return pairs.select(shape_number(F.col(f"a_{key}")).alias("shape_1"),
                         shape_number(F.col(f"b_{key}")).alias("shape_2"), poly.alias("polygon"))
-
-
-def symmetric_difference(a: DataFrame, b: DataFrame, a_name: str, b_name: str) -> DataFrame:
-    """Rows in exactly one of two tables (set semantics), labelled with the side they are on."""
-    a_d, b_d = a.distinct(), b.distinct()
-    return (a_d.exceptAll(b_d).withColumn("side", F.lit(a_name))
-            .unionByName(b_d.exceptAll(a_d).withColumn("side", F.lit(b_name))))

@@ -5,8 +5,6 @@ All per-row work is native Column arithmetic; aggregates are single passes.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -187,8 +185,3 @@ def column_report(df: DataFrame, cols: list[str]) -> DataFrame:
                      F.col(f"{c}__max").alias("max_value"), F.col(f"{c}__mean").alias("mean_value"),
                      F.lit(med[(c, 0.5)]).cast("double").alias("median_value")) for c in cols]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-

@@ -76,25 +76,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed by Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-__all__ = ["build_session", "checkpoint_root", "work_folder", "local_path", "path_exists"]
-
-
 def materialize(df):
     """Cut ``df``'s lineage with a reliable checkpoint, then cache it.
 
@@ -126,3 +107,6 @@ class adaptive_off:
     def __exit__(self, *exc):
         self.spark.conf.set("spark.sql.adaptive.enabled", self.old)
         return False
+
+
+__all__ = ["build_session", "checkpoint_root", "work_folder", "materialize", "adaptive_off"]
