@@ -98,8 +98,8 @@ class Cuts:
         return mix(content + mix(part * np.uint64(1 << 20) + cut.astype(np.uint64)))
 
 
-SCAN = "bucket int, doc_id long, text_key long, n_shingles long, node long, keys binary, nodes binary"
-_scan_schema = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("keys", pa.binary()), ("nodes", pa.binary())])
+SCAN = "bucket int, doc_id long, text_key long, n_shingles long, node long, keys binary, nodes binary, counts binary"
+_scan_schema = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("keys", pa.binary()), ("nodes", pa.binary()), ("counts", pa.binary())])
 DOCUMENT, LOCAL = -1, -2
 
 
@@ -114,11 +114,12 @@ def _equal(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def _scan(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     """Rows of three kinds: documents, edges found within a task, and fragment keys by bucket.
 
-    Keys leave a task once each, however many of its documents share them.
+    Keys leave a task once each, however many of its documents share them.  In each
+    bucket they are ordered by node, which is stored once with the number of its keys.
     """
 
-    def rows(bucket, keys, nodes):
-        return pa.RecordBatch.from_pylist([{"bucket": bucket, "keys": keys.tobytes(), "nodes": nodes.tobytes()}], _scan_schema)
+    def rows(bucket, keys, nodes, counts=np.zeros(0, np.uint32)):
+        return pa.RecordBatch.from_pylist([{"bucket": bucket, "keys": keys.tobytes(), "nodes": nodes.tobytes(), "counts": counts.astype(np.uint32).tobytes()}], _scan_schema)
 
     def release(held) -> Iterator[pa.RecordBatch]:
         keys, nodes = (np.concatenate(x) for x in zip(*held))
@@ -128,12 +129,12 @@ def _scan(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
         yield rows(LOCAL, a, b)
         keys, nodes = keys[first], nodes[first]
         bucket = keys % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort((nodes, bucket))
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for k in range(buckets):
             part = order[ends[k]:ends[k + 1]]
             if len(part):
-                yield rows(k, keys[part], nodes[part])
+                yield rows(k, keys[part], *np.unique(nodes[part], return_counts=True))
 
     def scan(batches):
         held, waiting, seen = [], 0, set()
@@ -148,7 +149,7 @@ def _scan(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
                     node[full] = mix(sums + count[full].astype(np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(texts), DOCUMENT, np.int32)), batch.column(0).slice(at, len(texts)), batch.column(1).slice(at, len(texts)), pa.array(count.astype(np.int64)),
-                     pa.array(node, mask=count == 0), pa.nulls(len(texts), pa.binary()), pa.nulls(len(texts), pa.binary())], schema=_scan_schema)
+                     pa.array(node, mask=count == 0), *[pa.nulls(len(texts), pa.binary())] * 3], schema=_scan_schema)
                 new = np.array([n not in seen for n in node.tolist()])
                 new[np.setdiff1d(np.arange(len(node)), np.unique(node, return_index=True)[1])] = False
                 use = np.repeat(new, count)
@@ -168,7 +169,7 @@ def _scan(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
 def _candidate_edges(scanned: DataFrame) -> DataFrame:
     def match(table: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()])
-        nodes = np.concatenate([np.frombuffer(x, np.int64) for x in table["nodes"].to_pylist()])
+        nodes = np.concatenate([np.repeat(np.frombuffer(x, np.int64), np.frombuffer(n, np.uint32)) for x, n in zip(table["nodes"].to_pylist(), table["counts"].to_pylist())])
         order = np.lexsort((nodes, keys))
         _, a, b = _equal(keys[order], nodes[order])
         return pa.table({"a": a, "b": b})
@@ -179,7 +180,7 @@ def _candidate_edges(scanned: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(a, np.int64)), pa.array(np.frombuffer(b, np.int64))], ["a", "b"])
 
     local = scanned.where(F.col("bucket") == LOCAL).select("keys", "nodes").mapInArrow(unpack, "a long, b long")
-    return scanned.where("bucket >= 0").select("bucket", "keys", "nodes").groupBy("bucket").applyInArrow(match, "a long, b long").union(local)
+    return scanned.where("bucket >= 0").select("bucket", "keys", "nodes", "counts").groupBy("bucket").applyInArrow(match, "a long, b long").union(local)
 
 
 def overlaps(sets: list[np.ndarray], fragment: int = 2048) -> np.ndarray:
@@ -221,6 +222,8 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         keys = [table[c].to_numpy() for c in ("family", "low", "high", "block", "node")]
         order = np.lexsort(keys[::-1])
+        # Rows that repeat doc_id and text bring the same set more than once.
+        order = order[np.append(True, np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0))]
         family, low, high, block, node = (k[order] for k in keys)
         data = table["shingles"].combine_chunks()
         new = np.append(True, (family[1:] != family[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
@@ -260,25 +263,27 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     families = connected_components(_candidate_edges(scanned), f"{folder}/candidates")
     families = families.union(families.select(F.col("component").alias("node"), "component").distinct())
 
-    # One document stands for each candidate set.  The row number per family isn't
-    # needed: a hash deals its sets to as many blocks as their total size asks for.
+    # One document stands for each candidate set.  A hash deals the sets of a family to
+    # as many blocks as their total size asks for, so no family is ordered in one task.
     chosen = rows.join(families, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.max("n_shingles").alias("n"))
     chosen.select("node", "component", "n", "row.*").write.parquet(f"{folder}/chosen")
     chosen = spark.read.schema("node long, component long, n long, doc_id long, text_key long").parquet(f"{folder}/chosen")
-    blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    chosen = chosen.join(chosen.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks")), "component").select(
+        "doc_id", "text_key", "node", F.col("component").alias("family"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
 
     def sets(batches):
         for batch in batches:
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(0)):
                 count, hashes = shingle_sets(texts, size)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.offset - batch.column(1).offset, len(texts)), pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(count)[:-1])], pa.binary())], ["node", "shingles"])
+                at = texts.offset - batch.column(0).offset
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(count)[:-1])], pa.binary()), *(c.slice(at, len(texts)) for c in batch.columns[1:])], ["shingles", "node", "family", "blocks", "block"])
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").withColumn("key", F.xxhash64("text"))
-    found = texts.join(chosen.select("node", "doc_id", "text_key"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
-    shingles = found.select("node", "text").mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
-    members = shingles.join(chosen.select("node", "component"), "node").join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    found = texts.join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    members = found.select("text", "node", "family", "blocks", "block").mapInArrow(sets, "shingles binary, node long, family long, blocks long, block long")
     pairs = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.col("component").alias("family"), F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "shingles")
+        "family", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "shingles")
     _links(pairs.withColumn("bin", F.pmod(F.xxhash64("family", "low", "high"), F.lit(4 * buckets))), percent).write.parquet(f"{folder}/links")
     links = spark.read.schema("node long, other long, links long").parquet(f"{folder}/links")
 
