@@ -172,7 +172,8 @@ def remove_repeats(docs: DataFrame, folder: str, min_words: int = 50) -> tuple[D
     found = docs.sparkSession.read.schema("doc_id long, text_key long, removed array<int>").parquet(f"{folder}/found")
     id_, key, gone, total = (unused(docs, n) for n in ("found_id", "found_key", "n_removed", "n_lines"))
     found = found.toDF(id_, key, gone)
-    joined = docs.join(found, (docs["doc_id"] == found[id_]) & (F.xxhash64(docs["text"]) == found[key]), "left")
+    # Sorting both sides at every size keeps the need for disk in proportion.
+    joined = docs.join(found.hint("merge"), (docs["doc_id"] == found[id_]) & (F.xxhash64(docs["text"]) == found[key]), "left")
     lines = F.split("text", "\n")
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(F.col(gone), i)), "\n"))
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]

@@ -16,8 +16,6 @@ Sets with equal shingles are one node throughout, however many documents hold th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +25,8 @@ from .arrays import LOWER, WHITE, flat, gram_hashes, mix, rows_of, slices, span_
 from .components import connected_components
 
 BITS = 52
-BLOCK = 1 << 18
+#: Shingles and sets of a block, on average.
+BLOCK, BLOCK_SETS = 1 << 20, 2048
 LOCAL_KEYS = 1 << 21
 
 
@@ -98,9 +97,33 @@ class Cuts:
         return mix(content + mix(part * np.uint64(1 << 20) + cut.astype(np.uint64)))
 
 
-SCAN = "bucket int, doc_id long, text_key long, n_shingles long, node long, keys binary, nodes binary, counts binary"
-_scan_schema = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("keys", pa.binary()), ("nodes", pa.binary()), ("counts", pa.binary())])
-DOCUMENT, LOCAL = -1, -2
+DOCUMENTS = "doc_id long, text_key long, n_shingles long, node long"
+KEYS = "bucket int, keys binary, nodes binary, counts binary, edges binary"
+
+
+def _nodes(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One hash for each set of shingles, 0 for none."""
+    full = np.flatnonzero(count)
+    node = np.zeros(len(count), np.int64)
+    if len(full):
+        sums = np.add.reduceat(mix(hashes), (np.cumsum(count) - count)[full])
+        node[full] = mix(sums + count[full].astype(np.uint64)).view(np.int64)
+    return node
+
+
+def _documents(docs: DataFrame, size: int) -> DataFrame:
+    """The node of every document, null without shingles; text_key is xxhash64 of the text."""
+
+    def scan(batches):
+        for batch in batches:
+            for texts in slices(batch.column(2)):
+                at = texts.offset - batch.column(2).offset
+                count, hashes = shingle_sets(texts, size)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(texts)), batch.column(1).slice(at, len(texts)), pa.array(count.astype(np.int64)), pa.array(_nodes(count, hashes), mask=count == 0)],
+                    ["doc_id", "text_key", "n_shingles", "node"])
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(scan, DOCUMENTS)
 
 
 def _equal(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,113 +134,115 @@ def _equal(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.flatnonzero(new), edges[:, 0], edges[:, 1]
 
 
-def _scan(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Rows of three kinds: documents, edges found within a task, and fragment keys by bucket.
+def _keys(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Fragment keys by bucket, and the edges that a task finds among its own documents.
 
     Keys leave a task once each, however many of its documents share them.  In each
     bucket they are ordered by node, which is stored once with the number of its keys.
     """
 
-    def rows(bucket, keys, nodes, counts=np.zeros(0, np.uint32)):
-        return pa.RecordBatch.from_pylist([{"bucket": bucket, "keys": keys.tobytes(), "nodes": nodes.tobytes(), "counts": counts.astype(np.uint32).tobytes()}], _scan_schema)
-
-    def release(held) -> Iterator[pa.RecordBatch]:
+    def release(held) -> pa.RecordBatch:
         keys, nodes = (np.concatenate(x) for x in zip(*held))
         order = np.lexsort((nodes, keys))
         keys, nodes = keys[order], nodes[order]
         first, a, b = _equal(keys, nodes)
-        yield rows(LOCAL, a, b)
         keys, nodes = keys[first], nodes[first]
         bucket = keys % np.uint64(buckets)
         order = np.lexsort((nodes, bucket))
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for k in range(buckets):
-            part = order[ends[k]:ends[k + 1]]
-            if len(part):
-                yield rows(k, keys[part], *np.unique(nodes[part], return_counts=True))
+        parts = np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
+        found = [np.unique(nodes[part], return_counts=True) for part in parts]
+        edges = [np.stack([a[k::buckets], b[k::buckets]]).tobytes() for k in range(buckets)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(buckets, dtype=np.int32)), pa.array([keys[part].tobytes() for part in parts], pa.binary()), pa.array([n.tobytes() for n, _ in found], pa.binary()),
+             pa.array([c.astype(np.uint32).tobytes() for _, c in found], pa.binary()), pa.array(edges, pa.binary())], ["bucket", "keys", "nodes", "counts", "edges"])
 
     def scan(batches):
         held, waiting, seen = [], 0, set()
         for batch in batches:
-            for texts in slices(batch.column(2)):
-                at = texts.offset - batch.column(2).offset
+            for texts in slices(batch.column(0)):
                 count, hashes = shingle_sets(texts, size)
-                full = np.flatnonzero(count)
-                node = np.zeros(len(texts), np.int64)
-                if len(full):
-                    sums = np.add.reduceat(mix(hashes), (np.cumsum(count) - count)[full])
-                    node[full] = mix(sums + count[full].astype(np.uint64)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(texts), DOCUMENT, np.int32)), batch.column(0).slice(at, len(texts)), batch.column(1).slice(at, len(texts)), pa.array(count.astype(np.int64)),
-                     pa.array(node, mask=count == 0), *[pa.nulls(len(texts), pa.binary())] * 3], schema=_scan_schema)
+                node = _nodes(count, hashes)
                 new = np.array([n not in seen for n in node.tolist()])
                 new[np.setdiff1d(np.arange(len(node)), np.unique(node, return_index=True)[1])] = False
-                use = np.repeat(new, count)
-                row, keys = Cuts(percent, int(count.max(initial=1))).keys(np.where(new, count, 0), hashes[use])
+                row, keys = Cuts(percent, int(count.max(initial=1))).keys(np.where(new, count, 0), hashes[np.repeat(new, count)])
                 seen.update(node[new].tolist())
                 held.append((keys, node[row]))
                 waiting += len(keys)
                 if waiting > LOCAL_KEYS:
-                    yield from release(held)
+                    yield release(held)
                     held, waiting, seen = [], 0, set()
         if held:
-            yield from release(held)
+            yield release(held)
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(scan, SCAN)
+    return docs.select("text").mapInArrow(scan, KEYS)
 
 
-def _candidate_edges(scanned: DataFrame) -> DataFrame:
+def _candidate_edges(keys: DataFrame) -> DataFrame:
+    """Edges between sets that have a fragment in common: from the lowest node of each key to its others."""
+
     def match(table: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()])
         nodes = np.concatenate([np.repeat(np.frombuffer(x, np.int64), np.frombuffer(n, np.uint32)) for x, n in zip(table["nodes"].to_pylist(), table["counts"].to_pylist())])
         order = np.lexsort((nodes, keys))
         _, a, b = _equal(keys[order], nodes[order])
-        return pa.table({"a": a, "b": b})
-
-    def unpack(batches):
-        for batch in batches:
-            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(a, np.int64)), pa.array(np.frombuffer(b, np.int64))], ["a", "b"])
+        known = np.concatenate([np.frombuffer(x, np.int64).reshape(2, -1) for x in table["edges"].to_pylist()], 1)
+        return pa.table({"a": np.append(a, known[0]), "b": np.append(b, known[1])})
 
-    local = scanned.where(F.col("bucket") == LOCAL).select("keys", "nodes").mapInArrow(unpack, "a long, b long")
-    return scanned.where("bucket >= 0").select("bucket", "keys", "nodes", "counts").groupBy("bucket").applyInArrow(match, "a long, b long").union(local)
+    return keys.groupBy("bucket").applyInArrow(match, "a long, b long")
 
 
-def overlaps(sets: list[np.ndarray], fragment: int = 2048) -> np.ndarray:
+def overlaps(left: list[np.ndarray], right: list[np.ndarray], fragment: int = 2048) -> np.ndarray:
     """Sizes of all intersections: each fragment of the shingles' order is counted on its own, then summed per pair."""
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, place, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = held > 1
-    use = shared[place]
-    place, owner = (np.cumsum(shared) - 1)[place[use]], owner[use]
-    order = np.argsort(place, kind="stable")
-    place, owner = place[order], owner[order]
-    bounds = np.searchsorted(place, np.arange(0, int(shared.sum()) + fragment, fragment))
-    for k, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
-        part = np.zeros((len(sets), fragment), np.float32)
-        part[owner[low:high], place[low:high] - k * fragment] = 1
-        total += part @ part.T
+    total = np.zeros((len(left), len(right)), np.float32)
+    size = sum(map(len, left))
+    _, place = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    both = np.zeros(len(place), bool)
+    both[place[:size]] = True
+    seen = np.zeros(len(place), bool)
+    seen[place[size:]] = True
+    both &= seen
+    rank = np.cumsum(both) - 1
+    sides = []
+    for sets, own in ((left, place[:size]), (right, place[size:])):
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[both[own]]
+        own = rank[own[both[own]]]
+        order = np.argsort(own, kind="stable")
+        sides.append((len(sets), owner[order], own[order]))
+    for low in range(0, int(both.sum()), fragment):
+        parts = []
+        for n, owner, own in sides:
+            a, b = np.searchsorted(own, (low, low + fragment))
+            part = np.zeros((n, fragment), np.float32)
+            part[owner[a:b], own[a:b] - low] = 1
+            parts.append(part)
+        total += parts[0] @ parts[1].T
     return total
 
 
-def _groups(linked: np.ndarray) -> np.ndarray:
-    """The first member of each row's connected group, for a symmetric matrix of links."""
-    group = np.arange(len(linked))
-    for i in range(len(linked)):
-        if group[i] == i:
-            reach = np.zeros(len(linked), bool)
-            front = linked[i].copy()
-            front[i] = True
-            while front.any():
-                reach |= front
-                front = linked[front].any(0) & ~reach
-            group[reach] = i
-    return group
+def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of two lists have a Jaccard similarity of ``percent`` / 100 or more."""
+    both = overlaps(left, right)
+    a, b = (np.array([len(s) for s in sets], np.int64) for sets in (left, right))
+    # 100 * both >= percent * (a + b - both), row by row to stay small
+    return np.array([(100 + percent) * row.astype(np.int64) >= percent * (n + b) for n, row in zip(a, both)])
+
+
+def _groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row that each row and each column of a matrix of links is connected with; -1 for columns without links."""
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    for i in range(len(rows)):
+        front = np.array([i]) if rows[i] < 0 else rows[:0]
+        rows[front] = i
+        while len(front):
+            reached = np.flatnonzero(linked[front].any(0) & (columns < 0))
+            columns[reached] = i
+            front = np.flatnonzero(linked[:, reached].any(1) & (rows < 0))
+            rows[front] = i
+    return rows, columns
 
 
 def _links(blocks: DataFrame, percent: int) -> DataFrame:
-    """Per node and block of comparisons: a node of its group (``other``), and the links it has there."""
+    """Per node and comparison of two blocks: a node of its group (``other``), and the links it has there."""
 
     def compare(table: pa.Table) -> pa.Table:
         keys = [table[c].to_numpy() for c in ("family", "low", "high", "block", "node")]
@@ -226,19 +251,22 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
         order = order[np.append(True, np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0))]
         family, low, high, block, node = (k[order] for k in keys)
         data = table["shingles"].combine_chunks()
-        new = np.append(True, (family[1:] != family[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
-        ends = np.append(np.flatnonzero(new), len(order))
+        data = data.chunk(0) if isinstance(data, pa.ChunkedArray) else data
+        ends = np.append(np.flatnonzero(np.append(True, (family[1:] != family[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))), len(order))
         out = []
         for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
             sets = [np.frombuffer(data[int(i)].as_buffer(), np.uint64) for i in order[a:b]]
-            both = overlaps(sets)
-            size = np.array([len(s) for s in sets], np.float64)
-            linked = 100 * both.astype(np.float64) >= percent * (size[:, None] + size - both)
-            np.fill_diagonal(linked, False)
-            if low[a] != high[a]:
-                linked &= block[a:b, None] != block[a:b]
-            out.append((node[a:b], node[a:b][_groups(linked)], linked.sum(1)))
-        nodes, others, links = (np.concatenate(x) for x in zip(*out))
+            alone = low[a] == high[a]
+            cut = b - a if alone else int(np.searchsorted(block[a:b], high[a]))
+            left, right = node[a:a + cut], node[a:b] if alone else node[a + cut:b]
+            linked = similar(sets[:cut], sets if alone else sets[cut:], percent)
+            if not linked.size:
+                continue
+            rows, columns = _groups(linked)
+            out.append((left, left[rows], linked.sum(1) - alone))  # a set is no link of its own
+            if not alone:
+                out.append((right, np.where(columns < 0, right, left[columns]), linked.sum(0)))
+        nodes, others, links = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0, np.int64)] * 3
         return pa.table({"node": nodes, "other": others, "links": links.astype(np.int64)})
 
     return blocks.groupBy("bin").applyInArrow(compare, "node long, other long, links long")
@@ -257,10 +285,9 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     """
     spark = docs.sparkSession
     buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    _scan(docs, size, percent, buckets).write.parquet(f"{folder}/scan")
-    scanned = spark.read.schema(SCAN).parquet(f"{folder}/scan")
-    rows = scanned.where(F.col("bucket") == DOCUMENT).select("doc_id", "text_key", "n_shingles", "node")
-    families = connected_components(_candidate_edges(scanned), f"{folder}/candidates")
+    _documents(docs, size).write.parquet(f"{folder}/documents")
+    rows = spark.read.schema(DOCUMENTS).parquet(f"{folder}/documents")
+    families = connected_components(_candidate_edges(_keys(docs, size, percent, buckets)), f"{folder}/candidates")
     families = families.union(families.select(F.col("component").alias("node"), "component").distinct())
 
     # One document stands for each candidate set.  A hash deals the sets of a family to
@@ -268,7 +295,7 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     chosen = rows.join(families, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.max("n_shingles").alias("n"))
     chosen.select("node", "component", "n", "row.*").write.parquet(f"{folder}/chosen")
     chosen = spark.read.schema("node long, component long, n long, doc_id long, text_key long").parquet(f"{folder}/chosen")
-    chosen = chosen.join(chosen.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks")), "component").select(
+    chosen = chosen.join(chosen.groupBy("component").agg(F.ceil(F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS)).alias("blocks")), "component").select(
         "doc_id", "text_key", "node", F.col("component").alias("family"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
 
     def sets(batches):
@@ -280,7 +307,8 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
                     [pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(count)[:-1])], pa.binary()), *(c.slice(at, len(texts)) for c in batch.columns[1:])], ["shingles", "node", "family", "blocks", "block"])
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").withColumn("key", F.xxhash64("text"))
-    found = texts.join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    # Sorting both sides at every size keeps the need for disk in proportion.
+    found = texts.join(chosen.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
     members = found.select("text", "node", "family", "blocks", "block").mapInArrow(sets, "shingles binary, node long, family long, blocks long, block long")
     pairs = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         "family", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "shingles")

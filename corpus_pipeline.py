@@ -43,7 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
     groups = shingle_join.near_duplicates(docs, work_folder(spark, "shingles"))
     name = unused(docs, "kept_id")
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name))
-    named = docs.join(kept, docs["doc_id"] == kept[name], "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept.hint("merge"), docs["doc_id"] == kept[name], "left_semi").dropDuplicates(["doc_id"])
     return named.union(docs.where(docs["doc_id"].isNull()))
 
 
@@ -52,7 +52,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> Data
     found = decontaminate.contamination(docs, load(spark, root, "benchmark")).where("contaminated")
     id_, key = unused(docs, "found_id"), unused(docs, "found_key")
     found = found.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found[id_]) & (F.xxhash64(docs["text"]) == found[key]), "left_anti")
+    return docs.join(found.hint("merge"), docs["doc_id"].eqNullSafe(found[id_]) & (F.xxhash64(docs["text"]) == found[key]), "left_anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
