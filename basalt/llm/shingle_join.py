@@ -6,6 +6,7 @@ Shingles have one global order, that of their hashes, which is cut into fragment
    when the order is cut into more fragments than they may have differences.
    Equal fragments give candidate edges, one per set and fragment and never all
    pairs of a group.
+   Sets that share too few fragments with all others together are left out first.
 2. Within each connected group of candidates, overlaps are counted fragment by
    fragment for a block of sets at a time, and summed per pair.
 3. Pairs over the threshold are links; their connected components are the groups
@@ -92,13 +93,23 @@ class Cuts:
                 keys.append(self._key(np.zeros(len(empty), np.uint64), empty, np.full(len(empty), cut[i])))
         return (np.concatenate(rows), np.concatenate(keys)) if rows else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
+    def need(self, count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """How many fragments of each set, at least, a similar one has as well."""
+        size_class = np.maximum(np.searchsorted(self.bounds, count, "right") - 1, 0)
+        row, least = np.repeat(np.arange(len(count)), count), np.full(len(count), np.iinfo(np.int32).max)
+        for cut in (size_class, size_class + 1):
+            part = (hashes >> np.uint64(BITS - 32)) * self.fragments[cut[row]].astype(np.uint64) >> np.uint64(32)
+            new = np.append(True, (row[1:] != row[:-1]) | (part[1:] != part[:-1]))[:len(row)]
+            least = np.minimum(least, np.bincount(row[new], minlength=len(count)) - self.differences[cut])
+        return np.maximum(least, 1).astype(np.int32)
+
     @staticmethod
     def _key(content: np.ndarray, part: np.ndarray, cut: np.ndarray) -> np.ndarray:
         return mix(content + mix(part * np.uint64(1 << 20) + cut.astype(np.uint64)))
 
 
-DOCUMENTS = "doc_id long, text_key long, n_shingles long, node long"
-KEYS = "bucket int, keys binary, nodes binary, counts binary, edges binary"
+DOCUMENTS = "doc_id long, text_key long, n_shingles long, node long, need int"
+KEYS = "bucket int, keys binary, nodes binary, counts binary, shared binary, edges binary"
 
 
 def _nodes(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -111,8 +122,11 @@ def _nodes(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return node
 
 
-def _documents(docs: DataFrame, size: int) -> DataFrame:
-    """The node of every document, null without shingles; text_key is xxhash64 of the text."""
+def _documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The node of every document, null without shingles, and the fragments that a similar set has to share with it.
+
+    text_key is xxhash64 of the text.
+    """
 
     def scan(batches):
         for batch in batches:
@@ -120,8 +134,8 @@ def _documents(docs: DataFrame, size: int) -> DataFrame:
                 at = texts.offset - batch.column(2).offset
                 count, hashes = shingle_sets(texts, size)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), batch.column(1).slice(at, len(texts)), pa.array(count.astype(np.int64)), pa.array(_nodes(count, hashes), mask=count == 0)],
-                    ["doc_id", "text_key", "n_shingles", "node"])
+                    [batch.column(0).slice(at, len(texts)), batch.column(1).slice(at, len(texts)), pa.array(count.astype(np.int64)), pa.array(_nodes(count, hashes), mask=count == 0),
+                     pa.array(Cuts(percent, int(count.max(initial=1))).need(count, hashes))], ["doc_id", "text_key", "n_shingles", "node", "need"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(scan, DOCUMENTS)
 
@@ -134,35 +148,44 @@ def _equal(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.flatnonzero(new), edges[:, 0], edges[:, 1]
 
 
-def _keys(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Fragment keys by bucket, and the edges that a task finds among its own documents.
+def _shared(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by key, then node: the nodes that share a key with another one, and how many keys."""
+    if not len(keys):
+        return nodes, nodes
+    new = np.append(True, keys[1:] != keys[:-1])
+    group, distinct = np.cumsum(new) - 1, np.append(True, new[1:] | (nodes[1:] != nodes[:-1]))
+    return np.unique(nodes[distinct & (np.bincount(group, distinct)[group] > 1)], return_counts=True)
+
 
-    Keys leave a task once each, however many of its documents share them.  In each
-    bucket they are ordered by node, which is stored once with the number of its keys.
+def _keys(sets: DataFrame, read, percent: int, buckets: int) -> DataFrame:
+    """Fragment keys by bucket, with what a task finds among its own sets: edges, and keys that nodes share.
+
+    ``read`` turns a batch of ``sets`` into (count, hashes, node) parts.  Keys leave a
+    task once each, however many of its sets share them.  In each bucket they are ordered
+    by node, which is stored once with the number of its keys.
     """
 
     def release(held) -> pa.RecordBatch:
         keys, nodes = (np.concatenate(x) for x in zip(*held))
         order = np.lexsort((nodes, keys))
         keys, nodes = keys[order], nodes[order]
-        first, a, b = _equal(keys, nodes)
+        found = [np.stack(_shared(keys, nodes)), np.stack(_equal(keys, nodes)[1:])]
+        first = _equal(keys, nodes)[0]
         keys, nodes = keys[first], nodes[first]
         bucket = keys % np.uint64(buckets)
         order = np.lexsort((nodes, bucket))
         parts = np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
-        found = [np.unique(nodes[part], return_counts=True) for part in parts]
-        edges = [np.stack([a[k::buckets], b[k::buckets]]).tobytes() for k in range(buckets)]
+        owners = [np.unique(nodes[part], return_counts=True) for part in parts]
+        binary = lambda items: pa.array([x.tobytes() for x in items], pa.binary())
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(buckets, dtype=np.int32)), pa.array([keys[part].tobytes() for part in parts], pa.binary()), pa.array([n.tobytes() for n, _ in found], pa.binary()),
-             pa.array([c.astype(np.uint32).tobytes() for _, c in found], pa.binary()), pa.array(edges, pa.binary())], ["bucket", "keys", "nodes", "counts", "edges"])
+            [pa.array(np.arange(buckets, dtype=np.int32)), binary(keys[part] for part in parts), binary(n for n, _ in owners), binary(c.astype(np.uint32) for _, c in owners),
+             *(binary(pairs[:, k::buckets] for k in range(buckets)) for pairs in found)], ["bucket", "keys", "nodes", "counts", "shared", "edges"])
 
     def scan(batches):
         held, waiting, seen = [], 0, set()
         for batch in batches:
-            for texts in slices(batch.column(0)):
-                count, hashes = shingle_sets(texts, size)
-                node = _nodes(count, hashes)
-                new = np.array([n not in seen for n in node.tolist()])
+            for count, hashes, node in read(batch):
+                new = np.array([n not in seen for n in node.tolist()], bool)
                 new[np.setdiff1d(np.arange(len(node)), np.unique(node, return_index=True)[1])] = False
                 row, keys = Cuts(percent, int(count.max(initial=1))).keys(np.where(new, count, 0), hashes[np.repeat(new, count)])
                 seen.update(node[new].tolist())
@@ -174,21 +197,25 @@ def _keys(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
         if held:
             yield release(held)
 
-    return docs.select("text").mapInArrow(scan, KEYS)
+    return sets.mapInArrow(scan, KEYS)
+
 
+def _met(keys: DataFrame, edges: bool) -> DataFrame:
+    """What nodes have in common over all tasks.
 
-def _candidate_edges(keys: DataFrame) -> DataFrame:
-    """Edges between sets that have a fragment in common: from the lowest node of each key to its others."""
+    With ``edges``, pairs (a, b) from the lowest node of each key to its others; else
+    each node (a) and how many of its keys another node has (b), in parts to be summed.
+    """
 
     def match(table: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()])
         nodes = np.concatenate([np.repeat(np.frombuffer(x, np.int64), np.frombuffer(n, np.uint32)) for x, n in zip(table["nodes"].to_pylist(), table["counts"].to_pylist())])
         order = np.lexsort((nodes, keys))
-        _, a, b = _equal(keys[order], nodes[order])
-        known = np.concatenate([np.frombuffer(x, np.int64).reshape(2, -1) for x in table["edges"].to_pylist()], 1)
+        a, b = _equal(keys[order], nodes[order])[1:] if edges else _shared(keys[order], nodes[order])
+        known = np.concatenate([np.frombuffer(x, np.int64).reshape(2, -1) for x in table["edges" if edges else "shared"].to_pylist()], 1)
         return pa.table({"a": np.append(a, known[0]), "b": np.append(b, known[1])})
 
-    return keys.groupBy("bucket").applyInArrow(match, "a long, b long")
+    return keys.drop("shared" if edges else "edges").groupBy("bucket").applyInArrow(match, "a long, b long")
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], fragment: int = 2048) -> np.ndarray:
@@ -285,32 +312,47 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     """
     spark = docs.sparkSession
     buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    _documents(docs, size).write.parquet(f"{folder}/documents")
+    _documents(docs, size, percent).write.parquet(f"{folder}/documents")
     rows = spark.read.schema(DOCUMENTS).parquet(f"{folder}/documents")
-    families = connected_components(_candidate_edges(_keys(docs, size, percent, buckets)), f"{folder}/candidates")
-    families = families.union(families.select(F.col("component").alias("node"), "component").distinct())
 
-    # One document stands for each candidate set.  A hash deals the sets of a family to
-    # as many blocks as their total size asks for, so no family is ordered in one task.
-    chosen = rows.join(families, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.max("n_shingles").alias("n"))
-    chosen.select("node", "component", "n", "row.*").write.parquet(f"{folder}/chosen")
-    chosen = spark.read.schema("node long, component long, n long, doc_id long, text_key long").parquet(f"{folder}/chosen")
-    chosen = chosen.join(chosen.groupBy("component").agg(F.ceil(F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS)).alias("blocks")), "component").select(
-        "doc_id", "text_key", "node", F.col("component").alias("family"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+    def from_texts(batch):
+        for texts in slices(batch.column(0)):
+            count, hashes = shingle_sets(texts, size)
+            yield count, hashes, _nodes(count, hashes)
+
+    def from_sets(batch):
+        data = [np.frombuffer(x, np.uint64) for x in batch.column(1).to_pylist()]
+        yield np.array([len(x) for x in data]), np.concatenate(data), batch.column(0).to_numpy()
+
+    # A set that shares too few fragments with all others together has no link.  This
+    # leaves out documents that only have passages in common.  One document stands for
+    # each set that is left.
+    met = _met(_keys(docs.select("text"), from_texts, percent, buckets), False).groupBy(F.col("a").alias("node")).agg(F.sum("b").alias("met"))
+    chosen = rows.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.max("n_shingles").alias("n"), F.min("need").alias("need"))
+    chosen.join(met, "node").where("met >= need").select("node", "n", "row.*").write.parquet(f"{folder}/chosen")
+    chosen = spark.read.schema("node long, n long, doc_id long, text_key long").parquet(f"{folder}/chosen")
 
-    def sets(batches):
+    def read_sets(batches):
         for batch in batches:
-            for texts in slices(batch.column(0)):
+            for texts in slices(batch.column(1)):
                 count, hashes = shingle_sets(texts, size)
-                at = texts.offset - batch.column(0).offset
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(count)[:-1])], pa.binary()), *(c.slice(at, len(texts)) for c in batch.columns[1:])], ["shingles", "node", "family", "blocks", "block"])
+                nodes = batch.column(0).slice(texts.offset - batch.column(1).offset, len(texts))
+                yield pa.RecordBatch.from_arrays([nodes, pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(count)[:-1])], pa.binary())], ["node", "shingles"])
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").withColumn("key", F.xxhash64("text"))
     # Sorting both sides at every size keeps the need for disk in proportion.
     found = texts.join(chosen.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
-    members = found.select("text", "node", "family", "blocks", "block").mapInArrow(sets, "shingles binary, node long, family long, blocks long, block long")
-    pairs = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+    found.select("node", "text").mapInArrow(read_sets, "node long, shingles binary").write.parquet(f"{folder}/sets")
+    sets = spark.read.schema("node long, shingles binary").parquet(f"{folder}/sets")
+
+    # A hash deals the sets of a family to as many blocks as their total size asks for,
+    # so no family is ordered in one task.
+    families = connected_components(_met(_keys(sets, from_sets, percent, buckets), True), f"{folder}/candidates")
+    families = families.union(families.select(F.col("component").alias("node"), "component").distinct())
+    members = chosen.join(families, "node").select("node", "n", F.col("component").alias("family"))
+    blocks = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS)).alias("blocks"))
+    members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    pairs = sets.join(members, "node").withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         "family", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "shingles")
     _links(pairs.withColumn("bin", F.pmod(F.xxhash64("family", "low", "high"), F.lit(4 * buckets))), percent).write.parquet(f"{folder}/links")
     links = spark.read.schema("node long, other long, links long").parquet(f"{folder}/links")
