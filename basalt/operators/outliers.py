@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from basalt.functions.quantiles import approx_quantiles, exact_quantiles
 
 
+def _number(x: float | None) -> float:
+    """NaN for the missing quantile of an empty table: no value lies within it."""
+    return float("nan") if x is None else x
+
+
 def _medians(df: DataFrame, cols: list[str], exact: bool) -> dict[str, float]:
     q = exact_quantiles(df, cols, [0.5]) if exact else approx_quantiles(df, cols, [0.5])
-    return {c: q[(c, 0.5)] for c in cols}
+    return {c: _number(q[(c, 0.5)]) for c in cols}
 
 
 def iqr_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> dict[str, tuple[float, float]]:
@@ -25,7 +30,7 @@ def iqr_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> dict[str, tupl
     q = exact_quantiles(df, cols, [0.25, 0.75])
     out = {}
     for c in cols:
-        q1, q3 = q[(c, 0.25)], q[(c, 0.75)]
+        q1, q3 = _number(q[(c, 0.25)]), _number(q[(c, 0.75)])
         iqr = q3 - q1
         out[c] = (q1 - k * iqr, q3 + k * iqr)
     return out

@@ -47,7 +47,8 @@ def best_splits(rows: DataFrame, features: list[str], label: str, node: str = "n
     node_stats = (rows.groupBy(F.col(node).alias("node"))
                   .agg(F.count("*").alias("n"), F.sum(y).alias("ts"), F.sum(y * y).alias("tss")))
     distinct = per_value.groupBy("node", "f").agg(F.count("*").alias("m"))
-    cand = ranked.join(node_stats, "node").join(distinct, ["node", "f"])
+    # One row per open node, and per node and feature: a few dozen at most.
+    cand = ranked.join(F.broadcast(node_stats), "node").join(F.broadcast(distinct), ["node", "f"])
     q = candidate_count(F.col("n"), mode)
     step = F.floor(F.col("m") / (q + 1))
     is_cand = (F.col("m") <= q) | ((step > 0) & (F.col("rank") % step == 0)

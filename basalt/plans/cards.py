@@ -81,9 +81,12 @@ def fraud_minibatch_logistic(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(*C.FEATURES, F.col("class").alias("label"), "probability", "prediction")
 
 
-def fraud_minibatch_report(predictions: DataFrame) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall and F1 of class 1."""
-    return classification_metrics(predictions)
+_COUNTS = {"tp": "true_positives", "fp": "false_positives", "tn": "true_negatives", "fn": "false_negatives"}
+
+
+def fraud_minibatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, accuracy, and precision, recall and F1 of fraud, of the mini-batch model on its test split."""
+    return classification_metrics(fraud_minibatch_logistic(spark, root)).withColumnsRenamed(_COUNTS)
 
 
 def _search(spark, root):
@@ -172,17 +175,14 @@ def fraud_scaled_logistic(spark: SparkSession, root: str) -> DataFrame:
     return _scaled_logistic(spark, root)[2]
 
 
-def fraud_scaled_logistic_report(spark: SparkSession, root: str) -> dict:
-    """Missing counts before training, coefficients and intercept, exact ROC and PR areas."""
+def fraud_scaled_logistic_report(spark: SparkSession, root: str) -> DataFrame:
+    """Test measures, exact ROC and PR areas, intercept and coefficients of the scaled model, in one row."""
     model, feats, scored = _scaled_logistic(spark, root)
-    return {
-        "missing": card_missing_counts(spark, root),
-        "coefficients": spark.createDataFrame(
-            list(zip(feats, [float(x) for x in model.coefficients])), "feature string, coefficient double"),
-        "intercept": float(model.intercept),
-        "metrics": classification_metrics(scored),
-        "areas": auc_metrics(scored),
-    }
+    areas = auc_metrics(scored)
+    weight = {f.removeprefix("_s_"): float(x) for f, x in zip(feats, model.coefficients)}
+    weights = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(weight[f]).alias("coefficient")) for f in C.FEATURES])
+    return classification_metrics(scored).withColumnsRenamed(_COUNTS).withColumns({
+        "roc_area": F.lit(areas["roc_auc"]), "pr_area": F.lit(areas["pr_auc"]), "intercept": F.lit(float(model.intercept)), "coefficients": weights})
 
 
 CARD_MISSING_COUNTS_SQL = "UNPIVOT (SELECT " + ", ".join(

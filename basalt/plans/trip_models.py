@@ -69,7 +69,7 @@ def rank_tree_training(spark: SparkSession, root: str):
 def _rank_tree(spark, root):
     train, test = rank_tree_training(spark, root)
     n = train.count()
-    tree = fit_rank_tree(train, RANK_FEATURES, "trip_duration", max_depth=3, min_rows=max(1, int(0.01 * n)))
+    tree = fit_rank_tree(train, RANK_FEATURES, "trip_duration", max_depth=3, min_rows=max(1, -(-n // 100)))
     return tree, test
 
 
@@ -127,12 +127,13 @@ def trip_tree_indexed_features(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(req).select("id", F.col("prediction").cast("double").alias("prediction"))
 
 
-def trip_tree_indexed_report(spark: SparkSession, root: str) -> dict:
-    """Test RMSE, R-squared, depth, node count and feature importances."""
+def trip_tree_indexed_report(spark: SparkSession, root: str) -> DataFrame:
+    """Test RMSE, R-squared, depth, node count and feature importances of the indexed tree, in one row."""
     model, test = _indexed_tree(spark, root)
-    out = describe_tree(model, INDEXED_FEATURES)
-    out["metrics"] = regression_metrics(model.transform(test), "trip_duration", "prediction")
-    return out
+    tree = describe_tree(model, INDEXED_FEATURES)
+    shares = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(x).alias("importance")) for f, x in tree["importances"].items()])
+    return regression_metrics(model.transform(test), "trip_duration", "prediction").select(
+        "rmse", F.col("r2").alias("r_squared"), F.lit(tree["depth"]).cast("int").alias("depth"), F.lit(tree["nodes"]).cast("int").alias("nodes"), shares.alias("importances"))
 
 
 def trip_tree_cross_validation(spark: SparkSession, root: str) -> DataFrame:

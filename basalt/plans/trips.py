@@ -136,6 +136,13 @@ def log_mad_clean(trips: DataFrame, exact: bool = True):
     return O.filter_log_mad(m, 3.0, exact)
 
 
+def trip_log_mad_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Duration (seconds) and distance (metres) outside which the log-MAD filter drops trips; a stage without trips has no row."""
+    bounds = log_mad_clean(_trips(spark, root))[1]
+    rows = [(name, *bounds[key]) for name, key in (("trip_duration", "trip_duration_seconds"), ("distance_m", "distance_metres"))]
+    return spark.createDataFrame([r for r in rows if r[1] == r[1]], "column_name string, lower_bound double, upper_bound double")
+
+
 def trip_log_mad_filter(spark: SparkSession, root: str) -> DataFrame:
     """Trips kept by the log-duration then log-distance MAD fences (exact medians)."""
     return log_mad_clean(_trips(spark, root), exact=True)[0].select("id")

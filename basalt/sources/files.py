@@ -38,15 +38,15 @@ def read_records(spark: SparkSession, path: str, sep: str, columns: list[tuple[s
             val = raw.try_cast(dtype)
             ok = ok & (val.isNotNull() | raw.isNull())
         cols.append(val.alias(name))
+    if on_bad == "fail":
+        # The check sits in every column, so it runs whichever of them are read.
+        return lines.select(*[F.when(ok, F.col("value")).otherwise(F.raise_error(F.lit("bad record"))).isNotNull().alias("_ok"), *cols]).select(
+            *[F.when(F.col("_ok"), F.col(name)).alias(name) for name, _ in columns])
     typed = lines.select(*cols, ok.alias("_ok"))
     if on_bad == "drop":
         return typed.filter("_ok").drop("_ok")
     if on_bad == "keep":
         return typed.withColumn("_bad", ~F.col("_ok")).drop("_ok")
-    if on_bad == "fail":
-        return typed.withColumn(
-            "_ok", F.when(F.col("_ok"), F.lit(True)).otherwise(F.raise_error(F.lit("bad record")))
-        ).drop("_ok")
     raise ValueError(on_bad)
 
 
