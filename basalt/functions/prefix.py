@@ -5,7 +5,7 @@ Here rows are range-partitioned on ``(g, x)`` instead, so a large group is
 spread over consecutive partitions.  Each partition computes local running
 sums; per-partition totals (one row per partition and group, a small table)
 give every partition its offset; offset plus local sum is the global running
-total.  The partition id is fixed by a reliable checkpoint before it is used
+total.  The rows are written with their partition id first, as both are used
 twice.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basalt.session import materialize
+from basalt.session import stored
 
 
 def running_totals(df: DataFrame, keys: list[str], order: str, sums: list[str],
@@ -27,7 +27,7 @@ def running_totals(df: DataFrame, keys: list[str], order: str, sums: list[str],
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = materialize(df.repartitionByRange(n_parts, *keys, order).withColumn("_pid", F.spark_partition_id()))
+    ranged = stored(df.repartitionByRange(n_parts, *keys, order).withColumn("_pid", F.spark_partition_id()), "totals")
     w_local = Window.partitionBy("_pid", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", F.row_number().over(w_local).alias("_rn"),
                           *[F.sum(c).over(w_local).alias(f"_lc_{c}") for c in sums])

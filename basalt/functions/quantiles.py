@@ -1,65 +1,37 @@
 """Exact and approximate quantiles that scale past one task's memory.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of the
-column in one buffer on one task.  ``exact_quantiles`` instead:
-
-1. asks ``percentile_approx`` for a narrow value bracket around each target
-   rank (one pass, bounded sketch per task),
-2. counts the rows below each bracket (one pass, a few counters),
-3. orders only the rows inside each bracket, grouped by distinct value,
-   to read off the exact order statistics (in one task when the bracket's
-   row count is under a checked bound, else with distributed running totals).
-
-Only scalars reach the driver.  If a bracket misses its target (possible when
-the data are tiny or heavily tied), the bracket is widened and retried; in the
-limit it is the whole column, which is still correct.
+column in one buffer on one task.  ``exact_quantiles`` reads its input three
+times instead, however many columns and quantiles are asked for:
+
+1. ``percentile_approx`` gives a narrow value bracket around each target rank,
+2. the values below and inside each bracket are counted,
+3. the values inside all brackets, tagged by bracket, are ranked with
+   distributed running totals to read off the exact order statistics.
+
+Only scalars reach the driver.  A bracket that misses its target (possible when
+the data are tiny or heavily tied) becomes the whole column before the last step.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from basalt.functions.prefix import running_totals
 
 APPROX_ACCURACY = 10_000
-# Brackets up to this many rows are ordered inside one task.
-SINGLE_TASK_ROWS = 2_000_000
-
 
-def _order_stats(df: DataFrame, col: str, lo, hi, ranks: list[int], below: int,
-                 inside: int | None = None) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of ``col`` using the rows in ``[lo, hi]``.
 
-    The bracket's distinct values are ordered in one task when the bracket
-    holds at most ``SINGLE_TASK_ROWS`` rows (a checked bound); larger brackets
-    are ranked with distributed running totals over range partitions.
-    """
-    cond = F.col(col).isNotNull()
-    if lo is not None:
-        cond = cond & (F.col(col) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(col) <= F.lit(hi))
-    counted = df.filter(cond).groupBy(F.col(col).alias("v")).agg(F.count("*").alias("c"))
-    if inside is not None and inside <= SINGLE_TASK_ROWS:
-        w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = counted.withColumn("end", F.sum("c").over(w) + F.lit(below))
-    else:
-        ranked = running_totals(counted, [], "v", ["c"]).withColumn("end", F.col("cum_c") + F.lit(below))
-    ranked = ranked.withColumn("start", F.col("end") - F.col("c"))
-    hit = F.lit(False)
-    for r in ranks:
-        hit = hit | ((F.col("start") <= r) & (F.col("end") > r))
-    rows = ranked.filter(hit).select("v", "start", "end").collect()
-    out = {}
-    for r in ranks:
-        for row in rows:
-            if row["start"] <= r < row["end"]:
-                out[r] = float(row["v"])
-    return out
+def _inside(value: Column, low: float | None, high: float | None) -> Column:
+    condition = value.isNotNull()
+    if low is not None:
+        condition = condition & (value >= F.lit(low))
+    if high is not None:
+        condition = condition & (value <= F.lit(high))
+    return condition
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
@@ -67,53 +39,46 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
 
     Returns ``{(col, p): value}``; ``None`` for a column with no values.
     """
-    eps = 1.0 / APPROX_ACCURACY
-    fracs = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-3 * eps, 3 * eps)})
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.count(c).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(c, fracs, APPROX_ACCURACY).alias(f"a{i}"))
-    first = df.agg(*aggs).first()
-    plan = []
-    for i, c in enumerate(cols):
-        n = first[f"n{i}"]
-        approx = dict(zip(fracs, first[f"a{i}"] or []))
-        for p in probs:
-            if not n:
-                plan.append((c, p, n, None, None, []))
-                continue
-            pos = (n - 1) * p
-            ranks = sorted({math.floor(pos), math.ceil(pos)})
-            f_lo, f_hi = max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)
-            lo = approx.get(f_lo) if f_lo > 0 else None
-            hi = approx.get(f_hi) if f_hi < 1 else None
-            plan.append((c, p, n, lo, hi, ranks))
-    below_aggs = []
-    for k, (c, p, n, lo, hi, ranks) in enumerate(plan):
-        if not n:
+    values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    margin = 3.0 / APPROX_ACCURACY
+    fractions = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+    sketch = values.agg(*[F.count(v).alias(f"n_{v}") for v in values.columns],
+                        *[F.percentile_approx(v, fractions, APPROX_ACCURACY).alias(f"a_{v}") for v in values.columns]).first()
+    result: dict[tuple[str, float], float | None] = {(c, p): None for c in cols for p in probs}
+    targets = []
+    for c, v in zip(cols, values.columns):
+        if not sketch[f"n_{v}"]:
             continue
-        if lo is not None:
-            below_aggs.append(F.count_if(F.col(c) < F.lit(lo)).alias(f"b{k}"))
-        in_cond = F.col(c).isNotNull()
-        if lo is not None:
-            in_cond = in_cond & (F.col(c) >= F.lit(lo))
-        if hi is not None:
-            in_cond = in_cond & (F.col(c) <= F.lit(hi))
-        below_aggs.append(F.count_if(in_cond).alias(f"i{k}"))
-    below_row = df.agg(*below_aggs).first() if below_aggs else None
-    result = {}
-    for k, (c, p, n, lo, hi, ranks) in enumerate(plan):
-        if not n:
-            result[(c, p)] = None
-            continue
-        below = below_row[f"b{k}"] if lo is not None else 0
-        stats = _order_stats(df, c, lo, hi, ranks, below, below_row[f"i{k}"])
-        if len(stats) < len(ranks):
-            stats = _order_stats(df, c, None, None, ranks, 0, n)
-        pos = (n - 1) * p
-        r0, r1 = math.floor(pos), math.ceil(pos)
-        v0, v1 = stats[r0], stats[r1]
-        result[(c, p)] = v0 + (v1 - v0) * (pos - r0)
+        near = dict(zip(fractions, sketch[f"a_{v}"]))
+        for p in probs:
+            low = near[p - margin] if p > margin else None
+            high = near[p + margin] if p + margin < 1 else None
+            targets.append((c, p, F.col(v), (sketch[f"n_{v}"] - 1) * p, low, high))
+    if not targets:
+        return result
+
+    counts = values.agg(*[F.count_if(v < F.lit(low) if low is not None else F.lit(False)).alias(f"below{k}")
+                          for k, (_, _, v, _, low, _) in enumerate(targets)],
+                        *[F.count_if(_inside(v, low, high)).alias(f"inside{k}")
+                          for k, (_, _, v, _, low, high) in enumerate(targets)]).first()
+    brackets, wanted = [], F.lit(False)
+    for k, (_, _, v, position, low, high) in enumerate(targets):
+        below = counts[f"below{k}"]
+        if not below <= math.floor(position) <= math.ceil(position) < below + counts[f"inside{k}"]:
+            below, low, high = 0, None, None
+        brackets.append((below, _inside(v, low, high)))
+        first, last = math.floor(position) - below, math.ceil(position) - below
+        wanted = wanted | ((F.col("bracket") == k) & (F.col("cum_c") > first) & (F.col("cum_c") - F.col("c") <= last))
+
+    tagged = F.array(*[F.when(inside, F.struct(F.lit(k).alias("bracket"), target[2].alias("v")))
+                       for k, (target, (_, inside)) in enumerate(zip(targets, brackets))])
+    distinct = (values.select(F.explode(tagged).alias("x")).where("x is not null")
+                .groupBy("x.bracket", "x.v").agg(F.count("*").alias("c")))
+    ranked = running_totals(distinct, ["bracket"], "v", ["c"]).where(wanted).select("bracket", "v", "cum_c").collect()
+    for k, (c, p, _, position, _, _) in enumerate(targets):
+        # At most two values: those at the ranks next to the position.
+        found = sorted((row["cum_c"], row["v"]) for row in ranked if row["bracket"] == k)
+        result[(c, p)] = found[0][1] + (found[-1][1] - found[0][1]) * (position - math.floor(position))
     return result
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basalt.functions.text import strip_ws
+from basalt.session import stored
 
 # Largest number of distinct items of one basket handled in a single join block
 # when pairs are formed; bigger baskets are split into blocks of about this size.
@@ -75,7 +76,8 @@ def pair_support(lines: DataFrame, txn: str, item: str, block: int = PAIR_BLOCK_
     final shuffle on the pair.
     """
     items = clean_items(lines, txn, item)
-    sizes = items.groupBy("txn").agg(F.count("*").alias("n"))
+    # Written first, so that the join can split the items of one enormous basket.
+    sizes = stored(items.groupBy("txn").agg(F.count("*").alias("n")), "basket-sizes")
     chunked = (items.join(sizes, "txn")
                .withColumn("k", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block))).cast("int"))
                .withColumn("chunk", F.pmod(F.xxhash64("item"), F.col("k")).cast("int")))

@@ -17,12 +17,15 @@ GRID_EXTENT_QUANTILE = 0.5
 GRID_FANOUT = 4
 
 
+def is_complete(v: Column) -> Column:
+    """Exactly four vertices, none of them NULL or short."""
+    return v.isNotNull() & (F.size(v) == 4) & F.forall(v, lambda p: p.isNotNull() & (F.size(p) == 2)
+                                                       & p[0].isNotNull() & p[1].isNotNull())
+
+
 def complete_shapes(shapes: DataFrame, vertices: str = "vertices") -> DataFrame:
     """Shapes with exactly four vertices, none of them NULL or short."""
-    v = F.col(vertices)
-    ok = v.isNotNull() & (F.size(v) == 4) & F.forall(v, lambda p: p.isNotNull() & (F.size(p) == 2)
-                                                      & p[0].isNotNull() & p[1].isNotNull())
-    return shapes.filter(ok)
+    return shapes.filter(is_complete(F.col(vertices)))
 
 
 def clockwise(vertices: Column) -> Column:
@@ -40,11 +43,12 @@ def is_axis_rectangle(vertices: Column) -> Column:
     return ((s[0][0] == s[1][0]) & (s[2][0] == s[3][0]) & (s[0][1] == s[2][1]) & (s[1][1] == s[3][1]))
 
 
-def bounding_boxes(shapes: DataFrame, key: str = "shape_id", vertices: str = "vertices") -> DataFrame:
+def bounding_boxes(shapes: DataFrame, key: str = "shape_id", vertices: str = "vertices",
+                   carry: tuple[Column, ...] = ()) -> DataFrame:
     v = F.col(vertices)
     xs, ys = F.transform(v, lambda p: p[0]), F.transform(v, lambda p: p[1])
     return shapes.select(key, F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
-                         F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"))
+                         F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"), *carry)
 
 
 def _grid_cell(boxes: DataFrame) -> int:
@@ -136,8 +140,7 @@ def box_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
 
 def polygon_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
     """Pairs of quadrilaterals whose interiors overlap; candidates come from the box join."""
-    full = complete_shapes(shapes).withColumn("ordered", clockwise(F.col("vertices")))
-    boxes = bounding_boxes(full, key).join(full.select(key, "ordered"), key)
+    boxes = bounding_boxes(complete_shapes(shapes), key, carry=(clockwise(F.col("vertices")).alias("ordered"),))
     pairs = box_overlap_candidates(boxes, key, carry=["ordered"])
     return (pairs.filter(convex_interiors_overlap("a_ordered", "b_ordered"))
             .select(shape_number(F.col(f"a_{key}")).alias("shape_1"),
@@ -153,12 +156,7 @@ def flagged_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame
     no polygon, so their pairs are never flagged.
     """
     v = F.col("vertices")
-    xs, ys = F.transform(v, lambda p: p[0]), F.transform(v, lambda p: p[1])
-    complete = complete_shapes(shapes.filter(v.isNotNull())).select(key, F.lit(True).alias("_complete"))
-    boxes = (shapes.filter(v.isNotNull()).join(complete, key, "left")
-             .select(key, F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
-                     F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"),
-                     F.when(F.col("_complete"), clockwise(v)).alias("ordered")))
+    boxes = bounding_boxes(shapes.filter(v.isNotNull()), key, carry=(F.when(is_complete(v), clockwise(v)).alias("ordered"),))
     pairs = box_overlap_candidates(boxes, key, carry=["ordered"])
     both = F.col("a_ordered").isNotNull() & F.col("b_ordered").isNotNull()
     poly = F.when(both, convex_interiors_overlap("a_ordered", "b_ordered")).otherwise(F.lit(False))

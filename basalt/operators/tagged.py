@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basalt.functions.text import integer_or_null
+from basalt.session import stored
 
 
 def split_tagged(records: DataFrame, tags: dict[str, str], tag: str = "tag", key: str = "item_key",
@@ -34,6 +35,8 @@ def keyed_join(prices: DataFrame, quantities: DataFrame, how: str, key: str = "i
     """
     p = collapse_max(prices, key, "value", "price")
     if how == "right":
+        # One key may have very many quantities, which the join can then split.
+        p = stored(p, "prices")
         q = quantities.select(key, F.col("value").alias("quantity"))
     else:
         q = collapse_max(quantities, key, "value", "quantity")

@@ -94,31 +94,29 @@ def fit_rank_tree(rows: DataFrame, features: list[str], label: str, max_depth: i
     than ``min_rows`` rows, or with no valid split.  Children of node ``k`` are
     ``2k + 1`` (left) and ``2k + 2``.
     """
-    data = materialize(rows.select(*features, label).withColumn("node", F.lit(0)))
+    data = materialize(rows.select(*features, label))
     splits: dict[int, tuple[str, float]] = {}
     frontier = [0]
+    # A row's node follows from the splits so far, so the rows are written only once.
+    placed = data.withColumn("node", F.lit(0))
     try:
         for _ in range(max_depth):
-            counts = {r["node"]: r["n"] for r in data.filter(F.col("node").isin(frontier))
+            counts = {r["node"]: r["n"] for r in placed.filter(F.col("node").isin(frontier))
                       .groupBy("node").agg(F.count("*").alias("n")).collect()}
             open_nodes = [k for k in frontier if counts.get(k, 0) >= min_rows]
             if not open_nodes:
                 break
-            chosen = best_splits(data.filter(F.col("node").isin(open_nodes)), features, label, mode=mode).collect()
+            chosen = best_splits(placed.filter(F.col("node").isin(open_nodes)), features, label, mode=mode).collect()
             if not chosen:
                 break
-            route, frontier = F.col("node"), []
+            frontier = []
             for r in chosen:
-                k, f, t = r["node"], features[r["feature_index"]], r["threshold"]
-                splits[k] = (f, t)
+                k = r["node"]
+                splits[k] = (features[r["feature_index"]], r["threshold"])
                 frontier += [2 * k + 1, 2 * k + 2]
-                route = (F.when((F.col("node") == k) & (F.col(f).cast("double") <= F.lit(t)), F.lit(2 * k + 1))
-                         .when(F.col("node") == k, F.lit(2 * k + 2)).otherwise(route))
-            moved = materialize(data.withColumn("node", route))
-            data.unpersist()
-            data = moved
+            placed = data.withColumn("node", RankTree(features, splits, {}).leaf_of())
         means = {r["node"]: float(r["m"]) for r in
-                 data.groupBy("node").agg(F.avg(F.col(label).cast("double")).alias("m")).collect()}
+                 placed.groupBy("node").agg(F.avg(F.col(label).cast("double")).alias("m")).collect()}
     finally:
         data.unpersist()
     return RankTree(features, splits, means)

@@ -76,6 +76,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str):
+    """``df``'s rows, written to a new table under the checkpoint root and read back.
+
+    Joined to a table, a side with a hot key can be split over several tasks;
+    an aggregation directly below the join would prevent that.
+    """
+    folder = work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df):
     """Cut ``df``'s lineage with a reliable checkpoint, then cache it.
 
@@ -109,4 +120,4 @@ class adaptive_off:
         return False
 
 
-__all__ = ["build_session", "checkpoint_root", "work_folder", "materialize", "adaptive_off"]
+__all__ = ["build_session", "checkpoint_root", "work_folder", "stored", "materialize", "adaptive_off"]

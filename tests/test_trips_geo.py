@@ -123,15 +123,16 @@ def test_points_in_zones_respect_holes_and_edges(spark):
     assert got == {"in", "tri", "part2"}
 
 
-def test_exact_quantiles_distributed_bracket_path(spark, monkeypatch):
-    import basalt.functions.quantiles as Q
-    monkeypatch.setattr(Q, "SINGLE_TASK_ROWS", 0)
+def test_exact_quantiles_of_several_columns(spark):
     random.seed(8)
     vals = [float(random.randint(0, 50)) for _ in range(2000)] + [random.random() for _ in range(501)]
-    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
-    got = Q.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9])
+    rows = [(v, None if i % 3 else int(v * 7), None) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "x double, y int, z double").repartition(5)
+    got = exact_quantiles(df, ["x", "y", "z"], [0.1, 0.5, 0.9])
     for p in [0.1, 0.5, 0.9]:
         assert math.isclose(got[("x", p)], float(np.quantile(vals, p)), rel_tol=1e-12)
+        assert math.isclose(got[("y", p)], float(np.quantile([r[1] for r in rows if r[1] is not None], p)), rel_tol=1e-12)
+        assert got[("z", p)] is None
 
 
 def test_box_pairs_with_mixed_sizes_match_brute_force(spark):
