@@ -60,10 +60,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write with a header; ``single_file`` is for small, already-aggregated reports."""
+    """Write to a new folder with a header; ``single_file`` is for small, already-aggregated reports."""
     out = df.coalesce(1) if single_file else df
     # Keep surrounding spaces: they are data (a status of " Cancelled" is not "Cancelled").
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+    (out.write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -74,8 +74,8 @@ def records_text(df: DataFrame, sep: str = "\t", null_text: str = "null") -> Col
 
 def write_records(df: DataFrame, path: str, sep: str = "\t", null_text: str = "null",
                   single_file: bool = False) -> None:
-    """Write headerless delimited records."""
+    """Write headerless delimited records to a new folder."""
     out = df.select(records_text(df, sep, null_text).alias("value"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,6 +8,7 @@ from pyspark.sql import types as T
 from basalt.operators.features import assemble_features, coerce_rows
 from basalt.operators.ordering import order_by_list, sample_rows, stack, table_diff
 from basalt.operators.sales import calendar_join, weekly_quantity
+from basalt.plans import catalog
 from basalt.sources.files import read_csv, read_lines, read_records, write_csv, write_records
 from basalt.session import work_folder
 
@@ -63,3 +65,10 @@ def test_trailing_revenue_from_csv_export_matches_parquet(spark, root):
     from_csv = retail.trailing_revenue_report(retail.read_sales_csv(spark, f"{base}/report"))
     from_parquet = retail.trailing_category_revenue(spark, root)
     assert sorted(map(tuple, from_csv.collect()), key=str) == sorted(map(tuple, from_parquet.collect()), key=str)
+
+
+def test_catalog_writes_one_table_per_tag(spark, root):
+    out = f"{tempfile.mkdtemp()}/tags"
+    catalog.run(spark, "tagged_records_split", root, out)
+    assert {name for name in os.listdir(out) if "=" in name} == {"target=price", "target=quantity"}
+    assert spark.read.parquet(out).count() == catalog.JOBS["tagged_records_split"][0](spark, root).count()
