@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import LOWER, WHITE, flat, gram_hashes, mix, rows_of, slices, span_hashes, spans
-from .components import connected_components
+from .components import connected_components, smallest_reached
 
 BITS = 52
 #: Shingles and sets of a block, on average.
@@ -203,7 +203,7 @@ def _keys(sets: DataFrame, read, percent: int, buckets: int) -> DataFrame:
 def _met(keys: DataFrame, edges: bool) -> DataFrame:
     """What nodes have in common over all tasks.
 
-    With ``edges``, pairs (a, b) from the lowest node of each key to its others; else
+    With ``edges``, pairs (a, b) of connected nodes, one for each node of a bucket; else
     each node (a) and how many of its keys another node has (b), in parts to be summed.
     """
 
@@ -213,7 +213,8 @@ def _met(keys: DataFrame, edges: bool) -> DataFrame:
         order = np.lexsort((nodes, keys))
         a, b = _equal(keys[order], nodes[order])[1:] if edges else _shared(keys[order], nodes[order])
         known = np.concatenate([np.frombuffer(x, np.int64).reshape(2, -1) for x in table["edges" if edges else "shared"].to_pylist()], 1)
-        return pa.table({"a": np.append(a, known[0]), "b": np.append(b, known[1])})
+        a, b = np.append(a, known[0]), np.append(b, known[1])
+        return pa.table(dict(zip("ab", smallest_reached(a, b) if edges else (a, b))))
 
     return keys.drop("shared" if edges else "edges").groupBy("bucket").applyInArrow(match, "a long, b long")
 
@@ -294,7 +295,8 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
             if not alone:
                 out.append((right, np.where(columns < 0, right, left[columns]), linked.sum(0)))
         nodes, others, links = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0, np.int64)] * 3
-        return pa.table({"node": nodes, "other": others, "links": links.astype(np.int64)})
+        reached, low = smallest_reached(nodes, others)
+        return pa.table({"node": nodes, "other": low[np.searchsorted(reached, nodes)], "links": links.astype(np.int64)})
 
     return blocks.groupBy("bin").applyInArrow(compare, "node long, other long, links long")
 
