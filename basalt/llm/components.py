@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Edges that a task shortens at a time.
 CHUNK = 1 << 21
+#: Tasks are fewer than the session's shuffle partitions where these would get fewer edges each.
+TASK_EDGES = 1 << 16
 
 
 def smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,10 +73,12 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     ``smallest_reached`` in the tasks that find them.
     Tables go to new folders under ``folder``, which executors must share.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("near"), F.least("a", "b").alias("far"))
+    edges = _kept(edges.where("a != b").select(F.greatest("a", "b").alias("near"), F.least("a", "b").alias("far")), f"{folder}/edges")
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     k = 0
     while True:
-        stars = edges.select("near", "far").repartition("near").sortWithinPartitions("near").mapInArrow(_stars, "near long, far long, own boolean")
+        tasks = min(most, edges.count() // TASK_EDGES + 1)
+        stars = edges.select("near", "far").repartition(tasks, "near").sortWithinPartitions("near").mapInArrow(_stars, "near long, far long, own boolean")
         # Read from a table, the edges to a node with very many can be split over several tasks by the join.
         stars = _kept(stars, f"{folder}/{k}-stars")
         onward = stars.where("own").select(F.col("near").alias("end"), F.col("far").alias("next"))

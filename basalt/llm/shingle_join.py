@@ -220,30 +220,32 @@ def _met(keys: DataFrame, edges: bool) -> DataFrame:
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], fragment: int = 2048) -> np.ndarray:
-    """Sizes of all intersections: each fragment of the shingles' order is counted on its own, then summed per pair."""
-    total = np.zeros((len(left), len(right)), np.float32)
-    size = sum(map(len, left))
-    _, place = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    both = np.zeros(len(place), bool)
-    both[place[:size]] = True
-    seen = np.zeros(len(place), bool)
-    seen[place[size:]] = True
-    both &= seen
-    rank = np.cumsum(both) - 1
-    sides = []
-    for sets, own in ((left, place[:size]), (right, place[size:])):
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[both[own]]
-        own = rank[own[both[own]]]
-        order = np.argsort(own, kind="stable")
-        sides.append((len(sets), owner[order], own[order]))
-    for low in range(0, int(both.sum()), fragment):
-        parts = []
-        for n, owner, own in sides:
-            a, b = np.searchsorted(own, (low, low + fragment))
-            part = np.zeros((n, fragment), np.float32)
-            part[owner[a:b], own[a:b] - low] = 1
-            parts.append(part)
-        total += parts[0] @ parts[1].T
+    """Sizes of all intersections: each fragment of the shingles' order is counted on its own, then summed per pair.
+
+    Shingles that the same sets hold, as most of those in near copies, are counted as one with their number as weight.
+    """
+    _, place, times = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
+    order = np.argsort(place, kind="stable")
+    first = np.cumsum(times) - times
+    sorted_owner = owner[order]
+    holders = np.add.reduceat(mix(sorted_owner.astype(np.uint64)), first) if len(first) else np.zeros(0, np.uint64)
+    # Owners are in order, so a shingle of both sides has its first on the left and its last on the right.
+    both = np.flatnonzero((sorted_owner[first] < len(left)) & (sorted_owner[first + times - 1] >= len(left)))
+    _, one, weight = np.unique(holders[both], return_index=True, return_counts=True)
+    kind = np.float32 if len(both) < 1 << 24 else np.float64  # exact for whole numbers up to there
+    total = np.zeros((len(left), len(right)), kind)
+    rank = np.full(len(times), -1)
+    rank[both[one]] = np.arange(len(one))
+    column = rank[place[order]]
+    owner, column = sorted_owner[column >= 0], column[column >= 0]
+    by_column = np.argsort(column, kind="stable")
+    owner, column = owner[by_column], column[by_column]
+    for low in range(0, len(one), fragment):
+        a, b = np.searchsorted(column, (low, low + fragment))
+        part = np.zeros((len(left) + len(right), min(fragment, len(one) - low)), kind)
+        part[owner[a:b], column[a:b] - low] = 1
+        total += (part[:len(left)] * weight[low:low + fragment].astype(kind)) @ part[len(left):].T
     return total
 
 
