@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from .arrays import LOWER, WHITE, flat, rows_of, slices, span_hashes, spans
 from .tables import unused
 
-DIMENSIONS = 1 << 18
+TRIPLED = np.uint64(0)
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 
-def features(texts: pa.Array, dimensions: int = DIMENSIONS) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed words and runs of signs of up to 4096 texts, as (row, feature) pairs.
+def features(texts: pa.Array, tripled_from: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all words and runs of signs, as (row, feature) pairs.
 
-    One more feature says that a text has the same word three times in a row.
+    A word that repeats the two before it adds the feature ``TRIPLED`` if at least
+    ``tripled_from`` of the text's words do so; a long text has a few by chance.
     """
     raw, offsets = flat(texts)
     raw = LOWER[raw]
@@ -35,61 +36,85 @@ def features(texts: pa.Array, dimensions: int = DIMENSIONS) -> tuple[np.ndarray,
     for kind in (word, ~word & ~WHITE[raw]):
         starts, ends = spans(kind, offsets)
         rows.append(rows_of(starts, offsets))
-        found.append(1 + span_hashes(raw, starts, ends) % np.uint64(dimensions - 1))
+        found.append(span_hashes(raw, starts, ends))
     row, word = rows[0], found[0]
-    again = np.flatnonzero((word[2:] == word[1:-1]) & (word[2:] == word[:-2]) & (row[2:] == row[:-2]))
-    rows.append(row[again])
-    found.append(np.zeros(len(again), np.uint64))
-    codes = np.unique(np.concatenate(rows).astype(np.int64) * dimensions + np.concatenate(found).astype(np.int64))
-    return codes // dimensions, codes % dimensions
+    again = (word[2:] == word[1:-1]) & (word[2:] == word[:-2]) & (row[2:] == row[:-2])
+    times = np.bincount(row[2:][again], minlength=len(texts))
+    tripled = np.flatnonzero((times > 0) & (times >= tripled_from * np.bincount(row, minlength=len(texts))))
+    tripled = np.repeat(tripled, times[tripled])
+    return np.concatenate([*rows, tripled]), np.concatenate([*found, np.full(len(tripled), TRIPLED)])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
+def severity(weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """1 for features that alone take a text below the highest grade's threshold, less for lighter ones."""
+    return np.clip(-weights / max(-thresholds[-1], 1), 0, 1)
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
+    """Sorted faulty features with their weights, the grades' thresholds, and the mean severity of a good text's words."""
+
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    chance: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
         out = []
         for part in slices(texts):
-            row, feature = features(part, len(self.weights))
-            out.append(np.bincount(row, self.weights[feature], len(part)))
+            row, feature = features(part)
+            place = np.searchsorted(self.features, feature)
+            known = np.searchsorted(self.features, feature, "right") > place
+            once = np.unique(np.stack([row[known], place[known]]), axis=1)
+            faulty = self.beyond_chance(np.bincount(row[known], severity(self.weights, self.thresholds)[place[known]], len(part)), np.bincount(row, minlength=len(part)))
+            out.append(np.where(faulty, np.bincount(once[0], self.weights[once[1]], len(part)), 0))
         return np.concatenate(out) if out else np.zeros(0)
 
+    def beyond_chance(self, found: np.ndarray, size: np.ndarray, risk: float = 0.01) -> np.ndarray:
+        """Whether texts of ``size`` features hold more faults, summed by severity, than good texts of that length.
+
+        The bound is Chernoff's: by chance at most ``risk`` of the good texts of any length exceed it.
+        """
+        expected = self.chance * size
+        surplus = found * np.log(np.maximum(found, 1e-300) / np.maximum(expected, 1e-300)) - found + expected
+        return (found > expected) & (surplus > -np.log(risk))
+
     def tails(self, scores: np.ndarray) -> np.ndarray:
         """P(grade > k) for each score (row) and k (column)."""
         return sigmoid(scores[:, None] - self.thresholds)
 
 
-def faults(row: np.ndarray, feature: np.ndarray, grades: np.ndarray, levels: int, dimensions: int, deviation: float = 7, least: int = 5) -> np.ndarray:
+def faults(row: np.ndarray, feature: np.ndarray, grades: np.ndarray, levels: int, deviation: float = 7, least: int = 5) -> np.ndarray:
     """Features that occur in low grades too often for chance, by at least ``deviation`` standard errors.
 
     Only these get a weight.  A short text is then no worse than a long one for having
     fewer words, and rare words can't be learnt by heart.
     """
-    times = np.bincount(feature, minlength=dimensions)
-    worst = np.zeros(dimensions)
+    times = np.bincount(feature)
+    worst = np.zeros(len(times))
     for k in range(levels - 1):
         above = (grades > k).astype(float)
         share = above.mean()
         error = np.sqrt(np.maximum(times, 1) * max(share * (1 - share), 1e-12))
-        worst = np.minimum(worst, (np.bincount(feature, above[row], dimensions) - share * times) / error)
+        worst = np.minimum(worst, (np.bincount(feature, above[row]) - share * times) / error)
     return (worst < -deviation) & (times >= least)
 
 
-def fit(row: np.ndarray, feature: np.ndarray, grades: np.ndarray, levels: int,
-        dimensions: int = DIMENSIONS, penalty: float = 1e-4, steps: int = 200, rate: float = 0.1) -> OrdinalModel:
-    """Fit weights and thresholds to the features of graded texts, by Adam on all of them at once.
+def fit(row: np.ndarray, feature: np.ndarray, sizes: np.ndarray, grades: np.ndarray, levels: int,
+        penalty: float = 1e-4, steps: int = 200, rate: float = 0.1) -> OrdinalModel:
+    """Fit weights and thresholds to the distinct features of graded texts, by Adam on all of them at once.
 
     Grades run from 0 to ``levels`` - 1.  Thresholds are a first one and positive
-    gaps, so they stay in order.  Each grade has the same total influence.
+    gaps, so they stay in order.  Each grade has the same total influence.  ``sizes``
+    are the numbers of all features of the texts, repeated ones included.
     """
     n, cuts = len(grades), levels - 1
-    used = faults(row, feature, grades, levels, dimensions)
+    names, feature = np.unique(feature, return_inverse=True)
+    used = faults(row, feature, grades, levels)
     row, feature = row[used[feature]], (np.cumsum(used) - 1)[feature[used[feature]]]
     size = int(used.sum())
     above = 1 / np.maximum(np.bincount(grades, minlength=levels), 1)[grades]
@@ -113,9 +138,9 @@ def fit(row: np.ndarray, feature: np.ndarray, grades: np.ndarray, levels: int,
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
         theta -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    weights = np.zeros(dimensions, np.float32)
-    weights[used] = theta[:size]
-    return OrdinalModel(weights, theta[size] + np.append(0, np.cumsum(np.exp(theta[size + 1:]))))
+    good, thresholds = grades == levels - 1, theta[size] + np.append(0, np.cumsum(np.exp(theta[size + 1:])))
+    chance = (severity(theta[:size], thresholds)[feature[good[row]]].sum() + 1) / max(sizes[good].sum(), 1)
+    return OrdinalModel(names[used], theta[:size], thresholds, chance)
 
 
 def graded(labels: DataFrame) -> DataFrame:
@@ -142,16 +167,17 @@ def train(docs: DataFrame, grades: DataFrame, levels: int = 3, max_rows: int = 1
         for batch in batches:
             for texts in slices(batch.column(1)):
                 row, feature = features(texts)
-                parts = np.split(feature.astype(np.int32), np.searchsorted(row, np.arange(1, len(texts))))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.offset - batch.column(1).offset, len(texts)), pa.array([p.tobytes() for p in parts], pa.binary())], ["grade", "features"])
+                order = np.argsort(row, kind="stable")
+                parts = [np.unique(p) for p in np.split(feature[order], np.searchsorted(row[order], np.arange(1, len(texts))))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.offset - batch.column(1).offset, len(texts)), pa.array(np.bincount(row, minlength=len(texts))), pa.array([p.tobytes() for p in parts], pa.binary())], ["grade", "size", "features"])
 
     texts = docs.select("doc_id", "text").where("text is not null")
-    found = texts.join(chosen, texts["doc_id"] == chosen["graded_id"]).select("grade", "text").mapInArrow(encode, "grade int, features binary").toArrow()
+    found = texts.join(chosen, texts["doc_id"] == chosen["graded_id"]).select("grade", "text").mapInArrow(encode, "grade int, size long, features binary").toArrow()
     grade = found["grade"].to_numpy().astype(np.int64)
     if not len(grade):
-        return OrdinalModel(np.zeros(DIMENSIONS, np.float32), np.arange(levels - 1) - levels * 1.0)
-    parts = [np.frombuffer(x, np.int32) for x in found["features"].to_pylist()]
-    return fit(np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts), grade, levels)
+        return OrdinalModel(np.zeros(0, np.uint64), np.zeros(0), np.arange(levels - 1) - levels * 1.0, 0.0)
+    parts = [np.frombuffer(x, np.uint64) for x in found["features"].to_pylist()]
+    return fit(np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts), found["size"].to_numpy(), grade, levels)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, selected_from: float = 0.3) -> DataFrame:
@@ -162,7 +188,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, selected_from: float =
     new one gets an underscore in front.  Null and empty texts show no fault and are
     graded like any text without one.
     """
-    name, shared = unused(docs, "grade"), docs.sparkSession.sparkContext.broadcast(model)  # a few hundred kB, whatever the input
+    name, shared = unused(docs, "grade"), docs.sparkSession.sparkContext.broadcast(model)  # a few kB, whatever the input
 
     @F.pandas_udf("struct<expected:double,good:double>")
     def judge(texts):
