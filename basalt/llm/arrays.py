@@ -122,6 +122,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def respaced(letters: np.ndarray, lengths: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words one after the other, each with a space behind it where ``gaps`` says so, and where the next one starts."""
+    after = np.cumsum(lengths + gaps)
+    out = np.full(after[-1] if len(after) else 0, 32, np.uint8)
+    out[ranges(after - lengths - gaps, lengths)] = letters
+    return out, after
+
+
 class SpanCodes:
     """Integer codes of text pieces, worked out once per distinct piece and kept between batches.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_folder
 from ..sources.tables import load
-from . import byte_bpe, decontaminate, line_dedup, quality, shingle_join, token_counts, token_files, top_k, url_rules, warc_zstd
+from . import byte_bpe, collocations, decontaminate, line_dedup, quality, shingle_join, simhash, token_counts, token_files, top_k, url_rules, warc_zstd
 
 TOKEN_LIMIT = 4096
 END_ID = 2
@@ -91,3 +91,13 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document occurs in benchmark items."""
     found = decontaminate.contamination(load(spark, root, "documents"), load(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.near_duplicates(load(spark, root, "documents"), work_folder(spark, "simhash"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    return collocations.collocations(load(spark, root, "documents"), work_folder(spark, "phrases"))
