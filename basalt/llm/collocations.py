@@ -3,8 +3,9 @@
 Phrase counts are held as weighted automata.  A state stands for one or two words read so
 far; its weight is their count, and an arc to each word that follows holds that phrase's
 count.  Every task sorts the n-grams of its share of the texts and builds an automaton from
-them, state by state.  Ranges of prefixes then go to one task each, which unites their
-states and adds up the weights.  The parts of a phrase are looked up by composing the
+them, state by state.  Its states are cut into ranges of prefixes, ordered by their hashes so
+that common words don't crowd one range.  For each range one task unites the states of all
+shares and adds up the weights.  The parts of a phrase are looked up by composing the
 united automaton with itself: joins on the words that remain after a cut.
 """
 
@@ -18,18 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .arrays import LOWER, flat, ranges, rows_of, spans
+from .arrays import LOWER, flat, mix, ranges, rows_of, span_hashes, spans
 
 #: Bytes of text that a task counts before it writes its automaton.
 SHARE = 1 << 25
-#: Arcs that a task unites at a time.
-ARCS = 1 << 21
+#: Bytes of text for each range of prefixes.
+RANGE = 1 << 23
 
 _BREAK, _GAP = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
 _GAP[[9, 32]] = True
 
-STATES = "lang string, first string, second string, weight long, next array<string>, weights array<long>"
+#: Part of an automaton: its words, states (places of two words, weight, number of arcs) and their arcs (place of a word, weight).
+PART = "lang string, part int, names array<string>, first array<int>, second array<int>, weight array<long>, arcs array<int>, next array<int>, next_weight array<long>"
+STATE = "lang string, first string, second string, weight long, arcs array<struct<next: string, weight: long>>"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -50,108 +53,90 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys, return_counts=True)
 
 
-def _automaton(lang: str | None, shares: list[pa.Array]) -> pa.RecordBatch:
-    """The states for all n-grams of up to three words, in the order of their prefixes."""
+def _automaton(lang: str, shares: list[pa.Array], parts: int) -> Iterator[pa.RecordBatch]:
+    """The states for all n-grams of up to three words, a row for each range of prefixes."""
     found = [_words(texts) for texts in shares]
     words = pa.chunked_array([w for w, _ in found], pa.large_string()).combine_chunks().dictionary_encode()
     joined = np.concatenate([j for _, j in found])
-    order = pc.sort_indices(words.dictionary).to_numpy()
-    names = words.dictionary.take(pa.array(order)).cast(pa.string())
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    code = rank[words.indices.to_numpy()]
+    # No word comes first: the prefix of all, and the second word of those that have only one.
+    names = pa.concat_arrays([pa.array([""], pa.large_string()), words.dictionary])
+    code = words.indices.to_numpy().astype(np.int64) + 1
     size = len(names)
     single, single_count = _counted(code)
-    pair = code[:-1] * size + code[1:]
-    pairs, place, pair_count = np.unique(pair[joined[1:]], return_inverse=True, return_counts=True)
-    state = np.full(len(pair), -1)
-    state[joined[1:]] = place
+    pairs, place, pair_count = np.unique((code[:-1] * size + code[1:])[joined[1:]], return_inverse=True, return_counts=True)
+    state = np.full(len(code), -1)
+    state[np.flatnonzero(joined[1:])] = place
     # A phrase of three: the state that its first two words lead to, and the last word.
-    third = np.flatnonzero(joined[1:-1] & joined[2:]) if len(code) > 2 else np.zeros(0, np.int64)
+    third = np.flatnonzero(joined[1:-1] & joined[2:])
     arcs, arc_count = _counted(state[third] * size + code[third + 2])
-    low = np.searchsorted(arcs, np.arange(len(pairs) + 1) * size).astype(np.int32)
-    # The root's weight is the number of words; states of one word have no arcs here, as those of two hold their counts.
-    short = 1 + len(single)
-    at = pa.array(np.concatenate((np.zeros(short, np.int32), low)))
-    blank = pa.array([""], pa.string())
-    first = pa.concat_arrays([blank, names.take(pa.array(single)), names.take(pa.array(pairs // size))])
-    second = pa.concat_arrays([pa.array([""] * short, pa.string()), names.take(pa.array(pairs % size))])
-    return pa.RecordBatch.from_arrays([
-        pa.array([lang] * len(first), pa.string()), first, second, pa.array(np.concatenate(([len(code)], single_count, pair_count))),
-        pa.ListArray.from_arrays(at, names.take(pa.array(arcs % size))), pa.ListArray.from_arrays(at, pa.array(arc_count)),
-    ], ["lang", "first", "second", "weight", "next", "weights"])
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An automaton per language for every share of a task's texts."""
-    held: dict = {}
-    for batch in batches:
-        langs = batch.column(0).dictionary_encode()
-        for k, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch.column(1).filter(pc.equal(langs.indices, k))
-            kept = held.setdefault(lang, [])
-            kept.append(texts)
-            if sum(t.nbytes for t in kept) >= SHARE:
-                yield from _cut(_automaton(lang, held.pop(lang)))
-    for lang, texts in held.items():
-        yield from _cut(_automaton(lang, texts))
-
-
-def _cut(batch: pa.RecordBatch, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One state for each prefix, from states sorted by prefix; weights are added."""
-
-    def united(table: pa.Table) -> pa.RecordBatch:
-        keys = [table.column(c).combine_chunks() for c in ("lang", "first", "second")]
-        new = np.zeros(len(table), bool)
-        new[0] = True
-        for key in keys:
-            new[1:] |= pc.not_equal(key.slice(1), key.slice(0, len(key) - 1)).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(new)
-        lists = table.column("next").combine_chunks()
-        state = np.repeat(np.cumsum(new) - 1, pc.list_value_length(lists).to_numpy())
-        words = lists.flatten().dictionary_encode()
-        size = max(1, len(words.dictionary))
-        arcs, which = np.unique(state * size + words.indices.to_numpy(), return_inverse=True)
-        weights = np.zeros(len(arcs), np.int64)
-        np.add.at(weights, which, table.column("weights").combine_chunks().flatten().to_numpy())
-        at = pa.array(np.searchsorted(arcs, np.arange(len(starts) + 1) * size).astype(np.int32))
-        return pa.RecordBatch.from_arrays([
-            *(key.take(pa.array(starts)) for key in keys), pa.array(np.add.reduceat(table.column("weight").to_numpy(), starts)),
-            pa.ListArray.from_arrays(at, words.dictionary.take(pa.array(arcs % size))), pa.ListArray.from_arrays(at, pa.array(weights)),
-        ], table.column_names)
-
-    held, waiting = [], 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        waiting += batch.num_rows + len(batch.column(4).flatten())
-        if waiting >= ARCS:
-            whole = united(pa.Table.from_batches(held))
-            yield from _cut(whole.slice(0, whole.num_rows - 1))
-            # The last prefix may go on; it is one row by now.
-            held = [whole.slice(whole.num_rows - 1)]
-            waiting = 0
-    if held:
-        yield from _cut(united(pa.Table.from_batches(held)))
-
-
-def phrase_counts(docs: DataFrame, folder: str) -> DataFrame:
+    fan = np.bincount(arcs // size, minlength=len(pairs))
+
+    raw, offsets = flat(names)
+    hashes = span_hashes(raw, offsets[:-1], offsets[1:])
+    prefixes = np.concatenate(([0], single * size, pairs))
+    weight = np.concatenate(([len(code)], single_count, pair_count))
+    fan = np.concatenate((np.zeros(1 + len(single), np.int64), fan))
+    part = (mix(hashes[prefixes // size] * np.uint64(3) + hashes[prefixes % size]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    order = np.argsort(part, kind="stable")
+    low = (np.cumsum(fan) - fan)[order]
+    prefixes, weight, fan, part = prefixes[order], weight[order], fan[order], part[order]
+    moved = ranges(low, fan)
+    arcs, arc_count, ends = arcs[moved] % size, arc_count[moved], np.append(0, np.cumsum(fan))
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(part)]):
+        used, which = np.unique(np.concatenate((prefixes[a:b] // size, prefixes[a:b] % size, arcs[ends[a]:ends[b]])), return_inverse=True)
+        lists = [names.take(pa.array(used)).cast(pa.string()), *(x.astype(np.int32) for x in (which[:b - a], which[b - a:2 * (b - a)])), weight[a:b], fan[a:b].astype(np.int32), which[2 * (b - a):].astype(np.int32), arc_count[ends[a]:ends[b]]]
+        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([part[a]], pa.int32()), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)) for x in lists)],
+                                         ["lang", "part", "names", "first", "second", "weight", "arcs", "next", "next_weight"])
+
+
+def _unite(table: pa.Table, least: int) -> pa.Table:
+    """The states of one range of prefixes with the weights of all shares added, as far as they reach ``least``."""
+    lists = {name: table.column(name).combine_chunks() for name in table.column_names[2:]}
+    values = {name: x.flatten() for name, x in lists.items()}
+    length = {name: pc.list_value_length(x).to_numpy() for name, x in lists.items()}
+    words = values["names"].dictionary_encode()
+    size, code = len(words.dictionary), words.indices.to_numpy().astype(np.int64)
+    base = np.cumsum(length["names"]) - length["names"]
+    coded = lambda name: code[values[name].to_numpy() + np.repeat(base, length[name])]
+    states, which = np.unique(coded("first") * size + coded("second"), return_inverse=True)
+    weight = np.zeros(len(states), np.int64)
+    np.add.at(weight, which, values["weight"].to_numpy())
+    arcs, place = np.unique(np.repeat(which, values["arcs"].to_numpy()) * size + coded("next"), return_inverse=True)
+    arc_weight = np.zeros(len(arcs), np.int64)
+    np.add.at(arc_weight, place, values["next_weight"].to_numpy())
+    arcs, arc_weight = arcs[arc_weight >= least], arc_weight[arc_weight >= least]
+    first, second = (words.dictionary.take(pa.array(x)) for x in (states // size, states % size))
+    keep = (weight >= least) | (pc.equal(first, "").to_numpy(zero_copy_only=False))
+    # Arcs of a state that goes have gone, as a phrase is no more frequent than its beginning.
+    at = pa.array(np.append(0, np.cumsum(np.bincount(arcs // size, minlength=len(states))[keep])).astype(np.int32))
+    kept = pa.array(keep)
+    arcs = pa.StructArray.from_arrays([words.dictionary.take(pa.array(arcs % size)), pa.array(arc_weight)], ["next", "weight"])
+    return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * int(keep.sum()), pa.string()), "first": first.filter(kept), "second": second.filter(kept), "weight": weight[keep], "arcs": pa.ListArray.from_arrays(at, arcs)})
+
+
+def phrase_counts(docs: DataFrame, least: int = 1) -> DataFrame:
     """The united automaton of all texts: per language and prefix of one or two words its count, and the counts with each next word.
 
-    The prefix of no word has the number of all words.  Tables go to new folders under ``folder``.
+    Counts below ``least`` are left out once all are added up.  The prefix of no word has the number of all words.
     """
-    spark = docs.sparkSession
-    states = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").mapInArrow(_count, STATES)
-    states.write.parquet(f"{folder}/shares")
-    states = spark.read.schema(states.schema).parquet(f"{folder}/shares")
-    states = states.repartitionByRange("lang", "first", "second").sortWithinPartitions("lang", "first", "second")
-    return states.mapInArrow(_unite, STATES)
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // RANGE + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = {}
+        for batch in batches:
+            langs = batch.column(0).dictionary_encode()
+            for k, lang in enumerate(langs.dictionary.to_pylist()):
+                texts = held.setdefault(lang, [])
+                texts.append(batch.column(1).filter(pc.equal(langs.indices, k)))
+                if sum(t.nbytes for t in texts) >= SHARE:
+                    yield from _automaton(lang, held.pop(lang), parts)
+        for lang, texts in held.items():
+            yield from _automaton(lang, texts, parts)
+
+    shares = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").mapInArrow(count, PART)
+    return shares.groupBy("lang", "part").applyInArrow(lambda table: _unite(table, least), STATE)
 
 
 def collocations(docs: DataFrame, folder: str, least: int = 10, share: int = 50, top: int = 2000) -> DataFrame:
@@ -176,13 +161,12 @@ def collocations(docs: DataFrame, folder: str, least: int = 10, share: int = 50,
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     # A part occurs at least as often as the phrase, so no part of a candidate is left out here.
-    often = kept(phrase_counts(docs, folder).where((F.col("first") == "") | (F.col("weight") >= least))
-                 .withColumn("arcs", F.expr(f"filter(arrays_zip(next, weights), arc -> arc.weights >= {int(least)})")).drop("next", "weights"), "often")
+    often = kept(phrase_counts(docs, least), "often")
     totals = often.where("first = ''").select("lang", F.col("weight").alias("n"))
     words = often.where("first != '' and second = ''").select("lang", F.col("first").alias("word"), F.col("weight").alias("count"))
     pairs = often.where("second != ''").select("lang", "first", "second", F.col("weight").alias("a"), "arcs")
     triples = pairs.select("lang", "first", "second", F.col("a").alias("begin"), F.explode("arcs").alias("arc")).select(
-        "lang", "first", "second", F.col("arc.next").alias("third"), F.col("arc.weights").alias("a"), "begin")
+        "lang", "first", "second", F.col("arc.next").alias("third"), F.col("arc.weight").alias("a"), "begin")
 
     def score(l: str, r: str):
         exact = lambda c: f"cast({c} as decimal(19, 0))"

@@ -176,10 +176,10 @@ def _signed(mask: int) -> int:
 
 
 def _dealt(prints: DataFrame, folder: str) -> DataFrame:
-    """Fingerprints in buckets: rows of fixed (the bits that decide), key (their values), rank and doc_id."""
+    """Fingerprints, of which no bit is fixed yet, in buckets: rows of fixed (the bits that decide), key (their values), rank and doc_id."""
     spark = prints.sparkSession
     masks, done, depth = [0], None, 0
-    rows = prints.select(F.lit(0).cast("long").alias("fixed"), F.lit(0).cast("long").alias("key"), "print", "rank", "doc_id")
+    rows = prints
     while True:
         finer = spark.createDataFrame([(_signed(m), _signed(f)) for m in masks for f in finer_masks(m)], "fixed long, finer long")
         rows = rows.join(F.broadcast(finer), "fixed").select(F.col("finer").alias("fixed"), F.col("print").bitwiseAND(F.col("finer")).alias("key"), "print", "rank", "doc_id")
@@ -223,8 +223,8 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 4) -> DataFrame:
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, print long, rank long")
     found.write.parquet(f"{folder}/prints")
     found = spark.read.schema(found.schema).parquet(f"{folder}/prints")
-    found.groupBy("print", "rank").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null").write.parquet(f"{folder}/distinct")
-    distinct = spark.read.schema(found.schema).parquet(f"{folder}/distinct")
+    found.groupBy("print", "rank").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null").withColumn("fixed", F.lit(0).cast("long")).write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
 
     dealt = _dealt(distinct, f"{folder}/buckets").select("fixed", "key", "rank", "doc_id")
     links = dealt.repartition("fixed", "key").sortWithinPartitions("fixed", "key", "rank").mapInArrow(_bucket_links, "a long, b long")

@@ -49,7 +49,7 @@ ODD = [("en", "New York, new york. New\tYORK! in New York City"), (None, "so it
 @pytest.mark.parametrize("small", [False, True])
 def test_odd_rows(spark, folder, monkeypatch, small):
     if small:
-        monkeypatch.setattr(collocations, "ARCS", 5)
+        monkeypatch.setattr(collocations, "RANGE", 30)
         monkeypatch.setattr(collocations, "SHARE", 40)
     docs = spark.createDataFrame([(i, *r, 0) for i, r in enumerate(ODD)], "doc_id long, lang string, text string, weight int")
     for least, top in ((1, 2000), (3, 4)):
@@ -57,25 +57,6 @@ def test_odd_rows(spark, folder, monkeypatch, small):
         assert sorted(map(tuple, found.collect())) == expected(ODD, least, top=top)
 
 
-def test_united_states_keep_all_weights():
-    texts = [t for _, t in ODD if t] * 5
-    import pyarrow as pa
-
-    batches = [pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([t])], ["lang", "text"]) for t in texts]
-    parts = [b for batch in batches for b in collocations._count([batch])]
-    whole = next(collocations._count([pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])]))
-    rows = sorted((r for p in parts for r in p.to_pylist()), key=lambda r: (r["first"].encode(), r["second"].encode()))
-    batches = [pa.RecordBatch.from_pylist(rows[i:i + 7], whole.schema) for i in range(0, len(rows), 7)]
-    for limit in (3, 10**9):
-        collocations.ARCS, before = limit, collocations.ARCS
-        try:
-            united = [r for b in collocations._unite(batches) for r in b.to_pylist()]
-        finally:
-            collocations.ARCS = before
-        plain = lambda r: (r["first"], r["second"], r["weight"], sorted(zip(r["next"], r["weights"])))
-        assert sorted(map(plain, united)) == sorted(map(plain, whole.to_pylist()))
-
-
 def test_very_long_text(spark, folder):
     rows = [("en", "to be or not to be " * 100_000)]
     docs = spark.createDataFrame(rows, "lang string, text string")

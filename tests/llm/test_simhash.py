@@ -89,7 +89,7 @@ def test_large_buckets_are_dealt_again(spark, folder, monkeypatch):
     monkeypatch.setattr(simhash, "CHUNK", 100)
     prints = clustered(900, 5)
     rows = list(zip(range(len(prints)), prints.view(np.int64).tolist(), simhash.gray_rank(prints).view(np.int64).tolist()))
-    dealt = simhash._dealt(spark.createDataFrame(rows, "doc_id long, print long, rank long"), folder).select("fixed", "key", "rank", "doc_id")
+    dealt = simhash._dealt(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, print long, rank long, fixed long"), folder).select("fixed", "key", "rank", "doc_id")
     assert dealt.groupBy("fixed", "key").count().agg({"count": "max"}).first()[0] <= 40
     a, b = np.array(dealt.repartition(4, "fixed", "key").sortWithinPartitions("fixed", "key", "rank").mapInArrow(simhash._bucket_links, "a long, b long").collect()).T
     found = np.arange(len(prints))
