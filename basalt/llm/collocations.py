@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .arrays import LOWER, flat, mix, ranges, rows_of, span_hashes, spans
+from .arrays import LOWER, flat, mix, ranges, rows_of, slices, span_hashes, spans
 
 #: Bytes of text that a task counts before it writes its automaton.
 SHARE = 12 << 20
@@ -128,10 +128,11 @@ def phrase_counts(docs: DataFrame, least: int = 1) -> DataFrame:
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
-                texts = held.setdefault(lang, [])
-                texts.append(batch.column(1).filter(pc.equal(langs.indices, k)))
-                if sum(t.nbytes for t in texts) >= SHARE:
-                    yield from _automaton(lang, held.pop(lang), parts)
+                for piece in slices(batch.column(1).filter(pc.equal(langs.indices, k)), SHARE // 4):
+                    texts = held.setdefault(lang, [])
+                    texts.append(piece)
+                    if sum(t.nbytes for t in texts) >= SHARE:
+                        yield from _automaton(lang, held.pop(lang), parts)
         for lang, texts in held.items():
             yield from _automaton(lang, texts, parts)
 
