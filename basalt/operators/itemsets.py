@@ -35,6 +35,23 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_support: float) -> Dat
             .orderBy(F.col("size"), F.col("support_count").desc(), F.col("items")))
 
 
+def association_rules(itemsets: DataFrame, baskets: int) -> DataFrame:
+    """For every frequent itemset and item in it: how often who buys the other items buys this one too.
+
+    ``itemsets`` holds all frequent sets with their counts among ``baskets`` baskets, so the
+    parts of every set are looked up in the same table.  Output: ``antecedent`` (sorted),
+    ``consequent``, ``support_count``, ``confidence`` and ``lift``.
+    """
+    rules = itemsets.where("size > 1").select("items", "support_count", F.explode("items").alias("consequent"))
+    rules = rules.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support_count")
+    known = itemsets.select(F.col("items").alias("antecedent"), F.col("support_count").alias("antecedent_count"))
+    single = itemsets.where("size = 1").select(F.col("items")[0].alias("consequent"), F.col("support_count").alias("consequent_count"))
+    both = F.col("antecedent_count").cast("double") * F.col("consequent_count")
+    return rules.join(known, "antecedent").join(single, "consequent").select(
+        "antecedent", "consequent", "support_count", (F.col("support_count") / F.col("antecedent_count")).alias("confidence"),
+        (F.col("support_count").cast("double") * F.lit(baskets) / both).alias("lift"))
+
+
 def itemset_support(baskets: DataFrame, txn: str, item: str, candidates: DataFrame) -> DataFrame:
     """Baskets containing every item of each candidate set.
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basalt.operators.components import connected_components
+from basalt.session import stored
+
 # The base grid cell is this quantile of box extents; larger boxes live on
 # coarser levels whose cells grow by GRID_FANOUT per level.
 GRID_EXTENT_QUANTILE = 0.5
@@ -138,13 +141,26 @@ def box_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
     return pairs.select(shape_number(F.col(f"a_{key}")).alias("shape_1"), shape_number(F.col(f"b_{key}")).alias("shape_2"))
 
 
+def _polygon_overlaps(shapes: DataFrame, key: str) -> DataFrame:
+    boxes = bounding_boxes(complete_shapes(shapes), key, carry=(clockwise(F.col("vertices")).alias("ordered"),))
+    return box_overlap_candidates(boxes, key, carry=["ordered"]).filter(convex_interiors_overlap("a_ordered", "b_ordered"))
+
+
 def polygon_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
     """Pairs of quadrilaterals whose interiors overlap; candidates come from the box join."""
-    boxes = bounding_boxes(complete_shapes(shapes), key, carry=(clockwise(F.col("vertices")).alias("ordered"),))
-    pairs = box_overlap_candidates(boxes, key, carry=["ordered"])
-    return (pairs.filter(convex_interiors_overlap("a_ordered", "b_ordered"))
-            .select(shape_number(F.col(f"a_{key}")).alias("shape_1"),
-                    shape_number(F.col(f"b_{key}")).alias("shape_2")))
+    return _polygon_overlaps(shapes, key).select(shape_number(F.col(f"a_{key}")).alias("shape_1"),
+                                                 shape_number(F.col(f"b_{key}")).alias("shape_2"))
+
+
+def overlap_groups(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
+    """Every complete shape with its group: the shapes that a chain of overlaps links it with.
+
+    ``group_id`` is the smallest key in the group; a shape that overlaps none is alone.
+    """
+    groups = connected_components(_polygon_overlaps(shapes, key), f"a_{key}", f"b_{key}")
+    named = stored(complete_shapes(shapes).select(key).join(groups, F.col(key) == F.col("node"), "left")
+                   .select(key, F.coalesce("component", key).alias("group_id")), "groups")
+    return named.join(stored(named.groupBy("group_id").agg(F.count("*").alias("group_size")), "sizes"), "group_id").select(key, "group_id", "group_size")
 
 
 def flagged_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame:

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basalt.functions.prefix import running_totals
+from basalt.session import stored
+
 # The grid-exploded part table (with all ring points) is broadcast only up to
 # this many vertices in total; beyond it the join shuffles on the grid cell.
 BROADCAST_MAX_VERTICES = 200_000
@@ -86,3 +89,29 @@ def trips_touching(trips: DataFrame, zones: DataFrame) -> DataFrame:
             .select("id", F.col("dropoff_longitude").alias("x"), F.col("dropoff_latitude").alias("y")))
     pts = pick.unionByName(drop).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     return points_in_zones(pts, zones).select("id").distinct()
+
+
+def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and their median duration for every pair of a pickup zone and a drop-off zone.
+
+    Where zones overlap, a trip counts for each pair; an end outside all zones has the zone
+    NULL.  Durations are counted per value first, so the medians of all pairs come from
+    one table of running totals, and a busy pair is spread over many tasks.
+    """
+    ends = F.explode(F.array(*(F.struct(F.lit(end).alias("end"), F.col(f"{end}_longitude").alias("x"), F.col(f"{end}_latitude").alias("y")) for end in ("pickup", "dropoff"))))
+    points = trips.select("id", ends.alias("p")).select("id", "p.end", "p.x", "p.y").where("x is not null and y is not null")
+    held = points_in_zones(points, zones).groupBy("id").agg(
+        *(F.collect_set(F.when(F.col("end") == end, F.col("zone_id"))).alias(end) for end in ("pickup", "dropoff")))
+    # Grouping needs a value that isn't NULL for an end outside all zones.
+    zone = lambda end: F.explode(F.when(F.size(end) > 0, F.col(end).cast("array<string>")).otherwise(F.array(F.lit(""))))
+    pairs = trips.select("id", "trip_duration").join(held, "id", "left").select("trip_duration", "dropoff", zone("pickup").alias("a")).select("trip_duration", "a", zone("dropoff").alias("b"))
+    counted = pairs.groupBy("a", "b", "trip_duration").agg(F.count("*").alias("n"))
+    totals = running_totals(counted, ["a", "b"], "trip_duration", ["n"])
+    flows = stored(totals, "flows")
+    size = flows.groupBy("a", "b").agg(F.max("cum_n").alias("trips"))
+    # The middle value, or both of them, are where the running total passes half.
+    half = F.col("trips") / 2
+    middle = flows.join(size, ["a", "b"]).where((F.col("cum_n") >= half) & (F.col("cum_n") - F.col("n") <= half))
+    number = lambda c: F.when(F.col(c) != "", F.col(c).cast("int"))
+    return middle.groupBy("a", "b", "trips").agg(((F.min("trip_duration") + F.max("trip_duration")) / 2).alias("median_duration")).select(
+        number("a").alias("pickup_zone_id"), number("b").alias("dropoff_zone_id"), "trips", "median_duration")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basalt.operators import baskets as B
-from basalt.operators.itemsets import frequent_itemsets
+from basalt.operators.itemsets import association_rules, frequent_itemsets
+from basalt.session import stored
 from basalt.sources.tables import load
 
 APRIORI_MIN_SUPPORT = 0.01
@@ -45,6 +46,12 @@ def apriori_frequent_itemsets(spark: SparkSession, root: str, min_support: float
     return frequent_itemsets(B.baskets(_lines(spark, root), "txn", "item"), "items", min_support)
 
 
+def basket_association_rules(spark: SparkSession, root: str, min_support: float = APRIORI_MIN_SUPPORT) -> DataFrame:
+    """Which item tends to be bought along with which others, from all frequent itemsets."""
+    itemsets = stored(apriori_frequent_itemsets(spark, root, min_support), "itemsets")
+    return association_rules(itemsets, _lines(spark, root).select("txn").distinct().count())
+
+
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 
 BASKET_ITEM_COUNTS_SQL = f"""
@@ -114,3 +121,12 @@ c AS (
 SELECT items, CAST(len(items) AS INT) AS size, support_count FROM c
 WHERE support_count >= 0.01 * (SELECT n FROM n)
 """
+
+# Every frequent set of two or more items, and each of its items in turn as the consequent.
+BASKET_ASSOCIATION_RULES_SQL = f"""
+WITH f AS ({APRIORI_FREQUENT_ITEMSETS_SQL}),
+r AS (SELECT items, support_count, unnest(items) AS consequent FROM f WHERE size > 1)
+SELECT a.items AS antecedent, r.consequent, r.support_count, r.support_count / a.support_count AS confidence,
+       r.support_count / a.support_count / (c.support_count / (SELECT count(DISTINCT txn) FROM basket_lines)) AS lift
+FROM r JOIN f a ON a.items = list_filter(r.items, lambda x: x <> r.consequent) JOIN f c ON c.items = [r.consequent]
+"""

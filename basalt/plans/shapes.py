@@ -22,6 +22,11 @@ def shape_overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
     return S.polygon_overlap_pairs(_shapes(spark, root))
 
 
+def shape_overlap_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Shapes gathered into groups that overlaps link, each named after its smallest id."""
+    return S.overlap_groups(_shapes(spark, root))
+
+
 def shape_vertex_order(spark: SparkSession, root: str) -> DataFrame:
     """Every shape's vertices in clockwise order about their centroid."""
     return _with_vertices(spark, root).select("shape_id", S.clockwise(F.col("vertices")).alias("vertices"))

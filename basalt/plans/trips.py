@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basalt.operators import outliers as O
 from basalt.operators import trips as T
-from basalt.operators.zones import trips_touching
+from basalt.operators.zones import trips_touching, zone_flows
 from basalt.sources.tables import load
 
 SAMPLE_FRACTION = 0.01
@@ -130,6 +130,11 @@ def trips_touching_zones(spark: SparkSession, root: str) -> DataFrame:
     return trips_touching(_trips(spark, root), load(spark, root, "zones"))
 
 
+def trip_zone_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and their median duration between every pair of zones, and to and from outside."""
+    return zone_flows(_trips(spark, root), load(spark, root, "zones"))
+
+
 def log_mad_clean(trips: DataFrame, exact: bool = True):
     """Trips kept by the two-stage log-MAD fence, and the fence bounds."""
     m = T.add_trip_metrics(trips)
@@ -276,7 +281,7 @@ SELECT id FROM s2, m2, a2 WHERE abs(z - med) <= 3 * mad
 """
 
 # Brute force over every (point, part) pair with an even-odd ray count.
-TRIPS_TOUCHING_ZONES_SQL = """
+_ENDS_IN_ZONES = """
 WITH pts AS (
   SELECT id, 'pickup' AS kind, pickup_longitude AS x, pickup_latitude AS y FROM taxi_trips
   UNION ALL
@@ -300,5 +305,13 @@ WITH pts AS (
      AND max(CASE WHEN ring_no = 0 THEN crossings % 2 END) = 1
      AND coalesce(max(CASE WHEN ring_no > 0 AND crossings % 2 = 1 THEN 1 END), 0) = 0
 )
-SELECT DISTINCT id FROM parts
+"""
+
+TRIPS_TOUCHING_ZONES_SQL = _ENDS_IN_ZONES + "SELECT DISTINCT id FROM parts"
+
+TRIP_ZONE_FLOWS_SQL = _ENDS_IN_ZONES + """
+, held AS (SELECT DISTINCT id, kind, zone_id FROM parts)
+SELECT p.zone_id AS pickup_zone_id, d.zone_id AS dropoff_zone_id, count(*) AS trips, median(trip_duration) AS median_duration
+FROM taxi_trips t LEFT JOIN held p ON p.id = t.id AND p.kind = 'pickup' LEFT JOIN held d ON d.id = t.id AND d.kind = 'dropoff'
+GROUP BY 1, 2
 """
