@@ -121,7 +121,7 @@ def phrase_counts(docs: DataFrame, least: int = 1) -> DataFrame:
     Counts below ``least`` are left out once all are added up.  The prefix of no word has the number of all words.
     """
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // RANGE + 1
+    parts = int(size // RANGE + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = {}
@@ -136,7 +136,7 @@ def phrase_counts(docs: DataFrame, least: int = 1) -> DataFrame:
         for lang, texts in held.items():
             yield from _automaton(lang, texts, parts)
 
-    shares = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").mapInArrow(count, PART)
+    shares = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").mapInArrow(count, PART).repartition(parts, "lang", "part")
     return shares.groupBy("lang", "part").applyInArrow(lambda table: _unite(table, least), STATE)
 
 

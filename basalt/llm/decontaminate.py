@@ -159,26 +159,26 @@ def contamination(docs: DataFrame, items: DataFrame, share: int = 20) -> DataFra
     """How much of every document occurs in benchmark items.
 
     A document word is hit if it lies in an occurrence of 13 consecutive words of an
-    item, or of a whole shorter item.  One row per doc_id and text: doc_id, text_key
+    item, or of a whole shorter item.  One row per input row: doc_id, text_key
     (xxhash64 of the text), n_words, n_hit, n_items, item_ids (sorted as strings),
     contaminated (any hit, and ``share`` * n_hit >= n_words).  Null and empty texts
-    have no words and aren't contaminated; rows that repeat both doc_id and text count
-    once; items without words or id match nothing; other columns are not read.
+    have no words and aren't contaminated; rows that repeat both doc_id and text are all
+    returned; items without words or id match nothing; other columns are not read.
     """
     items = _item_prints(items.where(F.col("item_id").isNotNull()))
     masks = docs.sparkSession.sparkContext.broadcast(_masks(items))
-    rows = _document_prints(docs, masks).select("doc_id", "text_key", "n_words", F.explode_outer("prints").alias("p"))
+    rows = _document_prints(docs, masks).withColumn("row", F.monotonically_increasing_id()).select("doc_id", "text_key", "row", "n_words", F.explode_outer("prints").alias("p"))
     # A document without candidates still needs its row.  Its size of 0 matches no
     # item, and its own hash spreads such rows over all tasks.
-    rows = rows.select("doc_id", "text_key", "n_words", F.coalesce("p.print", "text_key").alias("print"), F.coalesce("p.size", F.lit(0)).alias("size"),
+    rows = rows.select("doc_id", "text_key", "row", "n_words", F.coalesce("p.print", "text_key").alias("print"), F.coalesce("p.size", F.lit(0)).alias("size"),
                        F.col("p.at").alias("at"), *(F.col(f"p.{c}").alias(c) for c in ("left", "middle", "right")))
     other = items.select("item_id", "print", "size", F.col("at").alias("item_at"), F.col("words").alias("item_words"), *(F.col(c).alias(f"item_{c}") for c in ("left", "middle", "right")))
     both = rows.join(other, ["print", "size"], "left").withColumns({"before": _agreeing("left", "item_left"), "after": _agreeing("right", "item_right")})
     length = F.col("before") + F.col("size") + F.col("after")
     hit = (F.col("middle") == F.col("item_middle")) & (length >= F.least(F.lit(SPAN), F.col("item_words")))
-    both = both.select("doc_id", "text_key", "n_words", F.when(hit, F.struct((F.col("at") - F.col("before")).alias("low"), (F.col("at") + F.col("size") + F.col("after")).alias("high"))).alias("run"),
+    both = both.select("doc_id", "text_key", "row", "n_words", F.when(hit, F.struct((F.col("at") - F.col("before")).alias("low"), (F.col("at") + F.col("size") + F.col("after")).alias("high"))).alias("run"),
                        F.when(hit, F.col("item_id").cast("string")).alias("item"))
-    grouped = both.groupBy("doc_id", "text_key").agg(F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("run")).alias("runs"), F.array_sort(F.collect_set("item")).alias("item_ids"))
+    grouped = both.groupBy("doc_id", "text_key", "row").agg(F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("run")).alias("runs"), F.array_sort(F.collect_set("item")).alias("item_ids"))
     zero = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
     covered = F.aggregate("runs", zero, lambda done, run: F.struct(
         F.greatest(done["end"], run["high"]).alias("end"), (done["n"] + F.greatest(F.lit(0), run["high"] - F.greatest(done["end"], run["low"]))).alias("n")))

@@ -69,7 +69,8 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     records = warc_zstd.find_revisits(pages, f"{folder}/shared")
     warc_zstd.write_archives(records, f"{folder}/archives", ARCHIVE_DATE, warc_zstd.train_dictionary(pages)).write.parquet(f"{folder}/written")
     written = spark.read.schema("archive string, records long").parquet(f"{folder}/written")
-    return warc_zstd.read_archives(spark, written.repartition("archive"), with_payload=False).drop("payload", "url")
+    # With a number of its own, Spark doesn't merge the short list of names into few tasks.
+    return warc_zstd.read_archives(spark, written.repartition(max(1, written.count()), "archive"), with_payload=False).drop("payload", "url")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -48,15 +48,21 @@ def record_id(key: int | None) -> str:
 def find_revisits(pages: DataFrame, folder: str) -> DataFrame:
     """Pages with their payload, and the page that stores it for them.
 
-    Of pages with equal html the one with the largest page_id stores it; refers_to
-    is null there and for pages that are alone, without an id, or share one.  A null
-    html counts as empty.  Only digests that occur more than once are kept, in a
-    table in ``folder``, so that Spark can split a payload that many pages share.
+    Of the rows with equal html exactly one stores it: that with the largest page_id, and
+    one of them if the largest is repeated.  refers_to has that page_id for the others, and is null for the
+    row that stores the payload and for rows that are alone or equal only rows without an id.
+    A null html counts as empty.  Payloads are compared by SHA-256.  Only those that occur
+    more than once are kept, in tables in ``folder``, so that Spark can split a payload
+    that many pages share.
     """
-    rows = pages.select("page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload")).withColumn("digest", F.sha1("payload"))
-    rows.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n").write.parquet(folder)
-    shared = pages.sparkSession.read.schema("digest string, holder long").parquet(folder)
-    return rows.join(shared, "digest", "left").select("page_id", "url", "payload", F.when(F.col("holder") != F.col("page_id"), F.col("holder")).alias("refers_to"))
+    spark = pages.sparkSession
+    payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
+    pages.select("page_id", "url", payload.alias("payload")).select("*", F.sha2("payload", 256).alias("digest"), F.monotonically_increasing_id().alias("row")).write.parquet(f"{folder}/pages")
+    rows = spark.read.parquet(f"{folder}/pages")
+    last = F.max(F.struct("page_id", "row"))
+    rows.groupBy("digest").agg(last.alias("last"), F.count("*").alias("n")).where("n > 1").select("digest", F.col("last.page_id").alias("holder"), F.col("last.row").alias("holder_row")).write.parquet(f"{folder}/shared")
+    shared = spark.read.schema("digest string, holder long, holder_row long").parquet(f"{folder}/shared")
+    return rows.join(shared, "digest", "left").select("page_id", "url", "payload", F.when(F.col("holder_row") != F.col("row"), F.col("holder")).alias("refers_to"))
 
 
 def train_dictionary(pages: DataFrame, size: int = 64 << 10, rows: int = 400, sample_bytes: int = 8 << 10) -> bytes:

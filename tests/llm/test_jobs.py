@@ -10,7 +10,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from basalt.llm import jobs
+from pyspark.sql import functions as F
+
+from basalt.llm import decontaminate, jobs, warc_zstd
 from basalt.sources.tables import load
 
 
@@ -151,7 +153,20 @@ def test_contamination(spark, tables):
         digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
         expected.append((doc_id, len(words), len(hit), len(items), digest, bool(hit) and 20 * len(hit) >= len(words)))
     assert any(r[5] for r in expected)
-    same(set(rows(jobs.document_contamination(spark, tables))), set(expected))
+    same(rows(jobs.document_contamination(spark, tables)), expected)
+
+
+def test_contamination_returns_repeated_rows(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    docs = spark.createDataFrame([(1, item), (1, item), (None, item), (1, "x"), (1, "x"), (2, None), (2, None)], "doc_id long, text string")
+    found = decontaminate.contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    same([(r.doc_id, r.n_hit) for r in found.collect()], [(1, 13), (1, 13), (None, 13), (1, 0), (1, 0), (2, 0), (2, 0)])
+
+
+def test_one_row_stores_each_payload(spark, folder):
+    pages = spark.createDataFrame([(3, "a"), (3, "a"), (None, "a"), (2, "a"), (None, "b"), (None, "b"), (5, None), (4, ""), (9, "c")], "page_id long, html string").withColumn("url", F.lit("u"))
+    found = [(r.page_id, bytes(r.payload), r.refers_to) for r in warc_zstd.find_revisits(pages, folder).collect()]
+    same(found, [(3, b"a", None), (3, b"a", 3), (None, b"a", 3), (2, b"a", 3), (None, b"b", None), (None, b"b", None), (5, b"", None), (4, b"", 5), (9, b"c", None)])
 
 
 def test_grades_catch_toxic_documents(spark):
