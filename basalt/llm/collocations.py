@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .arrays import LOWER, flat, mix, ranges, rows_of, slices, span_hashes, spans
 
 #: Bytes of text that a task counts before it writes its automaton.
-SHARE = 12 << 20
+SHARE = 6 << 20
 #: Bytes of text for each range of prefixes.
 RANGE = 1 << 23
 
