@@ -3,20 +3,20 @@
 The descent trainers keep the data on the executors: every step is one
 aggregation over a cached frame whose features are plain double columns, the
 current weights enter as literals, and only the gradient sums (one number per
-feature) come back.  Batches are chosen by hashing a row key with the step's
-seed, so a batch never needs a sort, a sample collected to the driver, or a
-particular partitioning.
+feature) come back.  Samples are chosen by hashing a row key with the step's
+seed, so they need no sort; mini-batches of an exact size are cut out once, in a
+random order that follows from the seed.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basalt.session import adaptive_off, materialize
+from basalt.functions.prefix import running_totals
+from basalt.session import adaptive_off, materialize, stored
 
 ROW_KEY = "_row_key"
 BATCH_TABLE_ROWS_PER_PARTITION = 2_000_000
@@ -53,73 +53,51 @@ def _error_sql(weights: list[float], features: list[str], label: str) -> str:
     return f"1.0D / (1.0D + exp(-({_margin_sql(weights, features)}))) - {label}"
 
 
-def _step_uniform(seed_plus_epoch: Column, key: Column) -> Column:
-    """The per-epoch uniform number of a row: hash of (seed + epoch, row key) in [0, 1)."""
-    return F.pmod(F.xxhash64(seed_plus_epoch.cast("bigint"), key), F.lit(1 << 53)) / float(1 << 53)
-
-
 def batch_table(train: DataFrame, features: list[str], label: str, steps: int, batch: int,
                 seed: int) -> DataFrame:
     """Rows of every mini-batch of the first ``steps`` steps, tagged with their step ``_t``.
 
-    An epoch splits the ``n`` rows into ``ceil(n / batch)`` disjoint hash
-    slices (redrawn per epoch), and step ``t`` uses slice ``t mod slices`` of
-    epoch ``t div slices``.  One pass over the training rows emits each row
-    once per step that uses it, so the table holds about ``steps * batch``
-    rows however large ``n`` is, and the descent never rescans the full data.
-    The table is checkpointed sorted by step, so each step's scan skips the
-    other steps' cached batches.
+    Each epoch puts the rows in a random order, which follows from the seed, and cuts it into
+    batches of exactly ``batch`` rows; what is left over at the end waits for the next epoch.
+    With fewer rows than that, every batch holds them all.  The table has ``steps * batch`` rows
+    however large the training set is, and the descent never rescans the full data.
+    It is checkpointed sorted by step, so each step's scan skips the other steps' cached batches.
     """
-    n = train.count()
-    slices = max(1, math.ceil(n / batch))
-    epochs = math.ceil(steps / slices)
-    key = F.xxhash64(*[F.col(c) for c in features + [label]])
-    step_of = F.transform(F.sequence(F.lit(0), F.lit(epochs - 1)),
-                          lambda e: e * slices + F.floor(_step_uniform(F.lit(seed) + e, key) * slices).cast("int"))
-    tagged = train.select(*features, label, F.explode(F.filter(step_of, lambda t: t < steps)).alias("_t"))
+    rows = stored(train.select(*features, label).withColumn("_id", F.monotonically_increasing_id()), "training")
+    n = rows.count()
+    each = max(1, n // batch)
+    epochs = math.ceil(steps / each)
+    # Only the rows that come first in an epoch are ranked: those needed, and ten deviations more.
+    needed = min(n, min(each, steps) * batch)
+    share = min(1.0, (needed + 10 * math.sqrt(needed) + 10) / max(n, 1))
+    place = F.xxhash64(F.lit(seed) + F.col("_epoch"), "_id")
+    shuffled = rows.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))).withColumn("_place", F.struct(place.alias("h"), "_id"))
+    if share < 1:
+        shuffled = shuffled.where(F.col("_place.h") < int((2 * share - 1) * (1 << 63)))
+    step = F.col("_epoch") * each + F.floor(F.col("rank") / batch)
+    ranked = running_totals(shuffled, ["_epoch"], "_place", []).where(F.col("rank") < each * batch).select(*features, label, step.cast("int").alias("_t"))
     # The table's size is bounded by steps * batch rows, so its partition count
     # is sized from that bound (one task per step's scan at typical sizes).
     parts = max(1, math.ceil(steps * batch / BATCH_TABLE_ROWS_PER_PARTITION))
-    return materialize(tagged.repartitionByRange(parts, "_t").sortWithinPartitions("_t"))
+    return materialize(ranked.where(F.col("_t") < steps).repartitionByRange(parts, "_t").sortWithinPartitions("_t"))
 
 
 def fit_minibatch_gd(train: DataFrame, features: list[str], label: str, rate: float = 0.001,
-                     steps: int = 200, batch: int = 2048, tol: float = 1e-6, seed: int = 42,
-                     use_batch_table: bool | None = None) -> tuple[list[float], int]:
+                     steps: int = 200, batch: int = 2048, tol: float = 1e-6, seed: int = 42) -> tuple[list[float], int]:
     """Mini-batch descent from zero: ``w -= rate / batch * sum((sigmoid(w.x) - y) x)``.
 
-    Batches are hash slices of the training rows, about ``batch`` rows each
-    and disjoint within an epoch (redrawn per epoch); the divisor is the
-    nominal batch size.  When the training rows outnumber the ``steps *
-    batch`` rows the descent can touch, the batches are cut out once with
-    ``batch_table``; otherwise each step filters the cached training rows.
-    Both paths select the same rows.  Stops after ``steps`` steps or when the
-    weights move (L2) less than ``tol``.  Returns the weights and the number
-    of steps run.
+    ``batch_table`` cuts the batches out of the training rows once.  Stops after ``steps``
+    steps or when the weights move (L2) less than ``tol``.  Returns the weights and the
+    number of steps run.
     """
-    spark = train.sparkSession
-    data = prepare_training(train, features, label)
-    n = data.count()
-    slices = max(1, math.ceil(n / batch))
-    if use_batch_table is None:
-        use_batch_table = n > steps * batch
-    if use_batch_table:
-        table = batch_table(data.drop(ROW_KEY), features, label, steps, batch, seed)
-        data.unpersist()
-        data = table
+    data = batch_table(train, features, label, steps, batch, seed)
     try:
-        with adaptive_off(spark):
+        with adaptive_off(train.sparkSession):
             w = [0.0] * len(features)
             ran = 0
             for t in range(steps):
                 ran = t + 1
-                if use_batch_table:
-                    rows = data.filter(F.col("_t") == t)
-                else:
-                    epoch, slot = divmod(t, slices)
-                    u = _step_uniform(F.lit(seed + epoch), F.col(ROW_KEY))
-                    rows = data.filter(F.floor(u * slices) == slot)
-                err = rows.selectExpr(f"{_error_sql(w, features, label)} AS _err", *features)
+                err = data.filter(F.col("_t") == t).selectExpr(f"{_error_sql(w, features, label)} AS _err", *features)
                 g = err.agg(*[F.expr(f"sum(_err * {f})") for f in features]).first()
                 new = [wi - rate / batch * (gi or 0.0) for wi, gi in zip(w, g)]
                 moved = _norm([a - b for a, b in zip(new, w)])
@@ -136,57 +114,39 @@ def prepare_training(train: DataFrame, features: list[str], label: str) -> DataF
     return materialize(with_row_key(train, features + [label]).select(*features, label, ROW_KEY))
 
 
-def fit_sgd(data: DataFrame, features: list[str], label: str, step: float, iterations: int,
-            snapshots: list[int], fraction: float = 0.5, reg: float = 0.01, tol: float = 0.001,
-            seed: int = 42) -> dict[int, list[float]]:
-    """Sampled gradient descent with L2 and a ``step / sqrt(t)`` rate, no intercept.
-
-    ``data`` comes from ``prepare_training``.  Each iteration samples about
-    ``fraction`` of the rows (hash of row key and iteration), averages the
-    logistic gradient over the sample and applies
-    ``w = w (1 - eta reg) - eta g``.  The path stops once
-    ``|w_t - w_t-1| < tol * max(|w_t|, 1)``; the weights after each iteration
-    count in ``snapshots`` are returned as ``{iterations: weights}``.
-    """
-    cut = f"pmod(xxhash64({{s}}L, {ROW_KEY}), {1 << 53}L) / {float(1 << 53)!r}D < {float(fraction)!r}D"
-    w = [0.0] * len(features)
-    out, active = {}, True
-    for t in range(1, iterations + 1):
-        if active:
-            picked = data.filter(cut.format(s=seed + t)).selectExpr(
-                f"{_error_sql(w, features, label)} AS _e", *features)
-            row = picked.agg(F.expr("count(1)").alias("m"),
-                             *[F.expr(f"sum(_e * {f})").alias(f"g{j}") for j, f in enumerate(features)]).first()
-            m = row["m"]
-            if m:
-                eta = step / math.sqrt(t)
-                g = [(row[f"g{j}"] or 0.0) / m for j in range(len(features))]
-                new = [wi * (1 - eta * reg) - eta * gi for wi, gi in zip(w, g)]
-                delta = _norm([a - b for a, b in zip(new, w)])
-                w = new
-                if t > 1 and delta < tol * max(_norm(new), 1.0):
-                    active = False
-        if t in snapshots:
-            out[t] = list(w)
-    return out
-
-
 def fit_sgd_paths(train: DataFrame, features: list[str], label: str, step_sizes: list[float],
                   iterations: int, snapshots: list[int], fraction: float = 0.5, reg: float = 0.01,
                   tol: float = 0.001, seed: int = 42) -> dict[tuple[float, int], list[float]]:
-    """``fit_sgd`` for several step sizes over one shared training frame.
+    """Sampled gradient descent with L2 and a ``step / sqrt(t)`` rate, no intercept, for several step sizes at once.
 
-    The paths are independent chains of small jobs, so they run from separate
-    driver threads; every path sees the same sample at the same iteration.
-    Returns ``{(step, iterations): weights}``.
+    Each iteration samples about ``fraction`` of the rows (hash of row key and iteration);
+    one pass over the sample sums the logistic gradients of all step sizes.  A path applies
+    ``w = w (1 - eta reg) - eta g`` with the mean gradient g, and stops once
+    ``|w_t - w_t-1| < tol * max(|w_t|, 1)``.  Returns ``{(step, iterations): weights}``
+    for the iteration counts in ``snapshots``.
     """
-    spark = train.sparkSession
     data = prepare_training(train, features, label)
+    cut = f"pmod(xxhash64({{s}}L, {ROW_KEY}), {1 << 53}L) / {float(1 << 53)!r}D < {float(fraction)!r}D"
+    weights = {s: [0.0] * len(features) for s in step_sizes}
+    active, out = set(step_sizes), {}
     try:
-        with adaptive_off(spark), ThreadPoolExecutor(max_workers=len(step_sizes)) as pool:
-            futures = {s: pool.submit(fit_sgd, data, features, label, s, iterations, snapshots, fraction, reg,
-                                      tol, seed) for s in step_sizes}
-            return {(s, it): wts for s, f in futures.items() for it, wts in f.result().items()}
+        with adaptive_off(train.sparkSession):
+            for t in range(1, iterations + 1):
+                paths = [s for s in step_sizes if s in active]
+                if paths:
+                    picked = data.filter(cut.format(s=seed + t)).selectExpr(
+                        *[f"{_error_sql(weights[s], features, label)} AS _e{i}" for i, s in enumerate(paths)], *features)
+                    row = picked.agg(F.count("*").alias("m"), *[F.expr(f"sum(_e{i} * {f})").alias(f"g{i}_{j}")
+                                                                for i in range(len(paths)) for j, f in enumerate(features)]).first()
+                for i, s in enumerate(paths if row["m"] else []):
+                    eta, w = s / math.sqrt(t), weights[s]
+                    new = [wj * (1 - eta * reg) - eta * (row[f"g{i}_{j}"] or 0.0) / row["m"] for j, wj in enumerate(w)]
+                    weights[s] = new
+                    if t > 1 and _norm([a - b for a, b in zip(new, w)]) < tol * max(_norm(new), 1.0):
+                        active.discard(s)
+                if t in snapshots:
+                    out |= {(s, t): list(w) for s, w in weights.items()}
+        return out
     finally:
         data.unpersist()
 

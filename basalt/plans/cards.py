@@ -110,42 +110,37 @@ def _search(spark, root):
     return scaled, models
 
 
+def _graded(scaled: DataFrame, models: list) -> list[tuple]:
+    """Validation F1 of every model, and whether it is its method's best (the first of equals)."""
+    fraud = lambda w: (L.sigmoid(L.margin(w, C.FEATURES)) >= 0.5).cast("int")
+    f1 = scaled.filter(F.col("split") == "validation").agg(*[f1_expr(F.col("label"), fraud(w)).alias(f"f{i}") for i, (*_, w) in enumerate(models)]).first()
+    best = {}
+    for i, (method, *_) in enumerate(models):
+        if method not in best or f1[i] > f1[best[method]]:
+            best[method] = i
+    return [(method, it, step, float(f1[i]), best[method] == i) for i, (method, it, step, _) in enumerate(models)]
+
+
 def fraud_lbfgs_sgd_search(spark: SparkSession, root: str) -> DataFrame:
     """Validation F1 of each L-BFGS and SGD grid point, with the chosen model per method."""
     scaled, models = _search(spark, root)
-    valid = scaled.filter(F.col("split") == "validation")
-    aggs = []
-    for i, (_, _, _, w) in enumerate(models):
-        pred = (L.sigmoid(L.margin(w, C.FEATURES)) >= 0.5).cast("int")
-        aggs.append(f1_expr(F.col("label"), pred).alias(f"f{i}"))
-    f1 = valid.agg(*aggs).first()
+    table = _graded(scaled, models)
     scaled.unpersist()
-    best = {}
-    rows = []
-    for i, (method, it, step, _) in enumerate(models):
-        score = float(f1[f"f{i}"])
-        rows.append((method, it, step, score))
-        if method not in best or score > rows[best[method]][3]:
-            best[method] = i
-    table = [(m, it, st, sc, best[m] == i) for i, (m, it, st, sc) in enumerate(rows)]
     return spark.createDataFrame(table, "method string, iterations int, step double, validation_f1 double, chosen boolean")
 
 
 def fraud_search_test_report(spark: SparkSession, root: str) -> DataFrame:
-    """Test confusion counts, F1, ROC and PR areas of the chosen L-BFGS and SGD models."""
+    """Test measures of the L-BFGS and the SGD model that the search chooses by validation F1."""
     scaled, models = _search(spark, root)
-    grid = fraud_lbfgs_sgd_search(spark, root).filter("chosen").collect()
-    test = scaled.filter(F.col("split") == "test")
-    out = []
-    for r in grid:
-        w = next(m[3] for m in models if m[0] == r["method"] and m[1] == r["iterations"] and m[2] == r["step"])
-        scored = L.score(test, w, C.FEATURES, inclusive=True)
-        cm = classification_metrics(scored).first().asDict()
-        cm.update(auc_metrics(scored))
-        out.append((r["method"], r["iterations"], r["step"], cm["tp"], cm["fp"], cm["tn"], cm["fn"],
-                    cm["f1"], cm["roc_auc"], cm["pr_auc"]))
-    return spark.createDataFrame(out, "method string, iterations int, step double, tp long, fp long, tn long, "
-                                      "fn long, f1 double, roc_auc double, pr_auc double")
+    test, out = scaled.filter(F.col("split") == "test"), []
+    for (method, it, step, _, chosen), (*_, w) in zip(_graded(scaled, models), models):
+        if chosen:
+            scored = L.score(test, w, C.FEATURES, inclusive=True)
+            areas = auc_metrics(scored)
+            out.append((method, it, step, *classification_metrics(scored).first(), areas["roc_auc"], areas["pr_auc"]))
+    scaled.unpersist()
+    counts = ", ".join(f"{name} long" for name in _COUNTS.values())
+    return spark.createDataFrame(out, f"method string, iterations int, step double, {counts}, accuracy double, precision double, recall double, f1 double, roc_area double, pr_area double")
 
 
 def _scaled_logistic(spark, root):

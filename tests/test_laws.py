@@ -60,6 +60,16 @@ def test_search_grid_laws(spark, root):
         assert all(0.0 <= r.validation_f1 <= 1.0 for r in mine)
 
 
+def test_search_report_covers_the_test_split(spark, root):
+    report = {r.method: r for r in cards.fraud_search_test_report(spark, root).collect()}
+    assert set(report) == {"lbfgs", "sgd"} and report["lbfgs"].step is None and report["sgd"].step is not None
+    clean = cards.split_rows(cards.C.clean_txns(load(spark, root, "card_txns")), cards.C.FEATURES + ["class"], (0.6, 0.2, 0.2), ("train", "validation", "test"))
+    rows = [clean.filter(f"split = 'test' and class = {c}").count() for c in (0, 1)]
+    for r in report.values():
+        assert [r.true_negatives + r.false_positives, r.true_positives + r.false_negatives] == rows
+        assert r.accuracy == (r.true_positives + r.true_negatives) / sum(rows) and 0 <= r.pr_area <= 1 and 0 <= r.roc_area <= 1
+
+
 def _prediction_laws(spark, root, df, col, lo, hi, max_distinct):
     ids = {r.id for r in load(spark, root, "trip_requests").select("id").collect()}
     rows = df.collect()

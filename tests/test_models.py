@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from basalt.operators import cards as C
@@ -89,11 +90,27 @@ def test_rank_tree_finds_planted_split(spark):
     assert mse < 0.05 * np.var(ys)
 
 
-def test_minibatch_paths_select_the_same_batches(spark):
+@pytest.mark.parametrize("rows,steps", [(1000, 12), (20_000, 3), (150, 4)])
+def test_every_batch_has_its_exact_size(spark, rows, steps):
+    # A third of the rows are copies of one another.
+    df = spark.range(rows).selectExpr("cast(if(id % 3 = 0, 0, id) as double) as a", "cast(id % 2 as double) as y")
+    table = L.batch_table(df, ["a"], "y", steps, 200, seed=1)
+    batches = {t: [r.a for r in table.where(f"_t = {t}").collect()] for t in range(steps)}
+    assert table.count() == sum(map(len, batches.values()))
+    assert {len(b) for b in batches.values()} == {min(rows, 200)}
+    each = max(1, rows // 200)
+    for epoch in range(0, steps, each):
+        unique = [a for t in range(epoch, min(epoch + each, steps)) for a in batches[t] if a]
+        assert len(unique) == len(set(unique))
+    assert len({tuple(sorted(b)) for b in batches.values()}) == (steps if rows > 200 else 1)
+
+
+def test_step_sizes_share_a_pass_but_not_their_paths(spark):
     rng = np.random.default_rng(4)
-    X = rng.normal(size=(900, 2))
-    y = (X[:, 0] > 0.3).astype(float)
-    df = spark.createDataFrame([tuple(map(float, x)) + (float(t),) for x, t in zip(X, y)], "a double, b double, y double")
-    w1, _ = L.fit_minibatch_gd(df, ["a", "b"], "y", rate=0.5, steps=9, batch=200, tol=0.0, use_batch_table=False)
-    w2, _ = L.fit_minibatch_gd(df, ["a", "b"], "y", rate=0.5, steps=9, batch=200, tol=0.0, use_batch_table=True)
-    assert np.allclose(w1, w2, rtol=1e-12, atol=1e-15)
+    X = rng.normal(size=(400, 2))
+    df = spark.createDataFrame([(*map(float, x), float(x[0] > 0.3)) for x in X], "a double, b double, y double")
+    fit = lambda sizes: L.fit_sgd_paths(df, ["a", "b"], "y", sizes, 6, [3, 6])
+    both = fit([1.0, 5.0])
+    assert set(both) == {(s, n) for s in (1.0, 5.0) for n in (3, 6)}
+    for key, weights in (fit([1.0]) | fit([5.0])).items():
+        assert np.allclose(both[key], weights, rtol=1e-9)
