@@ -25,6 +25,7 @@ JOBS = {
     "distinct_basket_items": (baskets.distinct_basket_items, "record_parts"),
     "pair_support_counts": (baskets.pair_support_counts, "csv_parts"),
     "apriori_frequent_itemsets": (baskets.apriori_frequent_itemsets, "parquet"),
+    "basket_association_rules": (baskets.basket_association_rules, "parquet"),
     "group_mean_upper_median": (readings.group_mean_upper_median, "record_parts"),
     "kmeans_1d_step": (readings.kmeans_1d_step, "parquet"),
     "kmeans_1d_until_stable": (readings.kmeans_1d_until_stable, "csv"),
@@ -55,7 +56,9 @@ JOBS = {
     "trip_log_mad_filter": (trips.trip_log_mad_filter, "csv_parts"),
     "trip_log_mad_filter_approx": (trips.trip_log_mad_filter_approx, "csv_parts"),
     "trips_touching_zones": (trips.trips_touching_zones, "csv_parts"),
+    "trip_zone_flows": (trips.trip_zone_flows, "csv"),
     "shape_overlap_pairs": (shapes.shape_overlap_pairs, "csv_parts"),
+    "shape_overlap_groups": (shapes.shape_overlap_groups, "csv_parts"),
     "shape_vertex_order": (shapes.shape_vertex_order, "parquet"),
     "non_rectangular_shapes": (shapes.non_rectangular_shapes, "csv_parts"),
     "shape_bounding_boxes": (shapes.shape_bounding_boxes, "parquet"),
@@ -68,6 +71,7 @@ JOBS = {
     "fraud_minibatch_logistic": (cards.fraud_minibatch_logistic, "csv_parts"),
     "fraud_lbfgs_sgd_search": (cards.fraud_lbfgs_sgd_search, "csv"),
     "fraud_scaled_logistic": (cards.fraud_scaled_logistic, "csv_parts"),
+    "fraud_search_test_report": (cards.fraud_search_test_report, "csv"),
     "trip_best_split": (trip_models.trip_best_split, "csv"),
     "trip_rank_tree_model": (trip_models.trip_rank_tree_model, "csv_parts"),
     "trip_tree_log_mad": (trip_models.trip_tree_log_mad, "csv_parts"),
@@ -80,6 +84,7 @@ JOBS = {
     "tick_window_stats_batch": (ticks.tick_window_stats_batch, "parquet"),
     "tick_quarantine": (ticks.tick_quarantine, "parquet"),
     "tick_window_stats_stream": (tick_streams.tick_window_stats_stream, "parquet"),
+    "tick_zscore_stream": (tick_streams.tick_zscore_stream, "parquet"),
     "tick_late_tick_audit": (tick_streams.tick_late_tick_audit, "csv"),
     "tick_window_stats_flat_stream": (tick_streams.tick_window_stats_flat_stream, "parquet"),
 }
