@@ -44,13 +44,14 @@ def test_bad_record_raises(spark, tmp_path):
         rows.select("k").collect()
 
 
-def test_only_flat_string_messages_are_ticks(spark):
+def test_only_single_objects_with_string_fields_are_ticks(spark):
     # Messages made up for this test.
     good = {"symbol": "A", "price": "1.5", "timestamp": "20260302T000000.000Z"}
-    texts = [json.dumps(good), json.dumps(good | {"price": 1.5}), json.dumps(good | {"symbol": 7}), json.dumps(good) + " x", json.dumps(good) + json.dumps(good)]
+    texts = [json.dumps(good), json.dumps(good | {"price": 1.5}), json.dumps(good | {"symbol": 7}), json.dumps(good) + " x", json.dumps(good) + json.dumps(good),
+             json.dumps(good) + "], [{}", json.dumps(good) + ", {}", json.dumps(good) + "}, {"]
     raw = spark.createDataFrame(list(enumerate(texts)), "msg_offset long, value string")
     fine, bad = ticks.decode_ticks(raw)
-    assert [r.msg_offset for r in fine.collect()] == [0] and bad.count() == 4
+    assert [r.msg_offset for r in fine.collect()] == [0] and bad.count() == 7
 
 
 def test_published_time_is_utc(spark):
