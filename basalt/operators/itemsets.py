@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basalt.session import stored
+
 
 def frequent_itemsets(baskets: DataFrame, items: str, min_support: float) -> DataFrame:
     """All itemsets in at least ``min_support`` of the baskets, of every size.
@@ -52,16 +55,39 @@ def association_rules(itemsets: DataFrame, baskets: int) -> DataFrame:
         (F.col("support_count").cast("double") * F.lit(baskets) / both).alias("lift"))
 
 
-def itemset_support(baskets: DataFrame, txn: str, item: str, candidates: DataFrame) -> DataFrame:
-    """Baskets containing every item of each candidate set.
+def itemset_support(baskets: DataFrame, txn: str, item: str, candidates: DataFrame, few: int = 64) -> DataFrame:
+    """Number of baskets that hold every item of each candidate set.
+
+    ``baskets`` is ``(txn, item)`` with items distinct per basket; ``candidates`` has
+    ``items array<string>``, returned sorted, once per set, with 0 where no basket holds
+    it; empty sets are left out.
 
-    ``baskets`` is ``(txn, item)`` with items distinct per basket; ``candidates``
-    has ``items array<string>``.  Candidate items are joined to basket items on
-    the item, and a basket supports a candidate when all of its items matched.
+    Candidates form a prefix tree with each set's rarest item first.  All baskets walk
+    down the tree together, one level per pass: a basket keeps only the items that may
+    still follow, and baskets that have become equal go on as one row with a count.  So a
+    popular item, which comes last, causes few rows.  Below a node with at most ``few``
+    candidates these are compared with the baskets that have reached it.
     """
-    cand = candidates.select(F.sort_array("items").alias("items")).distinct()
-    cand_items = cand.select("items", F.size("items").alias("k"), F.explode("items").alias("item"))
-    hits = (cand_items.join(baskets.select(F.col(txn).alias("txn"), F.col(item).alias("item")), "item")
-            .groupBy("items", "k", "txn").count()
-            .filter(F.col("count") == F.col("k")))
-    return hits.groupBy("items").agg(F.count("*").alias("support_count"))
+    lines = baskets.select(F.col(txn).alias("txn"), F.col(item).alias("item"))
+    counts = stored(lines.groupBy("item").agg(F.count("*").alias("n")), "item-counts")
+    rarest_first = F.transform(F.array_sort(F.collect_list(F.struct("n", "item"))), lambda x: x["item"]).alias("rest")
+    root = F.array().cast("array<string>").alias("node")
+    wanted = stored(candidates.select(F.sort_array(F.array_distinct("items")).alias("items")).where("size(items) > 0").distinct(), "itemsets")
+    known = wanted.select("items", F.explode("items").alias("item")).join(counts, "item").groupBy("items").agg(rarest_first)
+    tree = stored(known.where("size(rest) = size(items)").select("items", root, "rest"), "itemset-tree")
+    held = lines.join(counts, "item").groupBy("txn").agg(rarest_first).groupBy("rest").agg(F.count("*").alias("n"))
+    held = stored(held.select(root, "rest", "n"), "itemset-baskets")
+    found = []
+    while not tree.isEmpty():
+        sizes = tree.where("size(rest) > 0").groupBy("node").agg((F.count("*") > few).alias("many"))
+        tree = stored(tree.join(sizes, "node", "left").withColumn("deeper", F.expr("size(rest) > 0 and many")).drop("many"), "itemset-tree")
+        here = tree.where("not deeper").select("node", "items", F.col("rest").alias("needed"))
+        hits = held.join(here, "node").where(F.size(F.array_except("needed", "rest")) == 0)
+        found.append(stored(hits.groupBy("items").agg(F.sum("n").alias("n")), "itemset-hits"))
+        tree = stored(tree.where("deeper").select("items", F.expr("concat(node, slice(rest, 1, 1))").alias("node"), F.expr("slice(rest, 2, size(rest))").alias("rest")), "itemset-tree")
+        steps = held.select("node", "rest", "n", F.posexplode("rest").alias("at", "next"))
+        steps = steps.select(F.expr("concat(node, array(next))").alias("node"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "n")
+        held = stored(steps.join(tree.select("node").distinct(), "node", "left_semi").groupBy("node", "rest").agg(F.sum("n").alias("n")), "itemset-baskets")
+    if not found:
+        return wanted.select("items", F.lit(0).cast("bigint").alias("support_count"))
+    return wanted.join(reduce(DataFrame.union, found), "items", "left").select("items", F.coalesce("n", F.lit(0)).cast("bigint").alias("support_count"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basalt.operators import baskets as B
-from basalt.operators.itemsets import association_rules, frequent_itemsets
+from basalt.operators.itemsets import association_rules, frequent_itemsets, itemset_support
 from basalt.session import stored
 from basalt.sources.tables import load
 
@@ -52,6 +53,14 @@ def basket_association_rules(spark: SparkSession, root: str, min_support: float
     return association_rules(itemsets, _lines(spark, root).select("txn").distinct().count())
 
 
+def basket_bundle_support(spark: SparkSession, root: str) -> DataFrame:
+    """For every set of items that someone bought as a whole basket: baskets with just these items, and baskets that hold them all."""
+    items = stored(B.clean_items(_lines(spark, root), "txn", "item"), "basket-items")
+    whole = items.groupBy("txn").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    bundles = stored(whole.groupBy("items").agg(F.count("*").alias("exact_baskets")), "bundles")
+    return bundles.join(itemset_support(items, "txn", "item", bundles), "items")
+
+
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 
 BASKET_ITEM_COUNTS_SQL = f"""
@@ -130,3 +139,13 @@ SELECT a.items AS antecedent, r.consequent, r.support_count, r.support_count / a
        r.support_count / a.support_count / (c.support_count / (SELECT count(DISTINCT txn) FROM basket_lines)) AS lift
 FROM r JOIN f a ON a.items = list_filter(r.items, lambda x: x <> r.consequent) JOIN f c ON c.items = [r.consequent]
 """
+
+BASKET_BUNDLE_SUPPORT_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT txn, {_TRIM.format(c='item')} AS item FROM basket_lines
+  WHERE item IS NOT NULL AND {_TRIM.format(c='item')} <> ''
+), b AS (SELECT txn, list(item ORDER BY item) AS items FROM l GROUP BY txn),
+s AS (SELECT items, count(*) AS n FROM b GROUP BY items)
+SELECT x.items, x.n AS exact_baskets, CAST(sum(y.n) AS BIGINT) AS support_count
+FROM s x JOIN s y ON list_has_all(y.items, x.items) GROUP BY x.items, x.n
+"""

@@ -16,6 +16,7 @@ from basalt.sources.files import write_csv, write_records
 JOBS = {
     "trailing_category_revenue": (retail.trailing_category_revenue, "csv"),
     "weekly_sku_quantity": (retail.weekly_sku_quantity, "csv"),
+    "sku_four_week_trend": (retail.sku_four_week_trend, "csv_parts"),
     "sales_report_validation": (retail.sales_report_validation, "parquet"),
     "sales_report_quarantine": (retail.sales_report_quarantine, "parquet"),
     "initial_letter_word_count": (corpus.initial_letter_word_count, "records"),
@@ -26,6 +27,7 @@ JOBS = {
     "pair_support_counts": (baskets.pair_support_counts, "csv_parts"),
     "apriori_frequent_itemsets": (baskets.apriori_frequent_itemsets, "parquet"),
     "basket_association_rules": (baskets.basket_association_rules, "parquet"),
+    "basket_bundle_support": (baskets.basket_bundle_support, "parquet"),
     "group_mean_upper_median": (readings.group_mean_upper_median, "record_parts"),
     "kmeans_1d_step": (readings.kmeans_1d_step, "parquet"),
     "kmeans_1d_until_stable": (readings.kmeans_1d_until_stable, "csv"),
@@ -57,6 +59,7 @@ JOBS = {
     "trip_log_mad_filter_approx": (trips.trip_log_mad_filter_approx, "csv_parts"),
     "trips_touching_zones": (trips.trips_touching_zones, "csv_parts"),
     "trip_zone_flows": (trips.trip_zone_flows, "csv"),
+    "trip_feature_drift": (trips.trip_feature_drift, "csv"),
     "shape_overlap_pairs": (shapes.shape_overlap_pairs, "csv_parts"),
     "shape_overlap_groups": (shapes.shape_overlap_groups, "csv_parts"),
     "shape_vertex_order": (shapes.shape_vertex_order, "parquet"),
@@ -83,6 +86,7 @@ JOBS = {
     "tick_time_alignment": (ticks.tick_time_alignment, "parquet"),
     "tick_window_stats_batch": (ticks.tick_window_stats_batch, "parquet"),
     "tick_quarantine": (ticks.tick_quarantine, "parquet"),
+    "tick_return_correlations": (ticks.tick_return_correlations, "csv_parts"),
     "tick_window_stats_stream": (tick_streams.tick_window_stats_stream, "parquet"),
     "tick_zscore_stream": (tick_streams.tick_zscore_stream, "parquet"),
     "tick_late_tick_audit": (tick_streams.tick_late_tick_audit, "csv"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basalt.functions.dates import format_day_month_year, parse_report_date
-from basalt.operators.sales import (exclude_status, shipped_dash_dates, status_contains,
+from basalt.operators.sales import (exclude_status, quantity_trend, shipped_dash_dates, status_contains,
                                     trailing_revenue, validate_sales, weekly_quantity)
 from basalt.sources.files import read_csv
 from basalt.sources.tables import RETAIL_ORDERS, load
@@ -44,6 +44,13 @@ def weekly_sku_quantity(spark: SparkSession, root: str) -> DataFrame:
     return weekly_quantity(shipped, "_d", "sku", "qty").orderBy("report_date", "sku")
 
 
+def sku_four_week_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Every Monday, each SKU's shipped quantity over four weeks beside that of the four weeks before."""
+    raw = load(spark, root, "retail_orders").select("order_date", "status", "sku", "qty", "order_id")
+    shipped = shipped_dash_dates(status_contains(raw, "status", "shipped"), "order_date")
+    return quantity_trend(shipped, "_d", "sku", "qty", "order_id", weeks=4).orderBy("report_date", "sku")
+
+
 def sales_report_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the raw report that cannot be typed, each with the rule it failed."""
     return validate_sales(load(spark, root, "retail_orders"))[1]
@@ -87,12 +94,12 @@ FROM cal JOIN kept ON kept.d BETWEEN cal.rd - INTERVAL 2 DAY AND cal.rd
 GROUP BY cal.rd, kept.category
 """
 
-WEEKLY_SKU_QUANTITY_SQL = """
+_SHIPPED = """
 WITH shipped AS (
   SELECT try_strptime(printf('%04d-%02d-%02d',
            2000 + CAST(split_part(order_date, '-', 3) AS INT),
            CAST(split_part(order_date, '-', 1) AS INT),
-           CAST(split_part(order_date, '-', 2) AS INT)), '%Y-%m-%d')::DATE AS d, sku, qty
+           CAST(split_part(order_date, '-', 2) AS INT)), '%Y-%m-%d')::DATE AS d, sku, qty, order_id
   FROM retail_orders
   WHERE lower(status) LIKE '%shipped%'
     AND regexp_matches(order_date, '^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$')
@@ -103,11 +110,22 @@ mondays AS (
            max(d) + INTERVAL 7 DAY, INTERVAL 7 DAY)) AS DATE) AS monday
   FROM kept
 )
-SELECT m.monday AS report_date, k.sku, CAST(sum(k.qty) AS BIGINT) AS total_quantity
+"""
+
+WEEKLY_SKU_QUANTITY_SQL = f"""{_SHIPPED}SELECT m.monday AS report_date, k.sku, CAST(sum(k.qty) AS BIGINT) AS total_quantity
 FROM mondays m JOIN kept k ON k.d >= m.monday - INTERVAL 7 DAY AND k.d < m.monday
 GROUP BY m.monday, k.sku
 """
 
+SKU_FOUR_WEEK_TREND_SQL = f"""{_SHIPPED}
+SELECT m.monday AS report_date, k.sku,
+       CAST(coalesce(sum(k.qty) FILTER (k.d >= m.monday - INTERVAL 28 DAY), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(k.qty) FILTER (k.d < m.monday - INTERVAL 28 DAY), 0) AS BIGINT) AS previous_quantity,
+       count(DISTINCT k.order_id) FILTER (k.d >= m.monday - INTERVAL 28 DAY) AS orders
+FROM mondays m JOIN kept k ON k.d >= m.monday - INTERVAL 56 DAY AND k.d < m.monday
+GROUP BY m.monday, k.sku
+"""
+
 SALES_REPORT_VALIDATION_SQL = f"""
 WITH typed AS (
   SELECT row_index, order_id, {_PARSED_DATE} AS order_date, status, sku, category, qty,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basalt.operators import outliers as O
 from basalt.operators import trips as T
+from basalt.operators.features import feature_drift
 from basalt.operators.zones import trips_touching, zone_flows
 from basalt.sources.tables import load
 
@@ -14,6 +15,8 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
 SPLIT_SEED = 42
 SPLIT_WEIGHTS = (0.8, 0.2)
+DRIFT_FEATURES = ["vendor_id", "passenger_count", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+                  "distance_m", "pickup_hour", "pickup_weekday", "pickup_day_of_year"]
 
 
 def _trips(spark, root):
@@ -158,6 +161,12 @@ def trip_log_mad_filter_approx(spark: SparkSession, root: str) -> DataFrame:
     return log_mad_clean(_trips(spark, root), exact=False)[0].select("id")
 
 
+def trip_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the trips to predict differ from the past trips that the models learn from, per feature."""
+    past, asked = (T.add_calendar_features(load(spark, root, name).withColumn("distance_m", T.distance_m())) for name in ("taxi_trips", "trip_requests"))
+    return feature_drift(past, asked, DRIFT_FEATURES).withColumnsRenamed({"known": "trips", "new": "requests"})
+
+
 _METRICS = """
 WITH m AS (
   SELECT *, 2 * 6371000.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)) AS distance_m
@@ -315,3 +324,32 @@ SELECT p.zone_id AS pickup_zone_id, d.zone_id AS dropoff_zone_id, count(*) AS tr
 FROM taxi_trips t LEFT JOIN held p ON p.id = t.id AND p.kind = 'pickup' LEFT JOIN held d ON d.id = t.id AND d.kind = 'dropoff'
 GROUP BY 1, 2
 """
+
+_DRIFT_VALUES = """
+  SELECT {side} AS side, unnest([
+    {{'f': 'vendor_id', 'x': CAST(vendor_id AS DOUBLE)}}, {{'f': 'passenger_count', 'x': passenger_count}},
+    {{'f': 'pickup_longitude', 'x': pickup_longitude}}, {{'f': 'pickup_latitude', 'x': pickup_latitude}},
+    {{'f': 'dropoff_longitude', 'x': dropoff_longitude}}, {{'f': 'dropoff_latitude', 'x': dropoff_latitude}},
+    {{'f': 'distance_m', 'x': 2 * 6371000.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END))}},
+    {{'f': 'pickup_hour', 'x': hour(pickup_datetime)}}, {{'f': 'pickup_weekday', 'x': isodow(pickup_datetime) - 1}},
+    {{'f': 'pickup_day_of_year', 'x': dayofyear(pickup_datetime)}}], recursive := true)
+  FROM (SELECT *, pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2)
+                  + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+                    * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2) AS h FROM {table})
+"""
+
+TRIP_FEATURE_DRIFT_SQL = f"""
+WITH v AS ({_DRIFT_VALUES.format(side=0, table='taxi_trips')} UNION ALL {_DRIFT_VALUES.format(side=1, table='trip_requests')}),
+t AS (
+  SELECT f, count(x) FILTER (side = 0) AS trips, count(x) FILTER (side = 1) AS requests,
+         min(x) FILTER (side = 0) AS low, max(x) FILTER (side = 0) AS high
+  FROM v GROUP BY f
+), s AS (
+  SELECT f, x, sum(count(*) FILTER (side = 0)) OVER w AS a, sum(count(*) FILTER (side = 1)) OVER w AS b,
+         count(*) FILTER (side = 1) AS here
+  FROM v WHERE x IS NOT NULL GROUP BY f, x WINDOW w AS (PARTITION BY f ORDER BY x)
+)
+SELECT f AS feature, trips, requests, max(abs(a / trips - b / requests)) AS drift,
+       CASE WHEN trips > 0 AND requests > 0 THEN CAST(coalesce(sum(here) FILTER (x < low OR x > high), 0) AS BIGINT) END AS outside_range
+FROM t LEFT JOIN s USING (f) GROUP BY f, trips, requests
+"""
