@@ -2,8 +2,8 @@
 
 Vertices are ``array<array<bigint>>`` of ``[x, y]``.  All geometry is native
 higher-order array expressions with exact integer arithmetic, so no row
-leaves the JVM.  Overlap joins avoid an all-pairs product: boxes are spread
-over a uniform grid and joined on the grid cell.
+leaves the JVM.  Overlap joins compare boxes only within cells that adapt to
+crowded places.
 """
 
 from __future__ import annotations
@@ -11,14 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basalt.functions.crowds import overlapping_boxes
 from basalt.operators.components import connected_components
 from basalt.session import stored
 
-# The base grid cell is this quantile of box extents; larger boxes live on
-# coarser levels whose cells grow by GRID_FANOUT per level.
-GRID_EXTENT_QUANTILE = 0.5
-GRID_FANOUT = 4
-
 
 def is_complete(v: Column) -> Column:
     """Exactly four vertices, none of them NULL or short."""
@@ -54,62 +50,6 @@ def bounding_boxes(shapes: DataFrame, key: str = "shape_id", vertices: str = "ve
                          F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"), *carry)
 
 
-def _grid_cell(boxes: DataFrame) -> int:
-    """Base grid cell edge: the median box extent (one approximate-quantile pass)."""
-    ext = boxes.select(F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")).alias("e"))
-    q = ext.agg(F.percentile_approx("e", GRID_EXTENT_QUANTILE, 1000)).first()[0]
-    return max(1, int(q or 1))
-
-
-def _cells(size: Column, lo_x, hi_x, lo_y, hi_y):
-    """Explode expressions for the grid cells of edge ``size`` that a box touches."""
-    return (F.sequence(F.floor(lo_x / size), F.floor(hi_x / size)),
-            F.sequence(F.floor(lo_y / size), F.floor(hi_y / size)))
-
-
-def box_overlap_candidates(boxes: DataFrame, key: str = "shape_id", carry: list[str] | None = None,
-                           cell: int | None = None) -> DataFrame:
-    """Pairs ``(a, b)`` with ``a.key < b.key`` whose boxes overlap strictly on both axes.
-
-    A multi-level grid keeps copies bounded: level ``L`` has cells of edge
-    ``cell * 4^L`` and a box lives ("home") on the first level whose cell is
-    at least its extent, touching at most four cells there.  It is also
-    copied ("probe") to every coarser level, at most four cells each.  A pair
-    meets on the home level of its coarser box, probe against home, in the
-    cell holding the lower-left corner of the two boxes' intersection, so it
-    is produced exactly once without a ``distinct`` or an all-pairs product.
-    Columns: ``a_<key>``, ``b_<key>`` and ``a_``/``b_`` copies of ``carry``.
-    """
-    carry = carry or []
-    cell = cell or _grid_cell(boxes)
-    ext = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")).cast("double")
-    level = F.when(ext <= cell, F.lit(0)).otherwise(
-        F.ceil(F.log(float(GRID_FANOUT), ext / F.lit(float(cell))))).cast("int")
-    leveled = boxes.withColumn("_level", level)
-    top = leveled.agg(F.max("_level")).first()[0] or 0
-    cols = [key, "min_x", "min_y", "max_x", "max_y", *carry]
-    copies = leveled.select(*cols, "_level", F.explode(F.sequence(F.col("_level"), F.lit(top))).alias("L"))
-    size = F.lit(cell).cast("bigint") * F.pow(F.lit(GRID_FANOUT), F.col("L")).cast("bigint")
-    xs, ys = _cells(size, F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y"))
-    cells = (copies.withColumn("_size", size).select("*", F.explode(xs).alias("gx"), ys.alias("gys"))
-             .select("*", F.explode("gys").alias("gy")).drop("gys"))
-    probe = cells.select("L", "gx", "gy", "_size", F.col("_level").alias("p_level"),
-                         *[F.col(x).alias(f"p_{x}") for x in cols])
-    home = cells.filter(F.col("L") == F.col("_level")).select(
-        "L", "gx", "gy", *[F.col(x).alias(f"h_{x}") for x in cols])
-    joined = probe.join(home, ["L", "gx", "gy"]).filter(
-        ((F.col("p_level") < F.col("L")) | (F.col(f"p_{key}") < F.col(f"h_{key}")))
-        & (F.col("p_min_x") < F.col("h_max_x")) & (F.col("h_min_x") < F.col("p_max_x"))
-        & (F.col("p_min_y") < F.col("h_max_y")) & (F.col("h_min_y") < F.col("p_max_y")))
-    ix = F.greatest("p_min_x", "h_min_x")
-    iy = F.greatest("p_min_y", "h_min_y")
-    at_home = (F.floor(ix / F.col("_size")) == F.col("gx")) & (F.floor(iy / F.col("_size")) == F.col("gy"))
-    pairs = joined.filter(at_home)
-    p_first = F.col(f"p_{key}") < F.col(f"h_{key}")
-    return pairs.select(*[F.when(p_first, F.col(f"p_{x}")).otherwise(F.col(f"h_{x}")).alias(f"a_{x}") for x in cols],
-                        *[F.when(p_first, F.col(f"h_{x}")).otherwise(F.col(f"p_{x}")).alias(f"b_{x}") for x in cols])
-
-
 _AXES = ("transform(sequence(0, 3), i -> named_struct("
          "'nx', {p}[i][1] - {p}[(i + 1) % 4][1], 'ny', {p}[(i + 1) % 4][0] - {p}[i][0]))")
 _PROJ = "transform({p}, v -> v[0] * ax.nx + v[1] * ax.ny)"
@@ -137,13 +77,13 @@ def shape_number(key: Column, prefix: str = "Shape_") -> Column:
 
 def box_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
     boxes = bounding_boxes(shapes.filter(F.col("vertices").isNotNull()), key)
-    pairs = box_overlap_candidates(boxes, key)
+    pairs = overlapping_boxes(boxes, key, [])
     return pairs.select(shape_number(F.col(f"a_{key}")).alias("shape_1"), shape_number(F.col(f"b_{key}")).alias("shape_2"))
 
 
 def _polygon_overlaps(shapes: DataFrame, key: str) -> DataFrame:
     boxes = bounding_boxes(complete_shapes(shapes), key, carry=(clockwise(F.col("vertices")).alias("ordered"),))
-    return box_overlap_candidates(boxes, key, carry=["ordered"]).filter(convex_interiors_overlap("a_ordered", "b_ordered"))
+    return overlapping_boxes(boxes, key, ["ordered"]).filter(convex_interiors_overlap("a_ordered", "b_ordered"))
 
 
 def polygon_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
@@ -167,13 +107,13 @@ def flagged_overlap_pairs(shapes: DataFrame, key: str = "shape_id") -> DataFrame
     """Every strict box-overlap pair with a ``polygon`` flag for a true interior overlap.
 
     Two convex shapes whose interiors share area have boxes that overlap
-    strictly, so the polygon pairs are a subset of the box pairs and one grid
+    strictly, so the polygon pairs are a subset of the box pairs and one
     join serves both.  Shapes with a missing or short vertex have a box but
     no polygon, so their pairs are never flagged.
     """
     v = F.col("vertices")
     boxes = bounding_boxes(shapes.filter(v.isNotNull()), key, carry=(F.when(is_complete(v), clockwise(v)).alias("ordered"),))
-    pairs = box_overlap_candidates(boxes, key, carry=["ordered"])
+    pairs = overlapping_boxes(boxes, key, ["ordered"])
     both = F.col("a_ordered").isNotNull() & F.col("b_ordered").isNotNull()
     poly = F.when(both, convex_interiors_overlap("a_ordered", "b_ordered")).otherwise(F.lit(False))
     return pairs.select(shape_number(F.col(f"a_{key}")).alias("shape_1"),

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from basalt.functions.crowds import overlapping_boxes
 from basalt.functions.quantiles import exact_quantiles
 from basalt.operators import shapes as S
 from basalt.operators import trips as T
@@ -146,7 +147,7 @@ def test_box_pairs_with_mixed_sizes_match_brute_force(spark):
     boxes.append(("Shape_900", -5000, -5000, 5000, 5000))
     boxes.append(("Shape_901", 0, 0, 0, 10))  # zero width: overlaps nothing
     df = spark.createDataFrame(boxes, "shape_id string, min_x long, min_y long, max_x long, max_y long")
-    got = {(r.a_shape_id, r.b_shape_id) for r in S.box_overlap_candidates(df, cell=2).collect()}
+    got = {(r.a_shape_id, r.b_shape_id) for r in overlapping_boxes(df, "shape_id", [], crowd=2).collect()}
     want = set()
     for a in boxes:
         for b in boxes:
