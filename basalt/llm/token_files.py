@@ -24,6 +24,7 @@ ORC_OPTIONS = {
     "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20),
     "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zstd",
 }
+COLUMNS = "doc_id long, part int, start long, size long, ids array<int>"
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
 _LETTER[65:91] = True
@@ -90,9 +91,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     """Write every document's token ids to ORC files under ``path``, in ascending doc_id order.
 
     Columns: doc_id, part (the file's place in the order), start (ids before the
-    document in its file), ids.  Null texts hold ``end_id`` alone.  Rows without a
-    doc_id come first; rows that share one are ordered by text.  Other columns are
-    not read; an empty table gives an empty data set.
+    document in its file), size (its number of ids), ids.  Null texts hold ``end_id``
+    alone.  Rows without a doc_id come first; rows that share one are ordered by a hash
+    of their text, so that many of them are spread over several files.  Other columns
+    are not read; an empty table gives an empty data set.
     """
 
     def encoded(batches):
@@ -102,17 +104,18 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
                 ids = encode_texts(rows, tokenizer_path, end_id)
                 ends = at + ids.offsets.to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(rows.offset - batch.column(1).offset, len(rows)), pa.array(np.full(len(rows), part, np.int32)), pa.array(ends[:-1]), ids],
-                    ["doc_id", "part", "start", "ids"])
+                    [batch.column(0).slice(rows.offset - batch.column(1).offset, len(rows)), pa.array(np.full(len(rows), part, np.int32)), pa.array(ends[:-1]), pa.array(np.diff(ends)), ids],
+                    ["doc_id", "part", "start", "size", "ids"])
                 at = int(ends[-1])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encoded, "doc_id long, part int, start long, ids array<int>").write.options(**ORC_OPTIONS).orc(path)
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order, "text")
+    ordered.mapInArrow(encoded, COLUMNS).write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a set of token files: doc_id, part, start (in the file), ids."""
-    return spark.read.schema("doc_id long, part int, start long, ids array<int>").orc(path)
+    """The documents of a set of token files: doc_id, part, start (in the file), size, ids."""
+    return spark.read.schema(COLUMNS).orc(path)
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -124,16 +127,16 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     def summed(batches):
         for batch in batches:
-            ids = batch.column(3)
+            ids = batch.column(4)
             ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
             data = memoryview(np.ascontiguousarray(ids.flatten().to_numpy(), "<i4")).cast("B")
             sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(np.diff(ends).astype(np.int64)), pa.array(sums, pa.int64())],
+                [*batch.columns[:4], pa.array(sums, pa.int64())],
                 ["doc_id", "part", "start", "n_tokens", "ids_crc32"])
 
     rows = read_token_files(spark, path).mapInArrow(summed, "doc_id long, part int, start long, n_tokens long, ids_crc32 long")
     # One row per file, so the running sum over all of them stays small.
-    totals = read_token_files(spark, path).groupBy("part").agg(F.max(F.col("start") + F.size("ids")).alias("size"))
+    totals = read_token_files(spark, path).groupBy("part").agg(F.max(F.col("start") + F.col("size")).alias("size"))
     before = totals.select("part", F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     return rows.join(before, "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
