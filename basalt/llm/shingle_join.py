@@ -17,11 +17,14 @@ Sets with equal shingles are one node throughout, however many documents hold th
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shuffles_removed
 from .arrays import LOWER, WHITE, flat, gram_hashes, mix, rows_of, slices, span_hashes, spans
 from .components import connected_components, smallest_reached
 
@@ -29,6 +32,10 @@ BITS = 52
 #: Shingles and sets of a block, on average.
 BLOCK, BLOCK_SETS = 1 << 20, 2048
 LOCAL_KEYS = 1 << 21
+#: How often the sets are sent at once, on average, to be compared with other blocks.
+COPIES = 2
+#: Nodes and keys are counted by so many of their bits.
+SHORT = 32
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +116,7 @@ class Cuts:
 
 
 DOCUMENTS = "doc_id long, text_key long, n_shingles long, node long, need int"
-KEYS = "bucket int, keys binary, nodes binary, counts binary, shared binary, edges binary"
+KEYS = "bucket int, keys binary, nodes binary, counts binary, found binary"
 
 
 def _nodes(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -157,29 +164,33 @@ def _shared(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.unique(nodes[distinct & (np.bincount(group, distinct)[group] > 1)], return_counts=True)
 
 
-def _keys(sets: DataFrame, read, percent: int, buckets: int) -> DataFrame:
-    """Fragment keys by bucket, with what a task finds among its own sets: edges, and keys that nodes share.
+def _keys(sets: DataFrame, read, percent: int, buckets: int, edges: bool) -> DataFrame:
+    """Fragment keys by bucket, with what a task finds among its own sets: edges, or keys that nodes share.
 
     ``read`` turns a batch of ``sets`` into (count, hashes, node) parts.  Keys leave a
     task once each, however many of its sets share them.  In each bucket they are ordered
-    by node, which is stored once with the number of its keys.
+    by node, which is stored once with the number of its keys.  Without ``edges``, where
+    all sets' keys are sent, both have 32 bits: a key may then count as shared by chance.
     """
 
     def release(held) -> pa.RecordBatch:
         keys, nodes = (np.concatenate(x) for x in zip(*held))
         order = np.lexsort((nodes, keys))
         keys, nodes = keys[order], nodes[order]
-        found = [np.stack(_shared(keys, nodes)), np.stack(_equal(keys, nodes)[1:])]
-        first = _equal(keys, nodes)[0]
+        first, *pairs = _equal(keys, nodes)
+        found = np.stack(pairs if edges else _shared(keys, nodes))
         keys, nodes = keys[first], nodes[first]
         bucket = keys % np.uint64(buckets)
+        if not edges:
+            found[0] &= (1 << SHORT) - 1
+            keys, nodes = (keys >> np.uint64(64 - SHORT)).astype(np.uint32), nodes.astype(np.uint32)
         order = np.lexsort((nodes, bucket))
         parts = np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
         owners = [np.unique(nodes[part], return_counts=True) for part in parts]
         binary = lambda items: pa.array([x.tobytes() for x in items], pa.binary())
         return pa.RecordBatch.from_arrays(
             [pa.array(np.arange(buckets, dtype=np.int32)), binary(keys[part] for part in parts), binary(n for n, _ in owners), binary(c.astype(np.uint32) for _, c in owners),
-             *(binary(pairs[:, k::buckets] for k in range(buckets)) for pairs in found)], ["bucket", "keys", "nodes", "counts", "shared", "edges"])
+             binary(found[:, k::buckets] for k in range(buckets))], ["bucket", "keys", "nodes", "counts", "found"])
 
     def scan(batches):
         held, waiting, seen = [], 0, set()
@@ -204,19 +215,20 @@ def _met(keys: DataFrame, edges: bool) -> DataFrame:
     """What nodes have in common over all tasks.
 
     With ``edges``, pairs (a, b) of connected nodes, one for each node of a bucket; else
-    each node (a) and how many of its keys another node has (b), in parts to be summed.
+    each node's last 32 bits (a) and how many of its keys another node has (b), in parts to be summed.
     """
+    key, node = (np.uint64, np.int64) if edges else (np.uint32, np.uint32)
 
     def match(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()])
-        nodes = np.concatenate([np.repeat(np.frombuffer(x, np.int64), np.frombuffer(n, np.uint32)) for x, n in zip(table["nodes"].to_pylist(), table["counts"].to_pylist())])
+        keys = np.concatenate([np.frombuffer(x, key) for x in table["keys"].to_pylist()])
+        nodes = np.concatenate([np.repeat(np.frombuffer(x, node), np.frombuffer(n, np.uint32)) for x, n in zip(table["nodes"].to_pylist(), table["counts"].to_pylist())])
         order = np.lexsort((nodes, keys))
         a, b = _equal(keys[order], nodes[order])[1:] if edges else _shared(keys[order], nodes[order])
-        known = np.concatenate([np.frombuffer(x, np.int64).reshape(2, -1) for x in table["edges" if edges else "shared"].to_pylist()], 1)
-        a, b = np.append(a, known[0]), np.append(b, known[1])
+        known = np.concatenate([np.frombuffer(x, np.int64).reshape(2, -1) for x in table["found"].to_pylist()], 1)
+        a, b = np.append(a.astype(np.int64), known[0]), np.append(b, known[1])
         return pa.table(dict(zip("ab", smallest_reached(a, b) if edges else (a, b))))
 
-    return keys.drop("shared" if edges else "edges").groupBy("bucket").applyInArrow(match, "a long, b long")
+    return keys.groupBy("bucket").applyInArrow(match, "a long, b long")
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], fragment: int = 2048) -> np.ndarray:
@@ -229,7 +241,8 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray], fragment: int = 20
     order = np.argsort(place, kind="stable")
     first = np.cumsum(times) - times
     sorted_owner = owner[order]
-    holders = np.add.reduceat(mix(sorted_owner.astype(np.uint64)), first) if len(first) else np.zeros(0, np.uint64)
+    # Counted from 1, as mix(0) is 0 and would hide the first owner.
+    holders = np.add.reduceat(mix(sorted_owner.astype(np.uint64) + np.uint64(1)), first) if len(first) else np.zeros(0, np.uint64)
     # Owners are in order, so a shingle of both sides has its first on the left and its last on the right.
     both = np.flatnonzero((sorted_owner[first] < len(left)) & (sorted_owner[first + times - 1] >= len(left)))
     _, one, weight = np.unique(holders[both], return_index=True, return_counts=True)
@@ -314,6 +327,11 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     Other columns are not read.  Intermediate tables go to ``folder``, which must be
     new and shared by all executors.
     """
+    with shuffles_removed(docs.sparkSession):
+        return _near_duplicates(docs, folder, size, percent)
+
+
+def _near_duplicates(docs: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     _documents(docs, size, percent).write.parquet(f"{folder}/documents")
@@ -331,9 +349,11 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     # A set that shares too few fragments with all others together has no link.  This
     # leaves out documents that only have passages in common.  One document stands for
     # each set that is left.
-    met = _met(_keys(docs.select("text"), from_texts, percent, buckets), False).groupBy(F.col("a").alias("node")).agg(F.sum("b").alias("met"))
+    met = _met(_keys(docs.select("text"), from_texts, percent, buckets, False), False).groupBy(F.col("a").alias("short")).agg(F.sum("b").alias("met"))
     chosen = rows.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.max("n_shingles").alias("n"), F.min("need").alias("need"))
-    chosen.join(met, "node").where("met >= need").select("node", "n", "row.*").write.parquet(f"{folder}/chosen")
+    # Nodes that agree in the bits they were counted by may have hidden each other, so they all stay.
+    chosen = chosen.withColumn("short", F.col("node").bitwiseAND((1 << SHORT) - 1)).withColumn("alike", F.count("*").over(Window.partitionBy("short")))
+    chosen.join(met, "short", "left").where("met >= need or alike > 1").select("node", "n", "row.*").write.parquet(f"{folder}/chosen")
     chosen = spark.read.schema("node long, n long, doc_id long, text_key long").parquet(f"{folder}/chosen")
 
     def read_sets(batches):
@@ -350,16 +370,34 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     sets = spark.read.schema("node long, shingles binary").parquet(f"{folder}/sets")
 
     # A hash deals the sets of a family to as many blocks as their total size asks for,
-    # so no family is ordered in one task.
-    families = connected_components(_met(_keys(sets, from_sets, percent, buckets), True), f"{folder}/candidates")
+    # so no family is ordered in one task.  Similar sets are in the same size class or in
+    # neighbouring ones, so a family of several blocks is cut into these first, and only
+    # their blocks are compared.
+    families = connected_components(_met(_keys(sets, from_sets, percent, buckets, True), True), f"{folder}/candidates")
     families = families.union(families.select(F.col("component").alias("node"), "component").distinct())
     members = chosen.join(families, "node").select("node", "n", F.col("component").alias("family"))
-    blocks = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS)).alias("blocks"))
-    members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    pairs = sets.join(members, "node").withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "family", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "shingles")
-    _links(pairs.withColumn("bin", F.pmod(F.xxhash64("family", "low", "high"), F.lit(4 * buckets))), percent).write.parquet(f"{folder}/links")
-    links = spark.read.schema("node long, other long, links long").parquet(f"{folder}/links")
+    load = F.ceil(F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS))
+    large = members.groupBy("family").agg((load > 1).alias("large"))
+    members = members.join(large, "family").withColumn("class", F.when(F.col("large"), F.floor(F.log("n") / math.log(101 / percent))).otherwise(0)).drop("large")
+    beside = lambda k: F.coalesce(F.max("blocks").over(Window.partitionBy("family").orderBy("class").rangeBetween(k, k)), F.lit(0))
+    blocks = members.groupBy("family", "class").agg(load.alias("blocks")).select("*", beside(-1).alias("below"), beside(1).alias("above"))
+    members.join(blocks, ["family", "class"]).write.parquet(f"{folder}/members")
+    members = spark.read.schema("family long, class long, node long, n long, blocks long, below long, above long").parquet(f"{folder}/members")
+
+    # A set goes to every block that it is compared with.  Where these are many, it takes
+    # turns, and no more than a few copies are on disk at a time.
+    copies = members.agg(F.sum(F.col("n") * (F.col("below") + F.col("blocks") + F.col("above"))) / F.sum("n")).first()[0]
+    turns = math.ceil((copies or 1) / COPIES)
+    number = lambda step, k: (F.col("class") + step) * (1 << 32) + k
+    at = F.col("at")
+    other = F.when(at < F.col("below"), number(-1, at)).when(at < F.col("below") + F.col("blocks"), number(0, at - F.col("below"))).otherwise(number(1, at - F.col("below") - F.col("blocks")))
+    pairs = members.withColumn("block", number(0, F.pmod(F.xxhash64("node"), F.col("blocks")))).withColumn("at", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("below + blocks + above - 1"))))
+    pairs = pairs.withColumn("with", other).select("family", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node")
+    for turn in range(turns):
+        now = pairs.where(F.pmod(F.hash("family", "low", "high"), F.lit(turns)) == turn)
+        now = sets.join(now, "node").withColumn("bin", F.pmod(F.xxhash64("family", "low", "high"), F.lit(4 * buckets)))
+        _links(now, percent).write.parquet(f"{folder}/links/turn={turn}")
+    links = spark.read.schema("node long, other long, links long").parquet(*(f"{folder}/links/turn={turn}" for turn in range(turns)))
 
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")), f"{folder}/groups")
     nodes = links.groupBy("node").agg(F.sum("links").alias("n_links")).join(groups, "node", "left")
