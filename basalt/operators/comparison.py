@@ -21,6 +21,15 @@ def _parts(schema: T.StructType, columns: list[str]) -> list[Column]:
     return parts
 
 
+def _brief(schema: T.StructType, key: list[str]) -> Column:
+    """``row`` with a hash for each text outside the key: a task that counts equal rows holds many of them."""
+    def cell(name: str) -> Column:
+        value = F.col("row").getField(name)
+        text = isinstance(schema[name].dataType, (T.StringType, T.BinaryType)) and name not in key
+        return (F.when(value.isNotNull(), F.xxhash64(value)) if text else value).alias(name)
+    return F.struct(*map(cell, schema.names))
+
+
 def _signed(digest: Column, sign: Column) -> Column:
     return F.sum(digest.cast("decimal(20,0)") * sign)
 
@@ -49,7 +58,7 @@ def compare_tables(earlier: DataFrame, later: DataFrame, key: list[str], ranges:
     whole = _parts(earlier.schema, columns)
     sums = [_signed(F.xxhash64(*whole), side).alias("long"), _signed(F.hash(*whole), side).alias("short")]
     differing = both.groupBy("range").agg(*sums, F.sum(side).alias("rows")).where("long != 0 or short != 0 or rows != 0").select("range")
-    rows = both.join(F.broadcast(differing), "range").groupBy("row").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    rows = both.join(F.broadcast(differing), "range").select(_brief(earlier.schema, key).alias("row"), "old", "new").groupBy("row").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
 
     lone = F.when(F.col("new") == 0, -1).when(F.col("old") == 0, 1).otherwise(0)
     moved = [_signed(F.xxhash64(*_parts(earlier.schema, [c])), lone).alias(f"moved_{i}") for i, c in enumerate(rest)]

@@ -4,8 +4,9 @@ import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from basalt.operators.comparison import compare_tables
+from basalt.operators.comparison import _brief, compare_tables
 from basalt.operators.features import feature_drift
 from basalt.operators.itemsets import itemset_support
 from basalt.operators.sales import quantity_trend
@@ -32,6 +33,13 @@ def test_compare_tables(spark, ranges):
     assert changes(spark, [], [], ranges=ranges) == {}
 
 
+def test_long_texts_are_not_held_to_count_equal_rows(spark):
+    rows = spark.createDataFrame([(1, "x" * 5000, None, ["p"])], ROWS).select(F.struct("*").alias("row"))
+    row = rows.select(_brief(rows.schema["row"].dataType, ["k"]).alias("row")).select("row.*")
+    assert row.dtypes == [("k", "bigint"), ("a", "bigint"), ("b", "bigint"), ("c", "array<string>")]
+    assert row.first()["b"] is None
+
+
 @pytest.mark.parametrize("few", [0, 2, 64])
 def test_itemset_support(spark, few):
     rng = np.random.default_rng(3)
