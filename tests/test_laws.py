@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from basalt.operators.ticks import WINDOWS, decode_ticks
 from basalt.plans import cards, tick_streams, trip_models, trips
 from basalt.sources.tables import load
 from tests.oracle import duck
@@ -114,5 +115,14 @@ def test_late_tick_audit_matches_the_lateness_model(spark, root):
     rows = tick_streams.tick_late_tick_audit(spark, root).collect()
     symbols = {r.symbol for r in rows}
     assert len(rows) == 6 * len(symbols)
+    # The second half of the feed comes when the first has moved the watermark; what is in a closed hour by then is late.
+    feed = load(spark, root, "tick_feed")
+    half = feed.approxQuantile("msg_offset", [0.5], 0.01)[0]
+    ticks = decode_ticks(feed)[0].selectExpr("msg_offset", "symbol", "unix_millis(ts) ms").collect()
+    mark = max(t.ms for t in ticks if t.msg_offset <= half) - 10_000
+    late = [t for t in ticks if t.msg_offset > half and t.ms - t.ms % 3_600_000 + 3_600_000 <= mark]
     for r in rows:
-        assert r.dropped_ticks == r.ticks - r.streamed == r.expected_drops
+        width = dict(WINDOWS)[r.window]
+        mine = [t.ms - t.ms % width for t in late if t.symbol == r.symbol]
+        assert r.ticks == sum(t.symbol == r.symbol for t in ticks)
+        assert (r.late_ticks, r.windows_with_late_ticks) == (len(mine), len(set(mine)))
