@@ -36,6 +36,9 @@ LOCAL_KEYS = 1 << 21
 COPIES = 2
 #: Nodes and keys are counted by so many of their bits.
 SHORT = 32
+#: Fragment keys are dealt to so many buckets at least.  Each bucket tells of a set once, so their number must
+#: not follow that of the shuffle partitions: more of these for more documents would mean more rows for each set.
+BUCKETS = 256
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -333,7 +336,8 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
 
 def _near_duplicates(docs: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
-    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(BUCKETS, partitions)
     _documents(docs, size, percent).write.parquet(f"{folder}/documents")
     rows = spark.read.schema(DOCUMENTS).parquet(f"{folder}/documents")
 
@@ -373,7 +377,9 @@ def _near_duplicates(docs: DataFrame, folder: str, size: int, percent: int) -> D
     # so no family is ordered in one task.  Similar sets are in the same size class or in
     # neighbouring ones, so a family of several blocks is cut into these first, and only
     # their blocks are compared.
-    families = connected_components(_met(_keys(sets, from_sets, percent, buckets, True), True), f"{folder}/candidates")
+    # Most buckets find the same edges.
+    edges = _met(_keys(sets, from_sets, percent, buckets, True), True).distinct()
+    families = connected_components(edges, f"{folder}/candidates")
     families = families.union(families.select(F.col("component").alias("node"), "component").distinct())
     members = chosen.join(families, "node").select("node", "n", F.col("component").alias("family"))
     load = F.ceil(F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS))
@@ -395,7 +401,7 @@ def _near_duplicates(docs: DataFrame, folder: str, size: int, percent: int) -> D
     pairs = pairs.withColumn("with", other).select("family", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node")
     for turn in range(turns):
         now = pairs.where(F.pmod(F.hash("family", "low", "high"), F.lit(turns)) == turn)
-        now = sets.join(now, "node").withColumn("bin", F.pmod(F.xxhash64("family", "low", "high"), F.lit(4 * buckets)))
+        now = sets.join(now, "node").withColumn("bin", F.pmod(F.xxhash64("family", "low", "high"), F.lit(4 * partitions)))
         _links(now, percent).write.parquet(f"{folder}/links/turn={turn}")
     links = spark.read.schema("node long, other long, links long").parquet(*(f"{folder}/links/turn={turn}" for turn in range(turns)))
 

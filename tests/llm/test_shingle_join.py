@@ -54,3 +54,23 @@ def test_more_buckets_hardly_take_more_bytes(spark):
     keys = sum(len(r["keys"]) for r in rows)
     assert keys and sum(len(r["keys"]) + len(r["nodes"]) for r in rows) <= 2 * keys
     assert keys == 4 * sum(np.frombuffer(r["counts"], np.uint32).sum() for r in rows)
+
+
+def test_rows_per_set_do_not_follow_the_shuffle_partitions(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(texts(60))), "doc_id long, text string").coalesce(1)
+    met, rows = shingle_join._met, []
+
+    def counted(keys, edges):
+        found = met(keys, edges)
+        rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(shingle_join, "_met", counted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (2, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            shingle_join.near_duplicates(docs, work_folder(spark, "shingles-test"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert min(rows) > 0 and rows[:2] == rows[2:]
