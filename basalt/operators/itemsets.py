basket_bundle_support: move item sets as short lists of numbers

Symptom: The job shuffled about a hundred times what it reads. Every level of the search moved all candidates and all baskets, as lists of texts and in several copies.
Evidence: Over 807,871 basket lines (2.3 MB of Parquet) it wrote 251 MB and read 243 MB of shuffle, and read 7,480,541 rows in all stages. At the first level all candidates went to one task.
Fix: Items are numbered from the rarest on and sets hold the numbers. Each level's nodes are written first, so candidates stay where they are while the nodes are few, and only baskets at crowded nodes go on. clean_items gathers items per transaction, which saves the next shuffle by transaction. The number of equal baskets travels with each set instead of being joined at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 779 -> 676 s, shuffle 1.91 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 805 -> 226 MB; at 6 GB of input CPU 2638 -> 1854 s, shuffle 13.62 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.87 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 807 -> 453 MB; with hot keys, at 1 GB of input CPU 825 -> 574 s, shuffle 1.43 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.28 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 738 -> 193 MB.

@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basalt.functions.prefix import running_totals
 from basalt.session import stored
 
 
@@ -55,39 +56,46 @@ def association_rules(itemsets: DataFrame, baskets: int) -> DataFrame:
         (F.col("support_count").cast("double") * F.lit(baskets) / both).alias("lift"))
 
 
-def itemset_support(baskets: DataFrame, txn: str, item: str, candidates: DataFrame, few: int = 64) -> DataFrame:
+def itemset_support(baskets: DataFrame, txn: str, item: str, candidates: DataFrame, few: int = 64, keep: tuple[str, ...] = ()) -> DataFrame:
     """Number of baskets that hold every item of each candidate set.
 
     ``baskets`` is ``(txn, item)`` with items distinct per basket; ``candidates`` has
     ``items array<string>``, returned sorted, once per set, with 0 where no basket holds
-    it; empty sets are left out.
+    it; empty sets are left out.  ``keep`` names columns of the candidates to return as
+    well; equal sets must agree in them.
 
-    Candidates form a prefix tree with each set's rarest item first.  All baskets walk
-    down the tree together, one level per pass: a basket keeps only the items that may
+    Items are numbered from the rarest on, and sets are short lists of these numbers until
+    the end.  Candidates form a prefix tree with each set's rarest item first.  All baskets
+    walk down the tree together, one level per pass: a basket keeps only the items that may
     still follow, and baskets that have become equal go on as one row with a count.  So a
     popular item, which comes last, causes few rows.  Below a node with at most ``few``
-    candidates these are compared with the baskets that have reached it.
+    candidates these are compared with the baskets that have reached it, and only baskets at
+    the other nodes go on.  Each level's nodes are written first, so that Spark knows their
+    size and moves baskets and candidates to them only if they are many.
     """
     lines = baskets.select(F.col(txn).alias("txn"), F.col(item).alias("item"))
-    counts = stored(lines.groupBy("item").agg(F.count("*").alias("n")), "item-counts")
-    rarest_first = F.transform(F.array_sort(F.collect_list(F.struct("n", "item"))), lambda x: x["item"]).alias("rest")
-    root = F.array().cast("array<string>").alias("node")
-    wanted = stored(candidates.select(F.sort_array(F.array_distinct("items")).alias("items")).where("size(items) > 0").distinct(), "itemsets")
-    known = wanted.select("items", F.explode("items").alias("item")).join(counts, "item").groupBy("items").agg(rarest_first)
-    tree = stored(known.where("size(rest) = size(items)").select("items", root, "rest"), "itemset-tree")
-    held = lines.join(counts, "item").groupBy("txn").agg(rarest_first).groupBy("rest").agg(F.count("*").alias("n"))
-    held = stored(held.select(root, "rest", "n"), "itemset-baskets")
+    rarity = lines.groupBy("item").agg(F.count("*").alias("n")).select("item", F.struct("n", "item").alias("rarity"))
+    numbers = stored(running_totals(rarity, [], "rarity", []).select("item", F.col("rank").cast("int").alias("number")), "item-numbers")
+    rarest_first = F.sort_array(F.collect_set("number")).alias("rest")
+    root = F.array().cast("array<int>").alias("node")
+    wanted = candidates.select(F.sort_array(F.array_distinct("items")).alias("items"), *keep).withColumn("item", F.explode("items"))
+    wanted = stored(wanted.join(numbers, "item", "left").groupBy("items").agg(rarest_first, *[F.first(c).alias(c) for c in keep]), "itemsets")
+    tree = wanted.where("size(rest) = size(items)").select(root, "rest")
+    held = lines.join(numbers, "item").groupBy("txn").agg(rarest_first).select(root, "rest", F.lit(1).cast("bigint").alias("n"))
     found = []
     while not tree.isEmpty():
-        sizes = tree.where("size(rest) > 0").groupBy("node").agg((F.count("*") > few).alias("many"))
-        tree = stored(tree.join(sizes, "node", "left").withColumn("deeper", F.expr("size(rest) > 0 and many")).drop("many"), "itemset-tree")
-        here = tree.where("not deeper").select("node", "items", F.col("rest").alias("needed"))
+        nodes = stored(tree.groupBy("node").agg((F.count_if(F.size("rest") > 0) > few).alias("many")), "itemset-nodes")
+        tree = tree.join(nodes, "node")
+        held = stored(held.join(nodes, "node").groupBy("node", "rest", "many").agg(F.sum("n").alias("n")), "itemset-baskets")
+        here = stored(tree.where("not many or size(rest) = 0").select("node", F.col("rest").alias("needed")), "itemset-leaves")
         hits = held.join(here, "node").where(F.size(F.array_except("needed", "rest")) == 0)
-        found.append(stored(hits.groupBy("items").agg(F.sum("n").alias("n")), "itemset-hits"))
-        tree = stored(tree.where("deeper").select("items", F.expr("concat(node, slice(rest, 1, 1))").alias("node"), F.expr("slice(rest, 2, size(rest))").alias("rest")), "itemset-tree")
-        steps = held.select("node", "rest", "n", F.posexplode("rest").alias("at", "next"))
-        steps = steps.select(F.expr("concat(node, array(next))").alias("node"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "n")
-        held = stored(steps.join(tree.select("node").distinct(), "node", "left_semi").groupBy("node", "rest").agg(F.sum("n").alias("n")), "itemset-baskets")
+        found.append(hits.select(F.concat("node", "needed").alias("rest"), "n"))
+        tree = tree.where("many and size(rest) > 0")
+        tree = stored(tree.select(F.expr("concat(node, slice(rest, 1, 1))").alias("node"), F.expr("slice(rest, 2, size(rest))").alias("rest")), "itemset-tree")
+        steps = held.where("many").select("node", "rest", "n", F.posexplode("rest").alias("at", "next"))
+        held = steps.select(F.expr("concat(node, array(next))").alias("node"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "n")
     if not found:
-        return wanted.select("items", F.lit(0).cast("bigint").alias("support_count"))
-    return wanted.join(reduce(DataFrame.union, found), "items", "left").select("items", F.coalesce("n", F.lit(0)).cast("bigint").alias("support_count"))
+        return wanted.select("items", *keep, F.lit(0).cast("bigint").alias("support_count"))
+    support = reduce(DataFrame.union, found).groupBy("rest").agg(F.sum("n").alias("n"))
+    known = F.when(F.size("rest") == F.size("items"), F.coalesce("n", F.lit(0))).otherwise(0)
+    return wanted.join(support, "rest", "left").select("items", *keep, known.cast("bigint").alias("support_count"))

@@ -55,10 +55,10 @@ def basket_association_rules(spark: SparkSession, root: str, min_support: float
 
 def basket_bundle_support(spark: SparkSession, root: str) -> DataFrame:
     """For every set of items that someone bought as a whole basket: baskets with just these items, and baskets that hold them all."""
-    items = stored(B.clean_items(_lines(spark, root), "txn", "item"), "basket-items")
-    whole = items.groupBy("txn").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    bundles = stored(whole.groupBy("items").agg(F.count("*").alias("exact_baskets")), "bundles")
-    return bundles.join(itemset_support(items, "txn", "item", bundles), "items")
+    items = B.clean_items(_lines(spark, root), "txn", "item")
+    whole = stored(items.groupBy("txn").agg(F.sort_array(F.collect_list("item")).alias("items")), "baskets")
+    bundles = whole.groupBy("items").agg(F.count("*").alias("exact_baskets"))
+    return itemset_support(whole.select("txn", F.explode("items").alias("item")), "txn", "item", bundles, keep=("exact_baskets",))
 
 
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"

@@ -57,6 +57,14 @@ def test_itemset_support_without_baskets(spark):
     assert [tuple(r) for r in itemset_support(baskets, "txn", "item", sets).collect()] == [(["a"], 0)]
 
 
+def test_itemset_support_returns_columns_of_the_candidates(spark):
+    baskets = spark.createDataFrame([("t1", "a"), ("t1", "b"), ("t2", "b"), (None, "b"), ("t3", None)], "txn string, item string")
+    rows = [(["b", "a"], 5), (["a", "b"], 5), (["b"], 6), (["b", None], 7), (["c"], None), ([], 8), (None, 9)]
+    found = itemset_support(baskets, "txn", "item", spark.createDataFrame(rows, "items array<string>, sold int"), keep=("sold",))
+    assert found.columns == ["items", "sold", "support_count"]
+    assert sorted(map(tuple, found.collect()), key=str) == [(["a", "b"], 5, 1), (["b"], 6, 3), (["c"], None, 0), ([None, "b"], 7, 0)]
+
+
 def test_quantity_trend_equals_plain_windows(spark):
     rng = np.random.default_rng(4)
     start = datetime.date(2024, 1, 1)
