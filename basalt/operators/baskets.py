pair_support_counts: form pairs where each basket lies

Symptom: The job shuffled far more than it reads: basket lines were moved once to count a basket's items, again to add that count, and twice more to join every basket with itself.
Evidence: Over 807,871 basket lines (2.3 MB of Parquet) it wrote 55 MB and read 68 MB of shuffle, in 10 exchanges with 3 sort-merge joins.
Fix: A basket's items are gathered in one sorted list and paired there, without a join. Only baskets of more than 512 items are cut into blocks and dealt over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 314 s, shuffle 0.70 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 206 -> 101 MB; at 6 GB of input CPU 1449 -> 756 s, shuffle 4.12 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.43 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 454 -> 302 s, shuffle 0.66 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 203 -> 101 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from basalt.functions.text import strip_ws
 from basalt.session import stored
 
-# Largest number of distinct items of one basket handled in a single join block
-# when pairs are formed; bigger baskets are split into blocks of about this size.
+# Largest number of distinct items of one basket whose pairs are formed in one go;
+# bigger baskets are split into blocks of this size.
 PAIR_BLOCK_ITEMS = 512
 
 
@@ -72,28 +72,27 @@ def distinct_items(lines: DataFrame, item: str) -> DataFrame:
 def pair_support(lines: DataFrame, txn: str, item: str, block: int = PAIR_BLOCK_ITEMS) -> DataFrame:
     """Baskets holding each co-occurring pair of different items, with the basket total.
 
-    Pairs come from a self-join of ``(txn, item)`` on the basket.  A basket
-    with ``n`` items is cut into ``k = ceil(n / block)`` hash chunks and the
-    join key is ``(txn, chunk_i, chunk_j)`` with ``i <= j``; each row is copied
-    to the ``k`` blocks it takes part in.  Every task then forms at most about
-    ``block^2`` pairs, so one enormous basket is spread over many tasks
-    instead of landing in one.  Pair counts are combined map-side before the
-    final shuffle on the pair.
+    Each basket's items are gathered in one sorted list, and its pairs are formed where
+    the list is.  A list of more than ``block`` items is cut into blocks, and every two
+    blocks (and each block with itself) are dealt out as one row of at most ``block^2``
+    pairs, so one enormous basket is spread over many tasks instead of landing in one.
+    Pair counts are combined map-side before the final shuffle on the pair.
     """
-    items = clean_items(lines, txn, item)
-    # Written first, so that the join can split the items of one enormous basket.
-    sizes = stored(items.groupBy("txn").agg(F.count("*").alias("n")), "basket-sizes")
-    chunked = (items.join(sizes, "txn")
-               .withColumn("k", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block))).cast("int"))
-               .withColumn("chunk", F.pmod(F.xxhash64("item"), F.col("k")).cast("int")))
-    left = chunked.select("txn", F.col("item").alias("a"), F.col("chunk").alias("ci"),
-                          F.explode(F.sequence(F.col("chunk"), F.col("k") - 1)).alias("cj"))
-    right = chunked.select("txn", F.col("item").alias("b"), F.col("chunk").alias("cj"),
-                           F.explode(F.sequence(F.lit(0), F.col("chunk"))).alias("ci"))
-    joined = (left.join(right, ["txn", "ci", "cj"])
-              .filter((F.col("ci") < F.col("cj")) | (F.col("a") < F.col("b"))))
-    counts = (joined.groupBy(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"))
-              .agg(F.count("*").alias("baskets")))
+    gathered = clean_items(lines, txn, item).groupBy("txn").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    # Written first, as ordinary baskets stay where they are and only enormous ones are dealt out.
+    found = stored(gathered.where(F.col("txn").isNotNull() & (F.size("items") > 1)), "baskets")
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(block))
+    # A stated number of tasks, as few bytes of blocks make many pairs.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    cut = (found.where(F.size("items") > block).select("txn", "items", F.explode(starts).alias("i"))
+           .select("txn", "items", "i", F.explode(F.sequence("i", F.size("items"), F.lit(block))).alias("j"))
+           .select("txn", "i", "j", F.slice("items", F.col("i"), F.lit(block)).alias("left"),
+                   F.slice("items", F.col("j"), F.lit(block)).alias("right"))
+           .repartition(tasks, "txn", "i", "j").select("left", "right"))
+    whole = found.where(F.size("items") <= block).select(F.col("items").alias("left"), F.col("items").alias("right"))
+    pairs = (whole.union(cut).select(F.explode("left").alias("item_a"), "right")
+             .select("item_a", F.explode("right").alias("item_b")).where("item_a < item_b"))
+    counts = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
     total = lines.select(F.countDistinct(F.col(txn))).first()[0]
     return counts.withColumn("total_baskets", F.lit(total).cast("bigint"))
 

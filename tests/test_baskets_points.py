@@ -41,6 +41,13 @@ def test_pairs_split_big_baskets_exactly(spark):
     assert got == want
 
 
+def test_pairs_are_formed_where_baskets_lie(spark):
+    rows = [("t1", "b"), ("t1", " a"), ("t1", "a"), ("t1", "B"), ("t2", "a"), ("t2", "b"), ("t3", "a"), ("t4", None), (None, "a"), (None, "b")]
+    pairs = B.pair_support(spark.createDataFrame(rows, "txn string, item string"), "txn", "item", block=2)
+    assert sorted(map(tuple, pairs.collect())) == [("B", "a", 1, 4), ("B", "b", 1, 4), ("a", "b", 2, 4)]
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clean_items_lie_together_by_basket(spark):
     rows = [("t1", " a "), ("t1", "a"), ("t1", "A"), ("t2", None), ("t2", " "), (None, "b"), (None, "b"), ("t3", "c"), ("t3", "c")]
     items = B.clean_items(spark.createDataFrame(rows, "txn string, item string"), "txn", "item")
