sku_four_week_trend: move each order of a SKU once

Symptom: The job shuffled nearly twice what it reads, most of it SKUs with their order ids.
Evidence: Over 1,204,830 sales lines (33 MB of Parquet) it wrote 56 MB and read 62 MB of shuffle. SKU and order id were moved once to drop repeated weeks (20 MB) and again to find an order's next week (21 MB), and weekly figures were copied to their reports before the last shuffle (6 MB).
Fix: An order's weeks are gathered in one aggregation that also finds the next week, and each SKU's weekly figures are brought together before they are copied to the reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 320 s, shuffle 0.50 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 953 -> 900 s, shuffle 2.87 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 304 MB; with hot keys, at 1 GB of input CPU 344 -> 331 s, shuffle 0.49 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basalt.functions.dates import parse_dash_short_year, parse_report_date
@@ -61,20 +61,22 @@ def quantity_trend(sales: DataFrame, date: str, sku: str, qty: str, order: str,
 
     Sales are summed once per SKU and week; every report adds up the weeks in its window.
     An order with lines in several weeks counts once per report: each of its weeks stands
-    for the reports up to the one that the order's next week reaches.  A missing quantity
-    adds nothing.  Reports end with the first Monday after the latest sale.
+    for the reports up to the one that the order's next week reaches.  The weekly figures of
+    a SKU, few however much it sells, are then brought together and spread over the reports.
+    A missing quantity adds nothing.  Reports end with the first Monday after the latest sale.
     """
     week = F.next_day(F.col(date), "Mon")
     last = sales.agg(F.max(week)).first()[0]
     rows = sales.select(F.col(sku).alias("sku"), week.alias("week"), F.col(order).alias("order"), F.col(qty).cast("bigint").alias("qty"))
     sums = rows.groupBy("sku", "week").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("qty"))
-    placed = rows.where("order is not null").select("sku", "order", "week").distinct()
-    until = F.lead("week").over(Window.partitionBy("sku", "order").orderBy("week"))
+    placed = rows.where("order is not null").groupBy("sku", "order").agg(F.sort_array(F.collect_set("week")).alias("weeks"))
+    placed = placed.select("sku", "weeks", F.posexplode("weeks").alias("at", "week"))
+    until = F.get("weeks", F.col("at") + 1)
     span = F.least(F.lit(weeks), F.coalesce((F.datediff(until, "week") / 7).cast("int"), F.lit(weeks)))
     placed = placed.withColumn("span", span).groupBy("sku", "week", "span").agg(F.count("*").alias("orders"))
     none = F.lit(0).cast("bigint")
     parts = (sums.select("sku", "week", "qty", none.alias("orders"), F.lit(2 * weeks).alias("span"))
-             .unionByName(placed.select("sku", "week", none.alias("qty"), "orders", "span")))
+             .unionByName(placed.select("sku", "week", none.alias("qty"), "orders", "span")).repartition("sku"))
     parts = parts.withColumn("ago", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).withColumn("report_date", F.date_add("week", F.col("ago") * 7))
     recent = F.col("ago") < weeks
     return (parts.where(F.col("report_date") <= F.lit(last)).groupBy("report_date", "sku")

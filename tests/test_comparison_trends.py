@@ -1,6 +1,7 @@
 """Table comparison, itemset counts, quantity trends and feature drift on small tables built here."""
 
 import datetime
+import re
 
 import numpy as np
 import pytest
@@ -81,6 +82,18 @@ def test_quantity_trend_equals_plain_windows(spark):
     assert {(r.report_date, r.sku): (r.quantity, r.previous_quantity, r.orders) for r in found} == expected
 
 
+def test_quantity_trend_moves_an_order_once(spark):
+    d = [datetime.date(2024, 1, day) for day in (1, 9, 10, 29)]
+    sales = [(d[0], "s", 1, "o"), (d[0], "s", 1, "o"), (d[1], "s", None, "o"), (d[2], "s", 2, "o"), (d[3], "s", 4, "o"),
+             (d[3], None, 8, "o"), (d[3], None, 8, None), (None, "s", 16, "o")]
+    trend = quantity_trend(spark.createDataFrame(sales, "d date, sku string, qty int, o string"), "d", "sku", "qty", "o", weeks=2)
+    plan = trend._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(sku#\d+, order#\d+", plan)) == 1
+    found = {(r.report_date.isoformat(), r.sku): (r.quantity, r.previous_quantity, r.orders) for r in trend.collect()}
+    assert found == {("2024-01-08", "s"): (2, 0, 1), ("2024-01-15", "s"): (4, 0, 1), ("2024-01-22", "s"): (2, 2, 1),
+                     ("2024-01-29", "s"): (0, 4, 0), ("2024-02-05", "s"): (4, 2, 1), ("2024-02-05", None): (16, 0, 1)}
+
+
 def test_quantity_trend_of_nothing(spark):
     assert quantity_trend(spark.createDataFrame([], "d date, sku string, qty int, o string"), "d", "sku", "qty", "o").collect() == []
 
