sku_four_week_trend: find an order's next week without lists

Symptom: Gathering each order's weeks in a list took more memory than the steps it replaced.
Evidence: Over 12,048,300 sales lines (416 MB) running tasks held up to 613 MB of execution memory together, against 419 MB when repeated weeks were dropped first, and used 214 s instead of 184 s of CPU.
Fix: A window over the order's lines finds the next week. Further lines in the same week count for no report, so they need not be dropped before, and SKU and order id still move once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 320 s, shuffle 0.50 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 953 -> 900 s, shuffle 2.87 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 304 MB; with hot keys, at 1 GB of input CPU 344 -> 331 s, shuffle 0.49 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basalt.functions.dates import parse_dash_short_year, parse_report_date
@@ -69,11 +69,11 @@ def quantity_trend(sales: DataFrame, date: str, sku: str, qty: str, order: str,
     last = sales.agg(F.max(week)).first()[0]
     rows = sales.select(F.col(sku).alias("sku"), week.alias("week"), F.col(order).alias("order"), F.col(qty).cast("bigint").alias("qty"))
     sums = rows.groupBy("sku", "week").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("qty"))
-    placed = rows.where("order is not null").groupBy("sku", "order").agg(F.sort_array(F.collect_set("week")).alias("weeks"))
-    placed = placed.select("sku", "weeks", F.posexplode("weeks").alias("at", "week"))
-    until = F.get("weeks", F.col("at") + 1)
+    until = F.lead("week").over(Window.partitionBy("sku", "order").orderBy("week"))
     span = F.least(F.lit(weeks), F.coalesce((F.datediff(until, "week") / 7).cast("int"), F.lit(weeks)))
-    placed = placed.withColumn("span", span).groupBy("sku", "week", "span").agg(F.count("*").alias("orders"))
+    # A further line in the same week reaches no report of its own.
+    placed = rows.where("order is not null").select("sku", "week", span.alias("span")).where("span > 0")
+    placed = placed.groupBy("sku", "week", "span").agg(F.count("*").alias("orders"))
     none = F.lit(0).cast("bigint")
     parts = (sums.select("sku", "week", "qty", none.alias("orders"), F.lit(2 * weeks).alias("span"))
              .unionByName(placed.select("sku", "week", none.alias("qty"), "orders", "span")).repartition("sku"))
