pair_support_counts: drop repeated items without lists again

Symptom: Gathering basket lines in lists already while they are read took more memory in each task.
Evidence: Over 8,078,710 basket lines (26 MB) running tasks of pair_support_counts held up to 1175 MB of execution memory together, against 923 MB before lists were used there.
Fix: clean_items drops repeated items as it did before; lists are made only from what is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 314 s, shuffle 0.70 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 206 -> 101 MB; at 6 GB of input CPU 1449 -> 756 s, shuffle 4.12 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.43 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 454 -> 302 s, shuffle 0.66 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 203 -> 101 MB.

@@ -53,15 +53,10 @@ def shared_items(lines: DataFrame, txn: str, item: str, min_txns: int = 2) -> Da
 
 
 def clean_items(lines: DataFrame, txn: str, item: str) -> DataFrame:
-    """Distinct ``(txn, item)`` with items trimmed; NULL and empty items dropped.
-
-    Items are gathered per transaction, so a basket moves as one row and what is next
-    grouped by ``txn`` needs no further shuffle.
-    """
+    """Distinct ``(txn, item)`` with items trimmed; NULL and empty items dropped."""
     return (lines.select(F.col(txn).alias("txn"), strip_ws(F.col(item)).alias("item"))
             .filter(F.col("item").isNotNull() & (F.col("item") != ""))
-            .groupBy("txn").agg(F.collect_set("item").alias("items"))
-            .select("txn", F.explode("items").alias("item")))
+            .distinct())
 
 
 def distinct_items(lines: DataFrame, item: str) -> DataFrame:
